@@ -156,7 +156,7 @@ def merit() -> Column:
     return F.when(F.col("metric").isin(*LOWER_IS_BETTER), -F.col("value")).otherwise(F.col("value"))
 
 
-def profile_documents(scorecard: DataFrame) -> DataFrame:
+def profile_documents(scorecard: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One text per hospital, with a 'column: value' line for each fact that is known about it."""
     facts = ("hospital_name", "state", "hospital_type", *METRICS)
     lines = [F.concat(F.lit(f"{name}: "), F.col(name).cast("string")) for name in facts]
@@ -166,4 +166,5 @@ def profile_documents(scorecard: DataFrame) -> DataFrame:
         F.concat_ws("\n", *lines).alias("profile"),
         sum(F.col(name).isNotNull().cast("int") for name in facts).alias("n_facts"),
         "_source_batch_id",
+        *keep,
     )

@@ -11,6 +11,7 @@ from wardscore.queries import (
     curation,
     dashboard,
     ingestion,
+    modelling,
     quality,
     refreshes,
     serving,
@@ -18,7 +19,19 @@ from wardscore.queries import (
     streams,
 )
 
-MODULES = (ingestion, curation, quality, serving, refreshes, dashboard, comparisons, audits, storage, streams)
+MODULES = (
+    ingestion,
+    curation,
+    quality,
+    serving,
+    refreshes,
+    dashboard,
+    comparisons,
+    audits,
+    storage,
+    streams,
+    modelling,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -16,3 +16,10 @@ LAST_CORRECTION = datetime(2024, 5, 1)
 
 # Streaming queries deliver their input in this many parts, with a restart after each.
 WAVES = 3
+
+QUESTIONS = (
+    "Where in Virginia do heart attack patients fare best?",
+    "Which rural hospitals in Texas have the shortest emergency waits?",
+    "Which investor-owned hospitals have the most readmissions?",
+    "What are the cleanest hospitals in California with good sepsis care?",
+)

@@ -9,6 +9,7 @@ from wardscore.functions.times import timestamp
 from wardscore.plans import benchmarks, scorecard, silver
 from wardscore.plans.scorecard import MEASURES, Measure
 from wardscore.queries.defaults import RUN
+from wardscore.session import materialize
 from wardscore.sources.inputs import Inputs
 
 
@@ -31,5 +32,9 @@ class Views(Inputs):
         built_at = timestamp(RUN.now) if built_at is None else built_at
         return scorecard.build_from_raw(raw, built_at, measures=measures, keep=keep)
 
+    def stored_scorecard(self, *, keep: Sequence[str] = (), built_at: Column | None = None) -> DataFrame:
+        """The full scorecard computed once into scratch space, for plans that read it several times."""
+        return materialize(self.scorecard(keep=keep, built_at=built_at), "scorecard")
+
     def rating_benchmarks(self) -> DataFrame:
         return benchmarks.rating_benchmarks(self.scorecard(measures=()))
