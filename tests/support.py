@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -64,6 +65,11 @@ def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def data_files(df: DataFrame) -> list[Path]:
+    """The local files that a DataFrame reads."""
+    return sorted({Path(unquote(urlparse(uri).path)) for uri in df.inputFiles()})
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds copies of the input tables."""
     connection = duckdb.connect()

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardscore.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
-from wardscore.operators.frames import from_rows
 from wardscore.sources import files
 
 # Spark's folder name for a null partition value.
@@ -93,8 +92,6 @@ class Table:
             for folder in state.folders
             if partitions is None or _partition_value(folder) in partitions
         ]
-        if not paths:
-            return from_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
     def overwrite(self, rows: DataFrame, *, operation: str = "overwrite", notes: Notes | None = None) -> Version:
