@@ -28,10 +28,13 @@ NOT_NUMBERS = [
     *("Not Available", "N/A", "*", " N/A", "NaN", "Infinity", "", "  ", None),
     *("7e1", "1,204", "73%", ".5", "5.", "3\n", "\t3", "٣", "1d"),
 ]
-TEXTS = ["a", " a ", "B", "é", "￮", "😀", "two\nlines", 'say "hi", \\', " ", "", " ", None]
+TEXTS = ["a", " a ", "B", "é", "\uffee", "😀", "two\nlines", 'say "hi", \\', "\xa0", "", " ", None]
 WHOLE = ["12", "+007", "-3", "0", "2147483647", "2147483648", "3.0", *NOT_NUMBERS[:4]]
-RATES = ["0.1500", "0.1501", " 0.2 ", "0.12345", "-0.12345", "1.0500", "0", "-0", "9.99994"] * 3 + ["9.99995", *NOT_NUMBERS]
-PERCENTS = ["71", "71.005", "104.5", "-1", "100", "0.00", "999.994", "55.5"] * 3 + ["999.995", *NOT_NUMBERS]
+RATES = ["0.1500", "0.1501", " 0.2 ", "0.12345", "-0.12345", "1.0500", "0", "-0", "9.99994"] * 3
+RATES += ["9.99995", *NOT_NUMBERS]
+PERCENTS = ["71", "71.005", "104.5", "-1", "100", "0.00", "999.994", "55.5"] * 3
+PERCENTS += ["999.995", *NOT_NUMBERS]
+MEASURE_IDS = ["READM_30_HOSP_WIDE", "READM_30_AMI", " READM_30_HF", "OP_18b", "SEP_1 "] * 3 + ["op_18B", " ", None]
 DATES = ["07/01/2019", " 01/01/2020", "02/29/2020"] * 4 + ["02/29/2021", "7/1/2019", "2019-07-01", "10/10/1582", None]
 
 VALUES = {
@@ -41,7 +44,7 @@ VALUES = {
     "zip_code": ["501", "00501", "23220-1234", " ", None],
     "emergency_services": ["Yes", " yes ", "No", "Y", None],
     "hospital_overall_rating": ["1", "2", "3", "3", "4", "5", " 03", "9", "-1"] * 3 + NOT_NUMBERS,
-    "measure_id": ["READM_30_HOSP_WIDE", "READM_30_AMI", " READM_30_HF", "OP_18b", "SEP_1 "] * 3 + ["op_18B", " ", None],
+    "measure_id": MEASURE_IDS,
     "hcahps_measure_id": ["H_COMP_1_A_P", "H_CLEAN_HSP_A_P", "H_OVERALL", " H_OVERALL", "h_overall", "", None],
     "start_date": DATES,
     "end_date": DATES,
@@ -57,18 +60,26 @@ VALUES = {
 }
 
 DOWNLOADS = [
-    ("hospital_general", "new", '﻿"State",FACILITY ID, Facility-Name \r\n\r\nva,70,"A, ""B""\nC"\r\nTX,71\n \nVA,1,x,y,z'),
+    (
+        "hospital_general",
+        "new",
+        '\ufeff"State",FACILITY ID, Facility-Name \r\n\r\nva,70,"A, ""B""\nC"\r\nTX,71\n \nVA,1,x,y,z',
+    ),
     ("hospital_general", "new", "\n\nFacility ID,,State,Hospital Overall (Rating)\n#2,lost,VA,04\n\"\",,\\,\n"),
     ("hospital_general", "new", "Facility ID"),
     ("hospital_general", "new", ""),
-    ("hospital_general", "new", "﻿"),
+    ("hospital_general", "new", "\ufeff"),
     ("hospital_general", "twice", "State,STATE,State,Facility ID\nVA,TX,OH,72\n"),
     ("hospital_general", "007", "Facility ID,Surprise\n73,1\n"),
     ("readmissions", "007", "Facility ID,Measure ID\n1,READM_30_AMI\n1,READM_30_AMI\n"),
     ("readmissions", "a b/c=%41:{*}", "Facility ID\n"),
     ("readmissions", "20230101T000000-aaaaaa", 'Facility ID,"Rate (30-day), All",A - B\n1,2,3\n'),
     ("readmissions", "20231231T000000-bbbbbb", None),
-    ("readmissions", "../%2F é", "Facility ID,Measure ID,Start Date,Predicted Readmission Rate\n70,READM_30_HOSP_WIDE,07/01/2019,0.2"),
+    (
+        "readmissions",
+        "../%2F é",
+        "Facility ID,Measure ID,Start Date,Predicted Readmission Rate\n70,READM_30_HOSP_WIDE,07/01/2019,0.2",
+    ),
     ("hcahps", "new", "Facility ID,HCAHPS Measure ID\n1,H_OVERALL\n"),
     ("hcahps", "new", None),
     ("hcahps", "bare", "Facility ID\r\n"),

@@ -5,12 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, download, frame, rows_of
+from tests.support import data_files, download, frame, raw_frame, raw_row, rows_of
 from wardscore.feeds import CARE, DIRECTORY
 from wardscore.jobs.ingest import create_raw_tables, ingest, replay
 from wardscore.plans import deliveries
 from wardscore.sources import landing
 from wardscore.sources.inputs import DOWNLOADS_SCHEMA
+from wardscore.sources.lakehouse import Lakehouse
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def lake(lake):
 
 
 def test_landed_files_are_byte_for_byte_what_arrived(downloads, tmp_path):
-    text = '﻿Facility ID\r\n"é\n"'
+    text = '\ufeffFacility ID\r\n"é\n"'
     landing.land(downloads((CARE.name, "b1", text), (CARE.name, "b1", None)), str(tmp_path / "a b%"))
     assert {path.name: path.read_bytes() for path in (tmp_path / "a b%").iterdir()} == {"0.csv": text.encode()}
 
@@ -81,6 +82,21 @@ def test_replay_replaces_one_batch_and_leaves_the_other_files_alone(lake, downlo
     assert data_files(table.read(partitions=["b1"])) == other_files
 
 
+def test_linked_history_is_read_in_place_and_can_be_added_to_and_replayed(spark, downloads, tmp_path):
+    path, lake = str(tmp_path / "history"), Lakehouse(spark, str(tmp_path / "linked"))
+    history = raw_frame(spark, CARE, raw_row("1", batch="b1"), raw_row("2", batch="b2"))
+    history.withColumnRenamed("facility_id", "Facility ID").write.parquet(path)
+    table = lake.raw(CARE)
+    table.link(path)
+    assert data_files(table.read()) == data_files(spark.read.parquet(path))
+
+    waiting = downloads((CARE.name, "b2", "Facility ID\n22"), (CARE.name, "b3", "Facility ID\n3"))
+    assert rows_of(ingest(lake, waiting), "batch_id", "status") == [("b2", "skipped"), ("b3", "loaded")]
+    replay(lake, CARE, waiting)
+    assert rows_of(table.read(), "_batch_id", "facility_id") == [("b1", "1"), ("b2", "22"), ("b3", "3")]
+    assert rows_of(table.read(version=0)) == rows_of(history)
+
+
 def test_headers_that_share_a_name_are_reported(downloads):
     files = downloads((CARE.name, "b1", "A-B,a b,A/B,c\n"), (CARE.name, "b1", "A-B\n"), (CARE.name, "b1", "a b\n"))
     assert rows_of(deliveries.header_clashes(files)) == [(CARE.name, "b1", "a_b", 1)]

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from wardscore.feeds import CARE, DIRECTORY, FEEDS
 from wardscore.functions.times import timestamp
 from wardscore.jobs.curate import curate, merge_batches_in_order, merge_new_rows
 from wardscore.jobs.drill import PlannedStop, StopsBeforeServing, StopsWhileLoading
-from wardscore.jobs.ingest import import_history
+from wardscore.jobs.ingest import link_history
 from wardscore.jobs.publish import merge_year, publish_features, refresh_rating_benchmarks
 from wardscore.jobs.refresh import refresh, refresh_from
 from wardscore.jobs.run import Run
@@ -107,18 +108,19 @@ def test_a_correction_rewrites_only_the_states_it_changes(spark, lake):
     unchanged_files = data_files(table.read(partitions=["OH", "NY"]))
 
     moved, repeated, stateless = raw_row("1", state="TX"), raw_row("3", state="OH"), raw_row("5")
-    assert refresh_rating_benchmarks(table, raw_frame(spark, DIRECTORY, moved, repeated, stateless)) == {"VA", "TX", "GU"}
+    correction = raw_frame(spark, DIRECTORY, moved, repeated, stateless)
+    assert refresh_rating_benchmarks(table, correction) == {"VA", "TX", "GU"}
     assert rows_of(table.read(), "state", "peer_group_size") == [("NY", 1), ("OH", 1), ("TX", 2), ("TX", 2)]
     assert table.partitions() == {"TX", "OH", "NY"}
     assert data_files(table.read(partitions=["OH", "NY"])) == unchanged_files
 
 
 def test_a_refresh_survives_both_stops_and_a_repeat(spark, lake, inputs):
-    import_history(lake, inputs)
+    link_history(lake, inputs)
     with pytest.raises(PlannedStop):
-        refresh_from(StopsWhileLoading(lake, DIRECTORY), inputs.downloads(), RUN)
-    assert "new" not in lake.raw(DIRECTORY).partitions()
-    assert "new" in lake.raw(CARE).partitions()
+        refresh_from(StopsWhileLoading(spark, lake.root), inputs.downloads(), RUN)
+    assert len(list(Path(lake.root).glob("bronze/*/*/_batch_id=new"))) == 2
+    assert sum("new" in lake.raw(feed).partitions() for feed in FEEDS) == 1
 
     with pytest.raises(PlannedStop):
         refresh_from(StopsBeforeServing(spark, lake.root), inputs.downloads(), RUN)

@@ -106,8 +106,9 @@ def test_the_forecast_beats_the_previous_rate_on_held_out_hospitals(spark, sampl
         QUALIFY previous_rate IS NOT NULL AND lead(start_date) OVER series IS NULL"""
     )
     assert_matches(forecasts.drop("forecast_rate"), newest)
-    test = forecasts.where("split = 'test'").select("actual_rate", "previous_rate", "forecast_rate").toPandas().astype(float)
-    assert (test.forecast_rate - test.actual_rate).abs().mean() < 0.95 * (test.previous_rate - test.actual_rate).abs().mean()
+    test = forecasts.where("split = 'test'").toPandas().filter(like="_rate").astype(float)
+    errors = test.sub(test.actual_rate, axis=0).abs().mean()
+    assert errors.forecast_rate < 0.95 * errors.previous_rate
 
 
 @pytest.mark.parametrize(("hospital_id", "expected"), [("000010", 0.1), ("000011", 0.2)])
@@ -199,11 +200,12 @@ def test_a_question_names_states_metrics_and_directions(question, states, wants_
 def test_search_finds_what_a_filter_and_a_sort_would(wide):
     index = materialize(search.embed_profiles(wide), "index")
     cases = [
-        ("Best heart attack outcomes in Virginia", "state = 'VA'", F.asc_nulls_last(scorecard.HEART_ATTACK.column)),
-        ("The dirtiest rural hospitals", "hospital_type ILIKE '%rural%'", F.asc_nulls_last(scorecard.CLEANLINESS.column)),
+        ("Best heart attack outcomes in Virginia", "state = 'VA'", scorecard.HEART_ATTACK),
+        ("The dirtiest rural hospitals", "hospital_type ILIKE '%rural%'", scorecard.CLEANLINESS),
     ]
-    for question, meant, order in cases:
-        expected = [row.hospital_id for row in wide.where(meant).orderBy(order, "hospital_id").take(10)]
+    for question, meant, measure in cases:
+        lowest_first = wide.where(meant).orderBy(F.asc_nulls_last(measure.column), "hospital_id")
+        expected = [row.hospital_id for row in lowest_first.take(10)]
         assert rows_of(search.ask(index, question), "position", "hospital_id") == list(enumerate(expected, 1))
 
 

@@ -30,7 +30,8 @@ def test_conform_fills_missing_columns_with_typed_nulls(spark):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_latest_per_key_breaks_ties_by_the_other_columns_with_null_last(spark, partitions):
-    rows = [("a", "z", 1), ("a", None, 2), ("a", "B", 2), ("a", "b", 2), ("b", "old", 1), ("b", None, 2), (None, "x", 1)]
+    rows = [("a", "z", 1), ("a", None, 2), ("a", "B", 2), ("a", "b", 2)]
+    rows += [("b", "old", 1), ("b", None, 2), (None, "x", 1)]
     df = from_rows(spark, rows * 2, "key string, value string, time int").repartition(partitions)
     assert rows_of(latest_per_key(df, ["key"], ["time"])) == [("a", "b", 2), ("b", None, 2), (None, "x", 1)]
 
@@ -81,7 +82,8 @@ def test_diff_treats_null_as_a_value(spark):
 
 
 def test_returning_to_an_earlier_value_opens_a_new_interval(spark):
-    df = from_rows(spark, [("k", *row) for row in enumerate([None, None, "a", "a", None])], "key string, t int, v string")
+    rows = [("k", time, value) for time, value in enumerate([None, None, "a", "a", None])]
+    df = from_rows(spark, rows, "key string, t int, v string")
     intervals = rows_of(validity_intervals(df, ["key"], "t", ["v"]), "version", "v", "valid_from", "valid_to")
     assert intervals == [(1, None, 0, 2), (2, "a", 2, 4), (3, None, 4, None)]
 
@@ -93,7 +95,8 @@ def test_next_match_is_found_across_chunks(spark):
     found = with_next_match(df, ["key"], "step", F.col("hit"), F.floor(F.col("step") / 7), "next").collect()
     assert len(found) == len(rows)
     for row in found:
-        assert row.next == min((step for key, step, hit in rows if key == row.key and hit and step >= row.step), default=None)
+        hits_ahead = [step for key, step, hit in rows if key == row.key and hit and step >= row.step]
+        assert row.next == min(hits_ahead, default=None)
 
 
 def test_bits_are_interleaved_with_the_first_number_leading(spark):

@@ -31,7 +31,8 @@ def rate_row(facility_id, loaded, start_date, rate):
 
 
 def test_each_landed_file_is_loaded_once_and_an_idle_restart_adds_nothing(spark, lake):
-    files = [download(1, CARE.name, "b1", "Score,Facility ID\n5,1\n5,1"), download(2, CARE.name, "b1", "Facility ID\n2")]
+    texts = {1: "Score,Facility ID\n5,1\n5,1", 2: "Facility ID\n2"}
+    files = [download(file_id, CARE.name, "b1", text) for file_id, text in texts.items()]
     downloads, folder = frame(spark, DOWNLOADS_SCHEMA, files), lake.folder("landing")
     counts = []
     for arriving in (None, 1, 2, 2, None):
@@ -64,7 +65,8 @@ def test_a_crash_between_the_two_tables_neither_loses_nor_doubles_a_row(spark, l
     assert validation.accepted_table(lake).exists()
 
     validation.route_readmissions(lake, arrive(READMISSIONS), dimension).awaitTermination()
-    assert rows_of(validation.accepted_table(lake).read(), "state", "predicted_readmission_rate") == [("VA", Decimal("0.1"))]
+    accepted = rows_of(validation.accepted_table(lake).read(), "state", "predicted_readmission_rate")
+    assert accepted == [("VA", Decimal("0.1"))]
     refused = rows_of(validation.quarantine_table(lake).read(), "facility_id", "outcome")
     assert refused == [("2", "orphan"), (None, "bad_key")]
 
@@ -77,6 +79,7 @@ def test_the_scorecard_follows_early_measures_revisions_and_a_lost_state(lake, a
     periods = [rate_row("1", "2024-02-01", "07/01/2019", "0.1"), rate_row("1", "2024-02-01", "07/01/2020", "0.3")]
     assert after(READMISSIONS, *periods) == []
     assert after(DIRECTORY, raw_row("1", "2024-02-01", state="VA")) == [("VA", Decimal("0.2"))]
-    withheld, outdated = rate_row("1", "2024-03-01", "07/01/2019", "N/A"), rate_row("1", "2024-01-01", "07/01/2020", "0.9")
+    withheld = rate_row("1", "2024-03-01", "07/01/2019", "N/A")
+    outdated = rate_row("1", "2024-01-01", "07/01/2020", "0.9")
     assert after(READMISSIONS, withheld, outdated) == [("VA", Decimal("0.3"))]
     assert after(DIRECTORY, raw_row("1", "2024-04-01")) == []

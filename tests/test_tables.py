@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches, connect, data_files, rows_of
 from wardscore.errors import ConcurrentWriteError, DuplicateKeyError, MissingTableError, SchemaMismatchError
-from wardscore.feeds import CARE
+from wardscore.feeds import CARE, DIRECTORY
 from wardscore.jobs.maintain import compact, table_history
 from wardscore.jobs.upsert import upsert
 from wardscore.operators.frames import from_rows
@@ -121,7 +121,7 @@ def test_cluster_columns():
 
 
 def test_clustered_files_are_sorted_and_do_not_overlap(lake, hospitals):
-    table = lake.curated(CARE)
+    table = lake.curated(DIRECTORY)
     table.overwrite(hospitals)
     contents = [pq.ParquetFile(path).read().to_pylist() for path in data_files(table.read())]
     files = sorted([(row["state"] or "", row["hospital_id"]) for row in content] for content in contents)
@@ -130,6 +130,12 @@ def test_clustered_files_are_sorted_and_do_not_overlap(lake, hospitals):
     assert sum(keys[-1][0] == "VA" for keys in files) > 1
 
 
+def test_one_large_facility_is_spread_over_several_files(lake, hospitals):
+    table = lake.curated(CARE)
+    table.overwrite(hospitals.selectExpr("'VA' AS state", "'chain' AS hospital_id", "hospital_id AS measure_id"))
+    assert max(pq.ParquetFile(path).metadata.num_rows for path in data_files(table.read())) < hospitals.count() / 2
+
+
 def test_serving_files_are_sorted_by_year_and_hospital(lake, hospitals):
     table = lake.serving("t")
     table.overwrite(hospitals)
@@ -143,8 +149,8 @@ def test_compaction_keeps_the_rows_and_then_has_nothing_to_do(lake, hospitals, p
     table = lake.table("t", partition_by, partial(separated_by, column="year"))
     table.overwrite(hospitals)
     report = compact(table, ["hospital_id"])
-    assert (report.files_before, report.files_after) == (5 * files_after, files_after)
-    assert report.bytes_after == sum(path.stat().st_size for path in data_files(table.read()))
+    assert (report.before.n_files, report.after.n_files) == (5 * files_after, files_after)
+    assert report.after.n_bytes == sum(path.stat().st_size for path in data_files(table.read()))
     assert rows_of(table.read()) == rows_of(hospitals)
     compact(table, ["hospital_id"])
     assert table.version().number == 1

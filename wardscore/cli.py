@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscore.errors import WardscoreError
+from wardscore.feeds import FEEDS
 from wardscore.jobs.ingest import create_raw_tables
 from wardscore.jobs.maintain import table_history
 from wardscore.jobs.publish import refresh_dashboard
@@ -61,7 +62,9 @@ def _dashboard(args: argparse.Namespace) -> None:
 
 
 def _table(args: argparse.Namespace) -> None:
-    table = Lakehouse(_session(args), args.lakehouse).table(args.name)
+    lake = Lakehouse(_session(args), args.lakehouse)
+    raw_tables = {table.path: table for table in map(lake.raw, FEEDS)}
+    table = raw_tables.get(lake.folder(args.name), lake.table(args.name))
     _show(table_history(table) if args.history else table.read(version=args.version))
 
 

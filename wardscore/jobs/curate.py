@@ -78,7 +78,7 @@ def merge_batches_in_order(lake: Lakehouse, raw: DataFrame, now: datetime) -> Da
 
 
 def _merge_figures(steps: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row per raw batch, including those that gave the merge no row."""
+    """One row per raw batch, including those that gave the merge no row. Only these few rows are sorted."""
     every_batch = union_all([steps.select("_batch_id", "hospital_id", "differs"), raw.select("_batch_id")])
     source_rows, updated = F.count("hospital_id"), F.count("differs")
     merges = every_batch.groupBy("_batch_id").agg(

@@ -1,13 +1,16 @@
 """A recovery drill: stop a refresh at its two worst moments and let it finish from stored state alone."""
 
 from contextlib import suppress
+from dataclasses import dataclass, field
+from threading import Semaphore
 
 from wardscore.feeds import Feed
-from wardscore.jobs.ingest import import_history
+from wardscore.jobs.ingest import link_history
 from wardscore.jobs.refresh import refresh_from
 from wardscore.jobs.run import Run
 from wardscore.sources.inputs import Inputs
 from wardscore.sources.lakehouse import Lakehouse
+from wardscore.sources.raw_table import RawTable
 from wardscore.sources.table import Table, Version
 
 
@@ -15,21 +18,24 @@ class PlannedStop(Exception):
     """The drill has ended a run on purpose."""
 
 
-class _StopsBeforePublishing(Table):
+@dataclass(frozen=True)
+class _InterruptedTable(RawTable):
+    stops_left: Semaphore = field(kw_only=True)
+
     def _publish(self, version: Version) -> None:
-        raise PlannedStop(f"the files of version {version.number} lie in {self.path}, unfinished")
+        if self.stops_left.acquire(blocking=False):
+            raise PlannedStop(f"the files of version {version.number} lie in {self.path}, unfinished")
+        super()._publish(version)
 
 
+@dataclass(frozen=True)
 class StopsWhileLoading(Lakehouse):
-    """Leaves the files of `feed`'s first delivery behind and stops. The other feeds load as usual."""
+    """Stops the first delivery whose files have reached storage. Other feeds finish loading theirs."""
 
-    def __init__(self, lake: Lakehouse, feed: Feed) -> None:
-        super().__init__(lake.spark, lake.root)
-        self.feed = feed
+    stops_left: Semaphore = field(default_factory=Semaphore)
 
-    def raw(self, feed: Feed) -> Table:
-        table = super().raw(feed)
-        return _StopsBeforePublishing(**vars(table)) if feed is self.feed else table
+    def raw(self, feed: Feed) -> RawTable:
+        return _InterruptedTable(**vars(super().raw(feed)), stops_left=self.stops_left)
 
 
 class StopsBeforeServing(Lakehouse):
@@ -39,11 +45,11 @@ class StopsBeforeServing(Lakehouse):
         raise PlannedStop(f"{name} was about to be written")
 
 
-def refresh_with_stops(lake: Lakehouse, inputs: Inputs, run: Run, interrupted_feed: Feed) -> None:
+def refresh_with_stops(lake: Lakehouse, inputs: Inputs, run: Run) -> None:
     """Run one refresh three times: stopped within a delivery, stopped before serving, and to its end."""
     downloads = inputs.downloads()
-    import_history(lake, inputs)
-    for faulty in (StopsWhileLoading(lake, interrupted_feed), StopsBeforeServing(lake.spark, lake.root)):
+    link_history(lake, inputs)
+    for faulty in (StopsWhileLoading, StopsBeforeServing):
         with suppress(PlannedStop):
-            refresh_from(faulty, downloads, run)
+            refresh_from(faulty(**vars(lake)), downloads, run)
     refresh_from(lake, downloads, run)

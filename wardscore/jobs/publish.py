@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardscore.feeds import DIRECTORY, FEEDS, READMISSIONS, FeedTables
 from wardscore.functions.times import timestamp
 from wardscore.jobs.run import Run
-from wardscore.jobs.upsert import partition_values, upsert
+from wardscore.jobs.upsert import upsert
 from wardscore.jobs.validate import check_and_log
 from wardscore.operators.frames import from_rows
 from wardscore.operators.history import diff
@@ -89,12 +89,12 @@ def refresh_rating_benchmarks(table: Table, new_raw: DataFrame) -> set[str]:
     with cached(silver.newest(DIRECTORY, new_raw)) as winners:
         arrivals = winners.where(silver.has_state()).withColumn("year", F.year("_ingest_ts"))
         departures = matched(table.read(), winners, DIRECTORY.keys)
-        touched = partition_values(table, arrivals.select("state").union(departures.select("state")))
+        touched = table.partitions_of(arrivals.select("state").union(departures.select("state")))
         before = table.read(partitions=touched)
         stayers = unmatched(before, winners, DIRECTORY.keys)
         hospitals = stayers.select(*benchmarks.IDENTITY).union(arrivals.select(*benchmarks.IDENTITY))
         with cached(benchmarks.rating_benchmarks(hospitals)) as after:
-            changed = partition_values(table, diff(before, after, ["state", "hospital_id"], after.columns))
+            changed = table.partitions_of(diff(before, after, ["state", "hospital_id"], after.columns))
             if changed:
                 table.replace_partitions(after.where(F.col("state").isin(*changed)), changed, operation="refresh")
     return changed

@@ -3,18 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardscore.operators.merge import matched, require_unique, unmatched
 from wardscore.session import cached
 from wardscore.sources.table import Notes, Table, Version
 
 
-def partition_values(table: Table, rows: DataFrame) -> set[str | None]:
-    """The partitions of `table` that `rows` fall into: one collected value per folder."""
-    return {value for (value,) in rows.select(F.col(table.partition_by).cast("string")).distinct().collect()}
-
-
 def replace_keys(
     table: Table, outdated: DataFrame, rows: DataFrame, keys: Sequence[str], *, notes: Notes | None = None
 ) -> Version:
@@ -29,7 +23,7 @@ def replace_keys(
         merged = unmatched(table.read(), outdated, keys).unionByName(rows)
         return table.overwrite(merged, operation="merge", notes=notes)
     leaving = outdated if table.partition_by in keys else matched(table.read(), outdated, keys)
-    touched = partition_values(table, leaving.select(table.partition_by).union(rows.select(table.partition_by)))
+    touched = table.partitions_of(leaving.select(table.partition_by).union(rows.select(table.partition_by)))
     merged = unmatched(table.read(partitions=touched), outdated, keys).unionByName(rows)
     return table.replace_partitions(merged, touched, operation="merge", notes=notes)
 

@@ -31,7 +31,8 @@ TUNING_EXPERIMENT = "readmission_risk_tuning"
 BOOSTING = {"maxIter": 10, "stepSize": 0.3, "minInstancesPerNode": 10, "seed": 0}
 DEFAULT_DEPTH = 3
 
-NUMBERS = ("rating", "emergency", "top_box", "bottom_box", "response_rate", "emergency_wait", "sepsis_care")
+PERCENTAGES = ("top_box_percent", "bottom_box_percent", "response_rate_percent")
+NUMBERS = ("rating", "emergency", *PERCENTAGES, "emergency_wait", "sepsis_care")
 CATEGORIES = ("hospital_type", "hospital_ownership")
 
 # Boosting runs a job per tree level, so on little data fewer and fuller tasks are much faster.
@@ -64,11 +65,8 @@ def examples(curated: FeedTables) -> DataFrame:
         .groupBy("hospital_id")
         .agg((F.max_by("excess_readmission_ratio", "start_date") > 1).cast("int").alias("label"))
     )
-    experience = (
-        curated[EXPERIENCE]
-        .groupBy("hospital_id")
-        .agg(*[F.avg(_plausible(f"{name}_percent", 0, 100)).alias(name) for name in ("top_box", "bottom_box", "response_rate")])
-    )
+    over_questions = [F.avg(_plausible(name, 0, 100)).alias(name) for name in PERCENTAGES]
+    experience = curated[EXPERIENCE].groupBy("hospital_id").agg(*over_questions)
     care = (
         curated[CARE]
         .where(rows_of([EMERGENCY_WAIT, SEPSIS_CARE], CARE))
@@ -156,7 +154,8 @@ def tune(lake: Lakehouse, rows: DataFrame, run: Run, depths: Sequence[int] = (2,
 
     best = max(sorted(depths), key=mean_auc)
     trials = [
-        tracking.Trial({**BOOSTING, "maxDepth": each.max_depth, "fold": each.fold}, {"auc": each.auc}) for each in results
+        tracking.Trial({**BOOSTING, "maxDepth": each.max_depth, "fold": each.fold}, {"auc": each.auc})
+        for each in results
     ]
     if model := fit(training, best):
         path = tracking.save_model(lake, TUNING_EXPERIMENT, model)

@@ -9,12 +9,11 @@ import math
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscore.models import wording
 from wardscore.models.peers import national_shares
-from wardscore.operators.latest import top_per_group
 from wardscore.plans.scorecard import LOWER_IS_BETTER, METRICS, profile_documents
 
 # The dimension's columns that the index needs on top of the scorecard's.
@@ -32,11 +31,15 @@ class Question(NamedTuple):
     wants_best: dict[str, bool]
 
 
+def _flipped_if(flip: bool, share: Column) -> Column:
+    return 1 - share if flip else share
+
+
 def embed_profiles(scorecard: DataFrame) -> DataFrame:
     """Each hospital's profile text with its `words` and, per metric, its `standing` from 0 (worst) to 1."""
     described = F.lower(F.concat_ws(" ", "hospital_name", "hospital_type", *EXTRA_COLUMNS))
     words = F.array_distinct(F.regexp_extract_all(described, F.lit(r"(?U)\w+"), 0))
-    standing = F.struct(*[(1 - F.col(name) if name in LOWER_IS_BETTER else F.col(name)).alias(name) for name in METRICS])
+    standing = F.struct(*[_flipped_if(name in LOWER_IS_BETTER, F.col(name)).alias(name) for name in METRICS])
     standings = national_shares(scorecard).select("hospital_id", standing.alias("standing"))
     documents = profile_documents(scorecard.withColumn("words", words), keep=["hospital_name", "words"])
     return documents.join(standings, "hospital_id", "left")
@@ -80,11 +83,12 @@ def ask(index: DataFrame, question: str, k: int = 10) -> DataFrame:
     asked = embed_question(question)
     if asked.states:
         index = index.where(F.col("state").isin(asked.states))
-    standings = [F.col("standing")[name] if best else 1 - F.col("standing")[name] for name, best in asked.wants_best.items()]
+    standings = [_flipped_if(not best, F.col("standing")[name]) for name, best in asked.wants_best.items()]
     score = sum(F.coalesce(standing, F.lit(0.0)) for standing in standings) / len(standings)
     match = _word_match(index, asked.words)
     if match is not None:
         score = WORD_WEIGHT * match + (1 - WORD_WEIGHT) * score
     scored = index.withColumns({"question": F.lit(question), "score": score}).where(F.col("score") > 0)
-    best = top_per_group(scored, ["question"], [F.desc("score"), "hospital_id"], k)
+    order = [F.desc("score"), "hospital_id"]
+    best = scored.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
     return best.select("question", "position", "hospital_id", "hospital_name", "state", "score", "profile")

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from wardscore.jobs.run import Run
 from wardscore.operators.frames import from_rows
+from wardscore.operators.layout import evenly_sized
 from wardscore.sources.lakehouse import Lakehouse
 from wardscore.sources.table import Table
 
@@ -25,7 +26,7 @@ class Trial(NamedTuple):
 
 
 def trials_table(lake: Lakehouse, experiment: str) -> Table:
-    return lake.table(f"models/{experiment}/trials", "run_id", lambda df: df.coalesce(1))
+    return lake.table(f"models/{experiment}/trials", "run_id", evenly_sized)
 
 
 def save_model(lake: Lakehouse, experiment: str, model: PipelineModel) -> str:
@@ -38,7 +39,7 @@ def save_model(lake: Lakehouse, experiment: str, model: PipelineModel) -> str:
 def record(lake: Lakehouse, experiment: str, run: Run, trials: Iterable[Trial]) -> None:
     """Store a run's trials, in place of any that the same run stored before."""
     rows = [
-        (run.id, run.now, {name: str(value) for name, value in trial.parameters.items()}, trial.metrics, trial.model_path)
-        for trial in trials
+        (run.id, run.now, {name: str(value) for name, value in parameters.items()}, metrics, model_path)
+        for parameters, metrics, model_path in trials
     ]
     trials_table(lake, experiment).replace_partitions(from_rows(lake.spark, rows, _TRIALS_SCHEMA), [run.id])

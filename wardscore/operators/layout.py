@@ -15,10 +15,15 @@ Z_ORDER_SAMPLE_ROWS = 8192
 ROWS_PER_TASK = 200_000
 
 
+def evenly_sized(df: DataFrame) -> DataFrame:
+    """As many files as the rows call for, in no particular order."""
+    return df.hint("rebalance")
+
+
 def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sorted files with disjoint ranges of `columns`. A frequent leading value spans several files."""
     if not columns:
-        return df.hint("rebalance")
+        return evenly_sized(df)
     return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 

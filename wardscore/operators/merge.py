@@ -18,11 +18,6 @@ def matched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(other.select(*keys), list(keys), "left_semi").select(df.columns)
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows replace the target rows of their key, whole; the rest are inserted."""
-    return unmatched(target, source, keys).unionByName(source)
-
-
 def with_merge_action(merged: DataFrame, target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label each row that came out of a merge with its `action`: 'updated', 'inserted' or 'kept'."""
     in_target = target.select(*keys, F.lit(True).alias("_in_target"))

@@ -49,7 +49,8 @@ def nearest_neighbors(
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))).alias("closest"))
     )
     others = F.slice(F.filter("closest", lambda find: find["neighbor_id"] != F.col("id")), 1, k)
-    listed = points.join(places.join(closest, "place"), "vector").select("id", F.posexplode(others).alias("index", "find"))
+    every_copy = points.select("id", "vector").join(places.join(closest, "place"), "vector")
+    listed = every_copy.select("id", F.posexplode(others).alias("index", "find"))
     return listed.select("id", (F.col("index") + 1).alias("position"), "find.neighbor_id", "find.distance")
 
 
@@ -91,7 +92,7 @@ def _search(candidates: DataFrame, tree: geometry.Tree, k: int, n_shards: int) -
         .where(F.col("position") == 1)
         .withColumn("visited_shard", every_shard)
     )
-    residents = located.select(*[F.col(name).alias(name) for name in located.columns], every_shard.alias("visitor_shard"))
+    residents = located.toDF(*located.columns).withColumn("visitor_shard", every_shard)
     return (
         visitors.groupBy("region", "shard", "visited_shard")
         .cogroup(residents.groupBy("region", "visitor_shard", "shard"))

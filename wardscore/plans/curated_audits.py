@@ -14,7 +14,7 @@ from wardscore.operators.latest import top_per_group
 from wardscore.operators.merge import matched
 from wardscore.plans import scorecard, silver
 from wardscore.plans.quality import MAX_AGE_DAYS
-from wardscore.plans.raw_audits import per_raw_table
+from wardscore.plans.raw_audits import per_raw_table, with_standard_name
 
 
 def reconciliation(raw: FeedTables) -> DataFrame:
@@ -72,6 +72,28 @@ def stale_hospitals(curated: FeedTables, now: datetime, max_age_days: int = MAX_
     return stale.select("table_name", "hospital_id", "newest_ts", "age_days", "n_rows")
 
 
+def measure_catalog(curated: FeedTables, vocabulary: DataFrame) -> DataFrame:
+    """Each curated measure with the hospitals that report it and the standard name most of its rows have.
+
+    A name from the vocabulary beats any other, and the lesser name wins a tie.
+    """
+    measure = ["table_name", "measure_id"]
+    tables = {
+        feed.curated_table: rows.select(feed.measure_id, feed.measure_name, "hospital_id", "_ingest_ts").toDF(
+            "measure_id", "name", "hospital_id", "_ingest_ts"
+        )
+        for feed, rows in curated.items()
+    }
+    rows = labelled_union(tables, "table_name")
+    reach = rows.groupBy(*measure).agg(
+        F.count_distinct("hospital_id").alias("n_hospitals"), F.max("_ingest_ts").alias("newest_ts")
+    )
+    spellings = with_standard_name(rows.groupBy(*measure, "name").count(), "name", vocabulary)
+    names = spellings.groupBy(*measure, "standard_name", "is_mapped").agg(F.sum("count").alias("n_rows"))
+    usual = top_per_group(names, measure, [F.desc("is_mapped"), F.desc("n_rows"), F.asc_nulls_last("standard_name")], 1)
+    return usual.drop("n_rows", "position").join(reach, measure)
+
+
 def care_score_profile(care: DataFrame) -> DataFrame:
     """Each care measure's scores by kind (missing, withheld, number or word), and the range of the numbers."""
     score = F.col("score")

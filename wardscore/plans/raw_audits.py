@@ -7,10 +7,10 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardscore.feeds import HOSPITAL_ID, READMISSIONS, Feed, FeedTables
+from wardscore.feeds import HOSPITAL_ID, READMISSIONS, Feed, FeedTables, source_columns
 from wardscore.functions.numbers import parse_whole
 from wardscore.functions.text import is_withheld
 from wardscore.operators.checks import exceeds_share, run_checks, volume_check
@@ -63,6 +63,28 @@ def write_history(raw: FeedTables) -> DataFrame:
     )
 
 
+def column_profile(raw: FeedTables) -> DataFrame:
+    """Each source column of each raw table: how often it is null, blank or withheld, and its longest value."""
+
+    def figures(position: int, name: str) -> Column:
+        value = F.col(name)
+        return F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(value.isNull()).alias("n_null"),
+            F.count_if(F.trim(value) == "").alias("n_blank"),
+            F.count_if(is_withheld(value)).alias("n_withheld"),
+            F.max(F.length(value)).alias("max_length"),
+        )
+
+    def profile(_: Feed, rows: DataFrame) -> DataFrame:
+        columns = [figures(position, name) for position, name in enumerate(source_columns(rows.schema), 1)]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return per_raw_table(raw, profile)
+
+
 def facility_coverage(raw: FeedTables) -> DataFrame:
     """Estimated facilities per batch and so far. The running count merges sketches instead of rereading rows."""
     facilities = per_raw_table(raw, lambda _, rows: rows.select("_batch_id", "facility_id"))

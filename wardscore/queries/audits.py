@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscore.feeds import CARE, EXPERIENCE, MEASURE_FEEDS
-from wardscore.plans import curated_audits, raw_audits, reports
+from wardscore.feeds import CARE, EXPERIENCE, FEEDS, MEASURE_FEEDS
+from wardscore.plans import curated_audits, raw_audits, reports, silver
 from wardscore.queries.views import Views
 
 
@@ -22,6 +22,12 @@ def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audits.write_history(Views(spark, data_dir).raw_tables())
 
 
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each stored source column of the raw tables: its gaps, withheld markers and longest value."""
+    views = Views(spark, data_dir)
+    return raw_audits.column_profile({feed: views.raw_as_stored(feed) for feed in FEEDS})
+
+
 def approx_facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many facilities each raw batch covers, and how many had been seen by then."""
     return raw_audits.facility_coverage(Views(spark, data_dir).raw_tables())
@@ -53,6 +59,18 @@ def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dimension_coverage(Views(spark, data_dir).hospitals(needed=["state"]))
 
 
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that curation sets aside, each with its reason and its content as JSON."""
+    return raw_audits.per_raw_table(Views(spark, data_dir).raw_tables(), silver.rejects)
+
+
+def measure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every curated measure under its controlled name, with the number of hospitals that report it."""
+    views = Views(spark, data_dir)
+    curated = {feed: views.measures(feed, needed=[feed.measure_name]) for feed in MEASURE_FEEDS}
+    return curated_audits.measure_catalog(curated, views.vocabulary())
+
+
 def care_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each care measure's scores into numbers, withheld markers, gaps and words."""
     return curated_audits.care_score_profile(Views(spark, data_dir).measures(CARE, needed=["score"]))

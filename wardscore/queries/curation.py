@@ -1,5 +1,6 @@
 """Building, merging and looking back at the curated tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from wardscore.jobs.curate import curate, curate_all, merge_batches_in_order, me
 from wardscore.jobs.maintain import compact_curated
 from wardscore.jobs.run import Run
 from wardscore.jobs.upsert import upsert
-from wardscore.operators.frames import labelled_union
+from wardscore.operators.frames import labelled_union, union_all
 from wardscore.operators.merge import with_merge_action
 from wardscore.plans import silver, trends
-from wardscore.queries.defaults import LAST_CORRECTION, PAST_MOMENT, RUN, YEAR_END
+from wardscore.queries.defaults import CUTOFFS, PAST_MOMENT, RUN, YEAR_END
 from wardscore.queries.views import Views
 from wardscore.session import materialize, run_concurrently
 from wardscore.sources.lakehouse import Lakehouse
@@ -26,6 +27,11 @@ def _curated(spark: SparkSession, data_dir: str, feed: Feed, run: Run) -> DataFr
     return lake.curated(feed).read()
 
 
+def _growing(raw: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
+    """A raw table as it was at each cutoff, and as it is now."""
+    return [*(silver.loaded_before(raw, cutoff) for cutoff in cutoffs), raw]
+
+
 def silver_hospital(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Store the hospital dimension: the newest typed directory row of each facility that has a state."""
     return _curated(spark, data_dir, DIRECTORY, run)
@@ -87,12 +93,10 @@ def readmission_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = YE
     return with_merge_action(table.read(), target, source, keys)
 
 
-def merge_with_watermark(
-    spark: SparkSession, data_dir: str, cutoffs: tuple[datetime, ...] = (YEAR_END, LAST_CORRECTION)
-) -> DataFrame:
+def merge_with_watermark(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
     """Keep patient experience current with one run at each cutoff and a last one, each merging only new rows."""
     raw, lake = Views(spark, data_dir).raw(EXPERIENCE), Lakehouse.scratch(spark)
-    for run_no, visible in enumerate([*(silver.loaded_before(raw, cutoff) for cutoff in cutoffs), raw], 1):
+    for run_no, visible in enumerate(_growing(raw, cutoffs), 1):
         merge_new_rows(lake, EXPERIENCE, visible, run_no)
     return lake.incremental(EXPERIENCE).read().drop(lake.bucket_column)
 
@@ -102,6 +106,27 @@ def merge_history(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFra
     return merge_batches_in_order(Lakehouse.scratch(spark), Views(spark, data_dir).raw(DIRECTORY), run.now)
 
 
+def silver_versions(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS, run: Run = RUN
+) -> DataFrame:
+    """Refresh the stored dimension at each cutoff and at the end, then read every version of it back."""
+    raw, lake = Views(spark, data_dir).raw(DIRECTORY), Lakehouse.scratch(spark)
+    for visible in _growing(raw, cutoffs):
+        curate(lake, DIRECTORY, visible, run.now)
+    table = lake.curated(DIRECTORY)
+    contents = [
+        table.read(version=version.number).agg(
+            F.lit(version.number).cast("long").alias("version"),
+            F.lit(version.operation).alias("operation"),
+            F.count("*").alias("n_hospitals"),
+            F.count("overall_rating").alias("n_rated"),
+            F.max("_ingest_ts").alias("newest_ts"),
+        )
+        for version in table.history()
+    ]
+    return union_all(contents)
+
+
 def as_of_snapshot(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
     """Rebuild the hospital dimension as it stood at a past moment."""
     return trends.hospitals_as_of(Views(spark, data_dir).raw(DIRECTORY), moment)

@@ -13,6 +13,7 @@ FEATURE_DATES = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1))
 # Queries that update a stored table split the history at these load times.
 YEAR_END = datetime(2024, 1, 1)
 LAST_CORRECTION = datetime(2024, 5, 1)
+CUTOFFS = (YEAR_END, LAST_CORRECTION)
 
 # Streaming queries deliver their input in this many parts, with a restart after each.
 WAVES = 3

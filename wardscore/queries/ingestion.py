@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardscore.feeds import DIRECTORY, FEEDS, READMISSIONS, Feed, source_columns
-from wardscore.jobs.ingest import import_history, ingest, replay
+from wardscore.jobs.ingest import copy_history, ingest, replay
 from wardscore.plans import deliveries, raw_audits
 from wardscore.session import scratch_folder
 from wardscore.sources import landing
@@ -36,7 +36,7 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     downloads = inputs.downloads()
-    for clash in deliveries.header_clashes(downloads).toLocalIterator():
+    for clash in deliveries.header_clashes(downloads).collect():
         logger.warning("%s, batch %s: several headers become %r in %d files", *clash)
     columns = {feed.name: source_columns(inputs.raw_as_stored(feed).schema) for feed in FEEDS}
     return deliveries.schema_drift(downloads, columns)
@@ -46,18 +46,19 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery once into copies of the raw tables, and report its outcome beside the stored counts."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)
     downloads = inputs.downloads()
-    import_history(lake, inputs)
+    copy_history(lake, inputs)
     outcomes = ingest(lake, downloads).drop("error")
     batches = raw_audits.batch_counts(lake.raw_tables()).toDF("feed", "batch_id", "batch_rows")
-    tables = batches.groupBy("feed").agg(F.sum("batch_rows").alias("table_rows"))
-    return outcomes.join(batches, ["feed", "batch_id"], "left").join(tables, "feed", "left").fillna(0)
+    counted = outcomes.join(batches, ["feed", "batch_id"], "full").fillna({"batch_rows": 0})
+    table_rows = F.sum("batch_rows").over(Window.partitionBy("feed"))
+    return counted.withColumn("table_rows", table_rows).where(F.col("status").isNotNull())
 
 
 def batch_replay(spark: SparkSession, data_dir: str, feed: Feed = READMISSIONS) -> DataFrame:
     """Replace the batches that were sent again in a copy of a raw table, and show each before and after."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)
     downloads = inputs.downloads()
-    import_history(lake, inputs, [feed])
+    copy_history(lake, inputs, [feed])
     before = lake.raw(feed).read().groupBy("_batch_id").agg(F.count("*").alias("rows_before"))
     replayed = F.col("_batch_id").isin(replay(lake, feed, downloads))
     after = (
@@ -70,4 +71,5 @@ def batch_replay(spark: SparkSession, data_dir: str, feed: Feed = READMISSIONS)
             F.max("_ingest_ts").alias("latest_ts"),
         )
     )
-    return before.select("_batch_id", replayed.alias("replayed"), "rows_before").join(after, "_batch_id", "left").fillna(0)
+    batches = before.select("_batch_id", replayed.alias("replayed"), "rows_before")
+    return batches.join(after, "_batch_id", "left").fillna(0)

@@ -46,7 +46,8 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_zorder(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Store the scorecard in a file per state and batch, then compact it in Z-order of year and hospital."""
     rows = scorecard.build_base(Views(spark, data_dir).hospitals(), timestamp(run.now))
-    table = Lakehouse.scratch(spark).table(f"gold/{SCORECARD}", "state", partial(separated_by, column="_source_batch_id"))
+    by_batch = partial(separated_by, column="_source_batch_id")
+    table = Lakehouse.scratch(spark).table(f"gold/{SCORECARD}", "state", by_batch)
     with cached(rows):
         table.overwrite(rows)
     maintain.compact(table, SERVING_ORDER, z_order=True)

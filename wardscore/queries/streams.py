@@ -37,13 +37,21 @@ def _arrivals(lake: Lakehouse, raw: FeedTables, waves: int) -> Iterator[FeedTabl
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, feed: Feed = CARE, waves: int = WAVES) -> DataFrame:
-    """Append a feed's CSV files to an empty raw table as they land, each exactly once across restarts."""
+    """Append a feed's CSV files to an empty raw table as they land, each exactly once across restarts.
+
+    The last restart finds no new file and appends nothing.
+    """
     lake = Lakehouse.scratch(spark)
     downloads = Views(spark, data_dir).downloads().where(F.col("feed") == feed.name)
     folder = lake.folder(f"landing/{feed.name}")
+
+    def restart() -> None:
+        ingest.load_files(lake, feed, landing.stream_landed(downloads, folder)).awaitTermination()
+
     for arriving in _split(downloads, ["file_id"], waves):
         landing.land(arriving, folder)
-        ingest.load_files(lake, feed, landing.stream_landed(downloads, folder)).awaitTermination()
+        restart()
+    restart()
     return lake.raw(feed).read()
 
 

@@ -22,10 +22,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution splits hot join keys and hot output partitions, and sizes the written files.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These keep planning cheap for jobs that consist of many small steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -33,6 +36,8 @@ def local_settings(cores: int) -> dict[str, str]:
     """Settings for one machine, where inputs of a few megabytes should still use every core."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",

@@ -1,12 +1,25 @@
 """Small file operations on whichever file system a path belongs to, through Spark's Hadoop client."""
 
 import uuid
+from collections.abc import Collection
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """A number of data files and their total size."""
+
+    n_files: int
+    n_bytes: int
+
+
+def total_usage(parts: Collection[Usage]) -> Usage:
+    return Usage(sum(part.n_files for part in parts), sum(part.n_bytes for part in parts))
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -17,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working directory."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing, and return its full URI."""
     file_system, location = _resolve(spark, path)
@@ -33,6 +52,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """The data files in a folder that Spark wrote, leaving out its success marker."""
+    file_system, location = _resolve(spark, folder)
+    summary = file_system.getContentSummary(location)
+    n_markers = int(file_system.exists(location.suffix("/_SUCCESS")))
+    return Usage(summary.getFileCount() - n_markers, summary.getLength())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:

@@ -37,7 +37,7 @@ class Inputs:
 
     def raw_as_stored(self, feed: Feed) -> DataFrame:
         """The load history with whatever columns its files have; CSV headers become column names."""
-        return normalize_names(self.spark.read.parquet(self._path(feed.raw_table)))
+        return normalize_names(self.spark.read.parquet(self.path(feed.raw_table)))
 
     def downloads(self) -> DataFrame:
         """CSV files waiting to be loaded, one per row. `csv_text` is null if the download failed."""
@@ -54,9 +54,9 @@ class Inputs:
         return self._read("dq_run_log", CHECK_LOG_SCHEMA)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         path = f"{self.folder}/{name}.parquet"
         if not files.exists(self.spark, path):
             raise MissingTableError(f"the input table {name} is missing: there is no {path}")

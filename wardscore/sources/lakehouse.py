@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.feeds import FEEDS, Feed, FeedTables
-from wardscore.operators.layout import clustered, grouped_by_partition
+from wardscore.operators.layout import clustered, evenly_sized, grouped_by_partition
 from wardscore.session import scratch_folder
+from wardscore.sources.raw_table import RawTable
 from wardscore.sources.table import Table
 
 SCORECARD = "gold_scorecard"
@@ -21,12 +22,15 @@ TRENDS = "gold_readmission_trends"
 SERVING_ORDER = ("year", "hospital_id")
 
 
-def cluster_columns(columns: Sequence[str]) -> list[str]:
-    """State and the first facility key present; state alone without one; nothing without state."""
+def cluster_columns(columns: Sequence[str], row_key: Sequence[str] = ()) -> list[str]:
+    """State and the first facility key present; state alone without one; nothing without state.
+
+    The rest of `row_key` follows, so that even one facility's rows can be cut into several files.
+    """
     if "state" not in columns:
         return []
     facility_keys = [name for name in ("provider_id", "hospital_id") if name in columns]
-    return ["state", *facility_keys[:1]]
+    return list(dict.fromkeys(["state", *facility_keys[:1], *row_key]))
 
 
 def serving_order(columns: Sequence[str]) -> list[str]:
@@ -57,13 +61,17 @@ class Lakehouse:
     ) -> Table:
         return Table(self.spark, self.folder(name), partition_by, arrange)
 
-    def raw(self, feed: Feed) -> Table:
+    def raw(self, feed: Feed) -> RawTable:
         """Append-only load history, partitioned by batch so that one can be found or replayed alone."""
-        return self.table(f"bronze/{feed.raw_table}", "_batch_id")
+        return RawTable(self.spark, self.folder(f"bronze/{feed.raw_table}"), "_batch_id")
 
     def curated(self, feed: Feed) -> Table:
         """One typed row per key, clustered by state and hospital."""
-        return self.table(f"silver/{feed.curated_table}", None, lambda df: clustered(df, cluster_columns(df.columns)))
+
+        def arrange(rows: DataFrame) -> DataFrame:
+            return clustered(rows, cluster_columns(rows.columns, feed.keys))
+
+        return self.table(f"silver/{feed.curated_table}", arrange=arrange)
 
     def incremental(self, feed: Feed) -> Table:
         """The winning row per key for jobs that merge often, which rewrite only the buckets they touch."""
@@ -80,7 +88,11 @@ class Lakehouse:
 
     def serving(self, name: str) -> Table:
         """Partitioned by state, and written compact and sorted by year and hospital from the start."""
-        return self.table(f"gold/{name}", "state", lambda df: grouped_by_partition(df, "state", serving_order(df.columns)))
+
+        def arrange(rows: DataFrame) -> DataFrame:
+            return grouped_by_partition(rows, "state", serving_order(rows.columns))
+
+        return self.table(f"gold/{name}", "state", arrange)
 
     def tile(self, name: str) -> Table:
         """The result set behind one dashboard tile."""
@@ -88,15 +100,15 @@ class Lakehouse:
 
     def rejects(self, feed: Feed) -> Table:
         """Raw rows that curation could not use, with the reason."""
-        return self.table(f"quarantine/{feed.name}_rejects", None, lambda df: df.hint("rebalance"))
+        return self.table(f"quarantine/{feed.name}_rejects", arrange=evenly_sized)
 
     def orphans(self, feed: Feed) -> Table:
         """Measure rows taken out of the curated table because their hospital is unknown."""
-        return self.table(f"quarantine/{feed.name}_orphans", None, lambda df: df.hint("rebalance"))
+        return self.table(f"quarantine/{feed.name}_orphans", arrange=evenly_sized)
 
     def load_log(self) -> Table:
         """What became of each delivery on each attempt to load it."""
-        return self.table("audit/load_log", None, lambda df: df.coalesce(1))
+        return self.table("audit/load_log", arrange=evenly_sized)
 
     def check_log(self) -> Table:
         """One row per run, table and check."""

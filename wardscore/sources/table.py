@@ -12,6 +12,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
@@ -26,7 +27,7 @@ from wardscore.sources import files
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Notes = Mapping[str, str | int]
+Notes = Mapping[str, str | int | list[str]]
 PartitionValues = Collection[str | None]
 
 
@@ -83,6 +84,17 @@ class Table:
         """The partition values that have rows. No data is read."""
         return {_partition_value(folder) for folder in self.version().folders}
 
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that `rows` fall into: one collected value per folder."""
+        return {value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
+
+    def usage(self) -> dict[str | None, files.Usage]:
+        """The data files of each partition, from a listing of its folders."""
+        folders = defaultdict(list)
+        for folder in self.version().folders:
+            folders[_partition_value(folder)].append(files.usage(self.spark, f"{self.path}/{folder}"))
+        return {value: files.total_usage(parts) for value, parts in folders.items()}
+
     def read(self, *, version: int | None = None, partitions: PartitionValues | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect the DataFrame."""
         state = self.version(version)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardscore.feeds import DIRECTORY, FEEDS, Feed, FeedTables
 from wardscore.functions.times import timestamp
-from wardscore.jobs.upsert import partition_values, replace_keys
+from wardscore.jobs.upsert import replace_keys
 from wardscore.operators.frames import from_rows
 from wardscore.operators.latest import latest_per_key
 from wardscore.operators.merge import matched
@@ -41,7 +41,7 @@ def absorb(lake: Lakehouse, feed: Feed, raw: DataFrame) -> None:
     table = lake.incremental(feed)
     rows = lake.with_bucket(silver.typed(feed, raw).dropna(subset=list(feed.keys)))
     with cached(rows.select("hospital_id").distinct()) as touched:
-        buckets = partition_values(table, lake.with_bucket(touched))
+        buckets = table.partitions_of(lake.with_bucket(touched))
         if table.exists():
             rows = rows.unionByName(table.read(partitions=buckets))
         table.replace_partitions(latest_per_key(rows, feed.keys, silver.RECENCY), buckets, operation="merge")
@@ -56,7 +56,7 @@ def curate_stream(lake: Lakehouse, feed: Feed, raw: DataFrame, interval: str | N
 def rescore(lake: Lakehouse, hospitals: DataFrame, now: datetime) -> None:
     """Rebuild the stored scorecard rows of the given hospitals; one that has lost its state is removed."""
     with cached(hospitals.distinct()) as touched:
-        buckets = partition_values(lake.incremental(DIRECTORY), lake.with_bucket(touched))
+        buckets = lake.incremental(DIRECTORY).partitions_of(lake.with_bucket(touched))
         curated = {feed: matched(current_rows(lake, feed, buckets), touched, DIRECTORY.keys) for feed in FEEDS}
         with cached(scorecard.build(curated, timestamp(now))) as rows:
             replace_keys(lake.serving(SCORECARD), touched, rows, DIRECTORY.keys)

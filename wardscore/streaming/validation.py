@@ -37,7 +37,8 @@ def with_outcome(raw: DataFrame, dimension: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     identified = raw.withColumn("hospital_id", HOSPITAL_ID.value())
-    return identified.join(dimension.select("hospital_id", "state"), "hospital_id", "left").withColumn("outcome", outcome)
+    placed = identified.join(dimension.select("hospital_id", "state"), "hospital_id", "left")
+    return placed.withColumn("outcome", outcome)
 
 
 def route_readmissions(
