@@ -11,7 +11,7 @@ IDS = [f"{number:06d}" for number in range(1, 70)] + [
     *("", "  ", None),
 ]
 ORPHAN_IDS = ["900001", "900002"]
-BATCHES = ["007", "20230101T000000-aaaaaa", "20231231T000000-bbbbbb", "20240501T000000-cccccc", "a b/c=%41:{*}"]
+BATCHES = ["", "007", "20230101T000000-aaaaaa", "20231231T000000-bbbbbb", "20240501T000000-cccccc", "a b/c=%41:{*}"]
 LOAD_TIMES = [
     datetime(2023, 1, 1),
     datetime(2023, 3, 12, 2, 30),
@@ -82,6 +82,7 @@ DOWNLOADS = [
     ),
     ("hcahps", "new", "Facility ID,HCAHPS Measure ID\n1,H_OVERALL\n"),
     ("hcahps", "new", None),
+    ("readmissions", "", "Facility ID\n5\n"),
     ("hcahps", "bare", "Facility ID\r\n"),
     ("timely_care", "new", f'Facility ID,Measure ID,Score,Footnote\n2,SEP_1,50,"{"long, " * 20_000}"\n'),
     ("timely_care", "partly", 'Sample,Score,Facility ID\n2147483648,1.5,00\n-1,+2, 9223372036854775808\n,"",0'),

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, download, frame, raw_frame, raw_row, rows_of
@@ -31,6 +32,12 @@ def test_landed_files_are_byte_for_byte_what_arrived(downloads, tmp_path):
     assert {path.name: path.read_bytes() for path in (tmp_path / "a b%").iterdir()} == {"0.csv": text.encode()}
 
 
+def test_a_landed_file_without_a_download_row_is_an_error(downloads, tmp_path):
+    landing.land(downloads((CARE.name, "b1", "Score\n1")), str(tmp_path))
+    with pytest.raises(PySparkException, match="landed file 0"):
+        landing.read_landed(downloads(), str(tmp_path)).collect()
+
+
 def test_a_batch_is_appended_once(lake, downloads):
     first = (CARE.name, "b1", "Facility ID,Score\n007, 1\n007, 1\n8,\n", "scores.csv")
     assert rows_of(ingest(lake, downloads(first)), "status", "rows_written") == [("loaded", 3)]

@@ -20,7 +20,7 @@ from wardscore.plans import scorecard, silver
 from wardscore.queries import modelling
 from wardscore.queries.definitions import definition
 from wardscore.queries.views import Views
-from wardscore.session import materialize
+from wardscore.scratch import materialize
 
 RUN = Run.at(datetime(2024, 9, 1))
 POINTS = "id string, vector array<double>"

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import data_files
 from wardscore.errors import WardscoreError
 from wardscore.plans import reports
 from wardscore.queries import audits, comparisons, dashboard, serving
 from wardscore.queries.views import Views
-from wardscore.session import scratch_folder, session_setting
+from wardscore.scratch import scratch_folder, staged
+from wardscore.session import session_setting
 
 
 @pytest.fixture
@@ -74,6 +76,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
 
 
+def test_a_staged_copy_is_removed_after_its_block(spark):
+    with staged(spark.range(3)) as copy:
+        paths = data_files(copy)
+        assert copy.count() == 3
+    assert paths
+    assert not any(path.exists() for path in paths)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

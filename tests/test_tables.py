@@ -52,6 +52,14 @@ def test_earlier_versions_stay_readable(lake, rows, spark):
     assert [len(table.unused_folders(kept)) for kept in (1, 2)] == [2, 0]
 
 
+def test_every_write_becomes_the_newest_version(lake, spark):
+    table = lake.table("t")
+    for number in range(9):
+        assert table.append(spark.range(1, numPartitions=1)).number == table.version().number == number
+    with pytest.raises(MissingTableError, match="version 9"):
+        table.read(version=9)
+
+
 def test_partition_values_survive_as_text(lake, rows):
     states = ["007", "1e3", "a/b=%41", "{*}", "é", None]
     table = lake.serving("t")

@@ -12,7 +12,8 @@ from wardscore.jobs.upsert import upsert
 from wardscore.operators.frames import union_all
 from wardscore.operators.history import differs_from_previous
 from wardscore.plans import silver
-from wardscore.session import cached, run_concurrently
+from wardscore.scratch import staged
+from wardscore.session import run_concurrently
 from wardscore.sources.lakehouse import Lakehouse
 
 
@@ -71,9 +72,9 @@ def merge_batches_in_order(lake: Lakehouse, raw: DataFrame, now: datetime) -> Da
         }
     )
     history = lake.table("audit/merge_history")
-    with cached(steps):
-        lake.curated(DIRECTORY).overwrite(steps.where("is_final").drop("differs", "is_final"), operation="merge")
-        history.overwrite(_merge_figures(steps, raw))
+    with staged(steps) as stored:
+        lake.curated(DIRECTORY).overwrite(stored.where("is_final").drop("differs", "is_final"), operation="merge")
+        history.overwrite(_merge_figures(stored, raw))
     return history.read()
 
 

@@ -15,10 +15,10 @@ from wardscore.jobs.upsert import upsert
 from wardscore.jobs.validate import check_and_log
 from wardscore.operators.frames import from_rows
 from wardscore.operators.history import diff
-from wardscore.operators.layout import grouped_by_partition
 from wardscore.operators.merge import matched, unmatched
 from wardscore.plans import benchmarks, quality_log, reports, scorecard, silver, trends
-from wardscore.session import cached, run_concurrently
+from wardscore.scratch import staged
+from wardscore.session import run_concurrently
 from wardscore.sources.lakehouse import BENCHMARKS, SCORECARD, TRENDS, Lakehouse
 from wardscore.sources.table import Table
 
@@ -72,8 +72,7 @@ def merge_year(table: Table, raw: FeedTables, year: int, now: datetime) -> None:
 
 def publish_features(lake: Lakehouse, raw: FeedTables, dates: Sequence[date]) -> DataFrame:
     """Write the point-in-time features for `dates`, keeping all other snapshots. Returns the whole table."""
-    arrange = partial(grouped_by_partition, partition="as_of_date", order=["hospital_id"])
-    table = lake.table("gold/scorecard_features", "as_of_date", arrange)
+    table = lake.features()
     table.replace_partitions(scorecard.feature_snapshots(raw, dates), [day.isoformat() for day in dates])
     return table.read()
 
@@ -86,14 +85,14 @@ def refresh_rating_benchmarks(table: Table, new_raw: DataFrame) -> set[str]:
     states that a hospital enters, leaves or stays in are ranked anew, and only those that then
     differ are rewritten. A state left without hospitals disappears.
     """
-    with cached(silver.newest(DIRECTORY, new_raw)) as winners:
+    with staged(silver.newest(DIRECTORY, new_raw)) as winners:
         arrivals = winners.where(silver.has_state()).withColumn("year", F.year("_ingest_ts"))
         departures = matched(table.read(), winners, DIRECTORY.keys)
         touched = table.partitions_of(arrivals.select("state").union(departures.select("state")))
         before = table.read(partitions=touched)
         stayers = unmatched(before, winners, DIRECTORY.keys)
         hospitals = stayers.select(*benchmarks.IDENTITY).union(arrivals.select(*benchmarks.IDENTITY))
-        with cached(benchmarks.rating_benchmarks(hospitals)) as after:
+        with staged(benchmarks.rating_benchmarks(hospitals)) as after:
             changed = table.partitions_of(diff(before, after, ["state", "hospital_id"], after.columns))
             if changed:
                 table.replace_partitions(after.where(F.col("state").isin(*changed)), changed, operation="refresh")

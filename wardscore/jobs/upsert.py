@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardscore.operators.merge import matched, require_unique, unmatched
-from wardscore.session import cached
+from wardscore.scratch import staged
 from wardscore.sources.table import Notes, Table, Version
 
 
@@ -15,7 +15,7 @@ def replace_keys(
     """Drop the stored rows whose key is in `outdated` and add `rows`, in one step.
 
     Of a partitioned table, only the partitions that lose or gain a row are rewritten. Both frames
-    are used more than once, so they should be cached.
+    are used more than once, so they should be stored.
     """
     if not table.exists():
         return table.overwrite(rows, operation="create", notes=notes)
@@ -38,9 +38,8 @@ def upsert(
     """
     if assume_unique and not table.exists():
         return table.overwrite(source, operation="create", notes=notes).rows_written
-    with cached(source):
-        source_rows = source.count()
+    with staged(source) as rows:
         if not assume_unique:
-            require_unique(source, keys)
-        replace_keys(table, source, source, keys, notes=notes)
-    return source_rows
+            require_unique(rows, keys)
+        replace_keys(table, rows, rows, keys, notes=notes)
+        return rows.count()

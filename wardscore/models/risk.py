@@ -35,6 +35,16 @@ PERCENTAGES = ("top_box_percent", "bottom_box_percent", "response_rate_percent")
 NUMBERS = ("rating", "emergency", *PERCENTAGES, "emergency_wait", "sepsis_care")
 CATEGORIES = ("hospital_type", "hospital_ownership")
 
+# The curated attributes that labels and features are made from.
+SOURCE_COLUMNS = (
+    *CATEGORIES,
+    *PERCENTAGES,
+    "overall_rating",
+    "has_emergency_services",
+    "excess_readmission_ratio",
+    "score",
+)
+
 # Boosting runs a job per tree level, so on little data fewer and fuller tasks are much faster.
 ROWS_PER_TASK = 25_000
 

@@ -1 +1 @@
-"""DataFrame operators that know nothing about hospitals or storage."""
+"""DataFrame operators that know nothing about hospitals or about where tables are stored."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardscore.operators import geometry
 from wardscore.operators.latest import top_per_group
-from wardscore.session import materialize
+from wardscore.scratch import materialize
 
 REGION_ROWS = 4096
 SAMPLE_PER_REGION = 32

@@ -16,7 +16,8 @@ from wardscore.operators.merge import with_merge_action
 from wardscore.plans import silver, trends
 from wardscore.queries.defaults import CUTOFFS, PAST_MOMENT, RUN, YEAR_END
 from wardscore.queries.views import Views
-from wardscore.session import materialize, run_concurrently
+from wardscore.scratch import materialize
+from wardscore.session import run_concurrently
 from wardscore.sources.lakehouse import Lakehouse
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardscore.feeds import DIRECTORY, FEEDS, READMISSIONS, Feed, source_columns
 from wardscore.jobs.ingest import copy_history, ingest, replay
 from wardscore.plans import deliveries, raw_audits
-from wardscore.session import scratch_folder
+from wardscore.scratch import scratch_folder
 from wardscore.sources import landing
 from wardscore.sources.inputs import Inputs
 from wardscore.sources.lakehouse import Lakehouse

@@ -10,7 +10,7 @@ from wardscore.jobs.validate import blocking_checks, check_and_log, enforce_gate
 from wardscore.plans import curated_audits, quality, quality_log, raw_audits, silver
 from wardscore.queries.defaults import RUN
 from wardscore.queries.views import Views
-from wardscore.session import materialize_all
+from wardscore.scratch import materialize_all
 from wardscore.sources.lakehouse import Lakehouse
 
 logger = logging.getLogger(__name__)

@@ -9,19 +9,18 @@ from wardscore.feeds import EXPERIENCE
 from wardscore.functions.times import timestamp
 from wardscore.jobs import maintain
 from wardscore.jobs.run import Run
-from wardscore.operators.layout import grouped_by_partition, separated_by
+from wardscore.operators.layout import separated_by
 from wardscore.plans import benchmarks, scorecard
 from wardscore.queries.defaults import RUN
 from wardscore.queries.views import Views
-from wardscore.session import cached
+from wardscore.scratch import staged
 from wardscore.sources.lakehouse import SCORECARD, SERVING_ORDER, Lakehouse
 
 
 def layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store raw patient experience by load date, and describe each partition's rows, files and bytes."""
     raw = Views(spark, data_dir).raw(EXPERIENCE)
-    arrange = partial(grouped_by_partition, partition="_batch_date")
-    table = Lakehouse.scratch(spark).table(f"bronze/{EXPERIENCE.raw_table}", "_batch_date", arrange)
+    table = Lakehouse.scratch(spark).table(f"bronze/{EXPERIENCE.raw_table}", "_batch_date")
     table.overwrite(raw.withColumn("_batch_date", F.col("_ingest_ts").cast("date")))
     stored = table.read()
     batches = stored.groupBy("_batch_date").agg(F.count_distinct("_batch_id").alias("n_batches"))
@@ -48,7 +47,7 @@ def compact_zorder(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFr
     rows = scorecard.build_base(Views(spark, data_dir).hospitals(), timestamp(run.now))
     by_batch = partial(separated_by, column="_source_batch_id")
     table = Lakehouse.scratch(spark).table(f"gold/{SCORECARD}", "state", by_batch)
-    with cached(rows):
-        table.overwrite(rows)
+    with staged(rows) as stored:
+        table.overwrite(stored)
     maintain.compact(table, SERVING_ORDER, z_order=True)
     return table.read().select(*benchmarks.IDENTITY, "_gold_ts", "_source_batch_id")

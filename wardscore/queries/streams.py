@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wardscore.feeds import CARE, DIRECTORY, READMISSIONS, Feed, FeedTables
 from wardscore.queries.defaults import RUN, WAVES
 from wardscore.queries.views import Views
-from wardscore.session import materialize, run_concurrently
+from wardscore.scratch import materialize
+from wardscore.session import run_concurrently
 from wardscore.sources import landing
 from wardscore.sources.lakehouse import SCORECARD, Lakehouse
 from wardscore.streaming import curate, ingest, validation

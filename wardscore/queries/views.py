@@ -9,7 +9,7 @@ from wardscore.functions.times import timestamp
 from wardscore.plans import benchmarks, scorecard, silver
 from wardscore.plans.scorecard import MEASURES, Measure
 from wardscore.queries.defaults import RUN
-from wardscore.session import materialize
+from wardscore.scratch import materialize
 from wardscore.sources.inputs import Inputs
 
 

@@ -1,19 +1,13 @@
-"""Session set-up, shared scratch space and helpers for running Spark actions."""
+"""Setting up a session, and running actions in it side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from wardscore.errors import WardscoreError
-
-Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 10
@@ -61,45 +55,6 @@ def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
         spark.conf.set(key, before)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path that all executors can reach, below `spark.checkpoint.dir`.
-
-    Only a session on a single machine may go without that setting.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise WardscoreError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardscore-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/wardscore/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into shared scratch space, where it outlives any executor, and read it back."""
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def materialize_all(frames: Mapping[Key, DataFrame], label: str) -> dict[Key, DataFrame]:
-    """`materialize` several frames of one session side by side."""
-    spark = next(iter(frames.values())).sparkSession
-    stored = run_concurrently(spark, [partial(materialize, df, label) for df in frames.values()])
-    return dict(zip(frames, stored, strict=True))
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache `df` for the length of a block. Its lineage stays, so lost partitions are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, so that the tail of one leaves no cores idle.
 

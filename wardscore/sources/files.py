@@ -1,8 +1,8 @@
 """Small file operations on whichever file system a path belongs to, through Spark's Hadoop client."""
 
 import uuid
-from collections.abc import Collection
-from contextlib import closing
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -43,6 +43,18 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name in `parent`, and remove just that folder after the block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, location = _resolve(spark, path)

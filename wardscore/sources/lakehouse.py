@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardscore.feeds import FEEDS, Feed, FeedTables
 from wardscore.operators.layout import clustered, evenly_sized, grouped_by_partition
-from wardscore.session import scratch_folder
+from wardscore.scratch import scratch_folder
 from wardscore.sources.raw_table import RawTable
 from wardscore.sources.table import Table
 
@@ -87,13 +87,18 @@ class Lakehouse:
         return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64("hospital_id"), F.lit(self.buckets)))
 
     def serving(self, name: str) -> Table:
-        """Partitioned by state, and written compact and sorted by year and hospital from the start."""
+        """Partitioned by state, and written compact: each file holds its own range of year and hospital."""
 
         def arrange(rows: DataFrame) -> DataFrame:
-            return grouped_by_partition(rows, "state", serving_order(rows.columns))
+            return clustered(rows, ["state", *serving_order(rows.columns)])
 
         return self.table(f"gold/{name}", "state", arrange)
 
+    def features(self) -> Table:
+        """Point-in-time snapshots of the scorecard's metrics, one partition per date."""
+        arrange = partial(clustered, columns=["as_of_date", "hospital_id"])
+        return self.table("gold/scorecard_features", "as_of_date", arrange)
+
     def tile(self, name: str) -> Table:
         """The result set behind one dashboard tile."""
         return self.table(f"dashboard/{name}")

@@ -40,9 +40,12 @@ def land(downloads: DataFrame, folder: str) -> None:
 
 
 def _with_file_facts(texts: DataFrame, downloads: DataFrame) -> DataFrame:
+    """A file that nothing is known about fails the job, since a stream would otherwise skip it for good."""
     file_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
     landed = texts.select(file_id.alias("file_id"), F.col("value").alias("csv_text"))
-    return landed.join(downloads.drop("csv_text"), "file_id")
+    unknown = F.raise_error(F.format_string("landed file %s is not in the downloads table", "file_id"))
+    described = landed.join(downloads.drop("csv_text"), "file_id", "left")
+    return described.withColumn("batch_id", F.coalesce("batch_id", unknown))
 
 
 def read_landed(downloads: DataFrame, folder: str) -> DataFrame:

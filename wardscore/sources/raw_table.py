@@ -11,7 +11,10 @@ _PATH, _BATCHES = "linked_path", "linked_batches"
 
 
 class RawTable(Table):
-    """A table partitioned by batch, which can start out from existing Parquet files without copying them."""
+    """A table partitioned by batch, which can start out from existing Parquet files without copying them.
+
+    A batch ID is never null, so the null partition stands for the empty ID.
+    """
 
     def link(self, path: str) -> None:
         """Create the table over the load history at `path`. That is never written to, and must stay as it is."""
@@ -20,11 +23,11 @@ class RawTable(Table):
         self._publish(Version(0, "link", 0, history.schema.jsonValue(), [], notes))
 
     def partitions(self) -> set[str | None]:
-        return super().partitions().union(self.notes().get(_BATCHES, ()))
+        return {batch or "" for batch in super().partitions()}.union(self.notes().get(_BATCHES, ()))
 
     def read(self, *, version: int | None = None, partitions: PartitionValues | None = None) -> DataFrame:
         state = self.version(version)
-        own = super().read(version=state.number, partitions=partitions)
+        own = super().read(version=state.number, partitions=partitions).fillna({self.partition_by: ""})
         batches = [batch for batch in state.notes.get(_BATCHES, ()) if partitions is None or batch in partitions]
         if not batches:
             return own

@@ -12,6 +12,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -49,6 +50,12 @@ def _partition_value(folder: str) -> str | None:
     return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
+def _is_among(folder: str, values: PartitionValues) -> bool:
+    """Spark puts empty text into the same folder as null."""
+    value = _partition_value(folder)
+    return value in values or (value is None and "" in values)
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. `arrange` lays rows out before each write; partition values are given as text."""
@@ -59,7 +66,7 @@ class Table:
     arrange: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
-        return bool(self._version_numbers())
+        return self._has_version(0)
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest. Raises `MissingTableError` if there is none."""
@@ -99,11 +106,8 @@ class Table:
         """The rows of a version, by default the newest. Later writes do not affect the DataFrame."""
         state = self.version(version)
         schema = StructType.fromJson(state.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in state.folders
-            if partitions is None or _partition_value(folder) in partitions
-        ]
+        folders = [folder for folder in state.folders if partitions is None or _is_among(folder, partitions)]
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
     def overwrite(self, rows: DataFrame, *, operation: str = "overwrite", notes: Notes | None = None) -> Version:
@@ -121,7 +125,7 @@ class Table:
         previous = self._newest()
         if previous is None:
             return self._write(rows, None, [], operation, notes)
-        kept = [folder for folder in previous.folders if _partition_value(folder) not in values]
+        kept = [folder for folder in previous.folders if not _is_among(folder, values)]
         return self._write(self._in_stored_shape(rows, previous), previous, kept, operation, notes)
 
     def unused_folders(self, versions_to_keep: int = 1) -> list[str]:
@@ -172,8 +176,15 @@ class Table:
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
 
-    def _version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in files.list_names(self.spark, f"{self.path}/_versions")]
+    def _has_version(self, number: int) -> bool:
+        return files.exists(self.spark, self._version_path(number))
+
+    def _version_numbers(self) -> range:
+        """Numbers have no gaps, so a few lookups find their end even after years of micro-batches."""
+        present, absent = 0, 0
+        while self._has_version(absent):
+            present, absent = absent + 1, 2 * absent + 1
+        return range(bisect_left(range(absent), True, present, key=lambda number: not self._has_version(number)))
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))

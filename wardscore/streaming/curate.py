@@ -11,14 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardscore.feeds import DIRECTORY, FEEDS, Feed, FeedTables
+from wardscore.feeds import DIRECTORY, FEEDS, HOSPITAL_ID, Feed, FeedTables
 from wardscore.functions.times import timestamp
 from wardscore.jobs.upsert import replace_keys
 from wardscore.operators.frames import from_rows
 from wardscore.operators.latest import latest_per_key
 from wardscore.operators.merge import matched
 from wardscore.plans import scorecard, silver
-from wardscore.session import cached
+from wardscore.scratch import staged
 from wardscore.sources import files
 from wardscore.sources.lakehouse import SCORECARD, Lakehouse
 from wardscore.streaming.runner import start
@@ -40,25 +40,28 @@ def absorb(lake: Lakehouse, feed: Feed, raw: DataFrame) -> None:
     """Let raw rows compete with the stored winners of their keys, rewriting only the buckets they fall into."""
     table = lake.incremental(feed)
     rows = lake.with_bucket(silver.typed(feed, raw).dropna(subset=list(feed.keys)))
-    with cached(rows.select("hospital_id").distinct()) as touched:
-        buckets = table.partitions_of(lake.with_bucket(touched))
-        if table.exists():
-            rows = rows.unionByName(table.read(partitions=buckets))
-        table.replace_partitions(latest_per_key(rows, feed.keys, silver.RECENCY), buckets, operation="merge")
-        touched.hint("rebalance").write.mode("append").parquet(f"{lake.folder(TOUCHED_HOSPITALS)}/{feed.name}")
+    buckets = table.partitions_of(rows)
+    contenders = rows.unionByName(table.read(partitions=buckets)) if table.exists() else rows
+    table.replace_partitions(latest_per_key(contenders, feed.keys, silver.RECENCY), buckets, operation="merge")
 
 
 def curate_stream(lake: Lakehouse, feed: Feed, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep `current_rows` up to date from a stream of the feed's raw rows."""
-    return start(lake, f"curate_{feed.name}", raw, lambda batch, _: absorb(lake, feed, batch), interval)
+
+    def update(batch: DataFrame, _: int) -> None:
+        absorb(lake, feed, batch)
+        touched = batch.select(HOSPITAL_ID.value().alias("hospital_id")).dropna().distinct()
+        touched.write.parquet(f"{lake.folder(TOUCHED_HOSPITALS)}/{feed.name}", mode="append")
+
+    return start(lake, f"curate_{feed.name}", raw, update, interval)
 
 
 def rescore(lake: Lakehouse, hospitals: DataFrame, now: datetime) -> None:
     """Rebuild the stored scorecard rows of the given hospitals; one that has lost its state is removed."""
-    with cached(hospitals.distinct()) as touched:
+    with staged(hospitals.distinct()) as touched:
         buckets = lake.incremental(DIRECTORY).partitions_of(lake.with_bucket(touched))
         curated = {feed: matched(current_rows(lake, feed, buckets), touched, DIRECTORY.keys) for feed in FEEDS}
-        with cached(scorecard.build(curated, timestamp(now))) as rows:
+        with staged(scorecard.build(curated, timestamp(now))) as rows:
             replace_keys(lake.serving(SCORECARD), touched, rows, DIRECTORY.keys)
 
 
