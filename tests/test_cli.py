@@ -1,9 +1,10 @@
 """The command line, from plain CSV files to dashboard tiles."""
 
-from tests.support import rows_of
+from tests.support import connect, rows_of
 from wardscore.cli import main
 from wardscore.feeds import DIRECTORY
 from wardscore.queries.catalog import all_queries
+from wardscore.queries.definitions import definition
 from wardscore.sources.lakehouse import Lakehouse
 
 
@@ -24,14 +25,29 @@ def test_csv_files_become_a_dashboard(spark, tmp_path, capsys):
     assert "000008" in capsys.readouterr().out
 
 
+def test_a_refresh_reports_all_published_hospitals(spark, sample_dir, tmp_path, capsys):
+    assert main(["refresh", "--inputs", sample_dir, "--lakehouse", str(tmp_path)]) == 0
+    expected = len(connect(sample_dir).sql(definition("end_to_end_refresh")).fetchall())
+    assert f"published {expected} hospitals" in capsys.readouterr().out
+
+
 def test_a_query_can_be_saved(spark, small_dir, tmp_path):
     assert main(["query", "bronze_summary", "--inputs", small_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
 
 
+def test_a_query_takes_only_the_parameters_it_has(spark, small_dir, capsys):
+    assert main(["query", "silver_state_top_rated", "--inputs", small_dir, "--state", "TX"]) == 0
+    assert " TX|" in capsys.readouterr().out
+    assert main(["query", "dq_gate", "--inputs", small_dir, "--state", "TX"]) == 1
+    assert "no parameter state" in capsys.readouterr().err
+
+
 def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["query", "dq_gate", "--inputs", str(tmp_path)]) == 1
     assert "dq_run_log is missing" in capsys.readouterr().err
+    assert main(["refresh", "--csv", str(tmp_path / "nowhere"), "--lakehouse", str(tmp_path)]) == 1
+    assert "no download folder" in capsys.readouterr().err
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -38,6 +38,14 @@ def test_a_landed_file_without_a_download_row_is_an_error(downloads, tmp_path):
         landing.read_landed(downloads(), str(tmp_path)).collect()
 
 
+def test_a_lakehouse_that_only_hadoop_can_reach_is_loaded_too(spark, downloads, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    lake = Lakehouse(spark, "viewfs://remote/data/lake")
+    create_raw_tables(lake, [CARE])
+    ingest(lake, downloads((CARE.name, "b1", 'Score\r\n"1\n"', "a.csv"), (CARE.name, "b1", "Score\n2\n", "b.csv")))
+    assert rows_of(lake.raw(CARE).read(), "score", "_source_file") == [("1\n", "a.csv"), ("2", "b.csv")]
+
+
 def test_a_batch_is_appended_once(lake, downloads):
     first = (CARE.name, "b1", "Facility ID,Score\n007, 1\n007, 1\n8,\n", "scores.csv")
     assert rows_of(ingest(lake, downloads(first)), "status", "rows_written") == [("loaded", 3)]

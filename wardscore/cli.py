@@ -38,7 +38,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](_session(args), args.inputs)
+    query = all_queries()[args.name]
+    run = Run.at(args.now) if args.now else None
+    given = {"run": run, "state": args.state, "moment": args.as_of, "questions": args.question}
+    parameters = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(parameters.keys() - inspect.signature(query).parameters.keys()):
+        raise WardscoreError(f"{args.name} has no parameter {', '.join(unknown)}")
+    result = query(_session(args), args.inputs, **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -53,7 +59,7 @@ def _refresh(args: argparse.Namespace) -> None:
         lake, downloads = Lakehouse(spark, args.lakehouse), downloads_from_csv(spark, args.csv, run.id, run.now)
         create_raw_tables(lake)
         refresh_from(lake, downloads, run)
-    print(f"run {run.id} published {lake.serving(BENCHMARKS).version().rows_written} hospitals")
+    print(f"run {run.id} published {lake.serving(BENCHMARKS).read().count()} hospitals")
 
 
 def _dashboard(args: argparse.Namespace) -> None:
@@ -83,26 +89,30 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--inputs", help="folder of Parquet input tables")
     source.add_argument("--csv", help="folder holding <feed>/*.csv, loaded as one batch named after the run")
     command.add_argument("--run-id", help="give a stopped run's ID to finish it; by default the run's time")
-    command.set_defaults(run=_refresh)
+    command.set_defaults(handler=_refresh)
 
     command = commands.add_parser("dashboard", parents=[lakehouse, clock], help="store the ten dashboard tiles")
     command.add_argument("--state", required=True, help="state of the hospital lookup")
-    command.set_defaults(run=_dashboard)
+    command.set_defaults(handler=_dashboard)
 
     command = commands.add_parser("table", parents=[lakehouse], help="show a stored table or its history")
     command.add_argument("name", help="path below the root, such as gold/gold_scorecard")
     view = command.add_mutually_exclusive_group()
     view.add_argument("--version", type=int, help="show an earlier version")
     view.add_argument("--history", action="store_true", help="list the versions")
-    command.set_defaults(run=_table)
+    command.set_defaults(handler=_table)
 
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("--inputs", required=True, help="folder of Parquet input tables")
     command.add_argument("--output", help="new folder for the whole result, instead of showing its first rows")
-    command.set_defaults(run=_query)
+    command.add_argument("--now", type=datetime.fromisoformat, help="the run's time, for stamps and ages")
+    command.add_argument("--state", help="for lookups within one state")
+    command.add_argument("--as-of", type=datetime.fromisoformat, help="the past moment, for snapshots")
+    command.add_argument("--question", action="append", help="for the profile search; may be repeated")
+    command.set_defaults(handler=_query)
 
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
+    commands.add_parser("list", help="list the ready-made queries").set_defaults(handler=_list)
     return parser
 
 
@@ -111,7 +121,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardscore").setLevel(logging.INFO)
     try:
-        args.run(args)
+        args.handler(args)
     except WardscoreError as error:
         print(f"wardscore: {error}", file=sys.stderr)
         return 1

@@ -4,6 +4,7 @@ The label comes from the readmission table and the features from the other three
 reports no readmissions can still be scored.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from statistics import fmean
@@ -114,7 +115,7 @@ def fit(training: DataFrame, max_depth: int) -> PipelineModel | None:
         VectorAssembler(inputCols=[*filled, "categories"], outputCol="features"),
         GBTClassifier(maxDepth=max_depth, **BOOSTING),
     ]
-    return Pipeline(stages=stages).fit(training.coalesce(-(-census.n_rows // ROWS_PER_TASK)))
+    return Pipeline(stages=stages).fit(training.coalesce(math.ceil(census.n_rows / ROWS_PER_TASK)))
 
 
 def with_risk(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

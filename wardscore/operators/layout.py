@@ -1,6 +1,7 @@
 """Arranging rows before a write, so that Parquet statistics let readers skip most of a table."""
 
 import json
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType
 Z_ORDER_BITS = 10
 Z_ORDER_SAMPLE_ROWS = 8192
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
 
 
 def evenly_sized(df: DataFrame) -> DataFrame:
@@ -33,19 +34,16 @@ def grouped_by_partition(df: DataFrame, partition: str, order: Sequence[str] = (
 
 
 def separated_by(df: DataFrame, column: str) -> DataFrame:
-    """Files that never mix the values of `column`, as one append per value leaves them.
+    """Files that never mix the values of a non-null column, as one append per value leaves them.
 
-    The values are collected, so they must be as few as a table's batches. Each gets tasks of its own,
-    as many as its rows call for.
+    The values are collected, so they must be as few as a table's batches. Each gets tasks of its own.
     """
-    sizes = df.groupBy(column).count().collect()
-    first_task, task = 0, F.lit(0)
-    for value, n_rows in sizes:
-        n_tasks = -(-n_rows // ROWS_PER_TASK)
-        own_task = first_task + F.pmod(F.hash(*df.columns), F.lit(n_tasks))
-        task = F.when(F.col(column).eqNullSafe(value), own_task).otherwise(task)
-        first_task += n_tasks
-    return df.repartitionById(max(first_task, 1), task)
+    sizes = dict(df.groupBy(column).count().collect())
+    if not sizes:
+        return df
+    tasks_each = math.ceil(max(sizes.values()) / ROWS_PER_TASK)
+    first_task = (F.array_position(F.lit(list(sizes)), F.col(column)).cast("int") - 1) * tasks_each
+    return df.repartitionById(len(sizes) * tasks_each, first_task + F.pmod(F.hash(*df.columns), F.lit(tasks_each)))
 
 
 def z_order_key(df: DataFrame, columns: Sequence[str]) -> Column:

@@ -6,6 +6,7 @@
 4. The point visits just the regions within that radius, and the best finds are merged.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,12 +38,12 @@ def nearest_neighbors(
     """
     candidates = materialize(top_per_group(points.select("id", "vector"), ["vector"], ["id"], k + 1), "candidates")
     places = candidates.where(F.col("position") == 1).select(F.col("id").alias("place"), "vector")
-    n_blocks = max(1, -(-candidates.count() // region_rows))
+    n_blocks = max(1, math.ceil(candidates.count() / region_rows))
     n_regions = min(n_blocks, max_regions)
     sample = places.orderBy(F.xxhash64("place")).limit(n_regions * SAMPLE_PER_REGION).toArrow()
     tree = geometry.split_space(np.array(sample["vector"].to_pylist()), SAMPLE_PER_REGION)
 
-    finds = _search(candidates, tree, k + 1, n_shards=-(-n_blocks // n_regions))
+    finds = _search(candidates, tree, k + 1, n_shards=math.ceil(n_blocks / n_regions))
     closest = (
         top_per_group(finds, ["place"], ["distance", "neighbor_id"], k + 1)
         .groupBy("place")

@@ -36,11 +36,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def ensure_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder if it is missing, and return its full URI."""
+def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""The landing folder, where downloads are kept as CSV files exactly as they arrived.
+"""The landing folder, where downloads are kept as the CSV files they arrived as.
 
 Files are named after their `file_id`, because publishers reuse file names. The other facts about a
 file stay in the downloads table and are joined back when it is read.
@@ -7,41 +7,54 @@ file stay in the downloads table and are joined back when it is read.
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardscore.errors import MissingTableError
 from wardscore.functions.times import timestamp
 from wardscore.sources import files
 
+# A file lies at `<id>.csv` or, if Spark's writer made it, at `file_id=<id>/part-...`.
+_FILE_ID_IN_PATH = r"[/=](-?[0-9]+)(?:\.csv|/part-[^/]*)$"
+
+_READ_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
+
 
 def land(downloads: DataFrame, folder: str) -> None:
-    """Write each successful download to `folder`, from the executors.
+    """Write each successful download to `folder`, from the executors. No reader ever sees half a file.
 
-    A file gets its name only once it is complete, and a repeated task writes the same bytes again,
-    so neither a reader nor a lost executor can leave half a file behind.
+    Spark's writer reaches every file system, but needs a folder per file. On a mounted file system
+    that is ten times slower than writing the files directly, so they are written directly there.
     """
-    uri = files.ensure_folder(downloads.sparkSession, folder).replace("s3a://", "s3://", 1)
+    arrived = downloads.select("file_id", "csv_text").dropna()
+    files.ensure_folder(downloads.sparkSession, folder)
+    scheme, _, local_path = files.absolute(downloads.sparkSession, folder).partition(":")
+    if scheme == "file":
+        _write_to_mount(arrived, local_path)
+    else:
+        arrived.write.partitionBy("file_id").mode("append").text(folder)
+
+
+def _write_to_mount(arrived: DataFrame, folder: str) -> None:
+    """A file gets its name only once it is complete, and a repeated task writes the same bytes again."""
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
-        draft = f"{base}/.draft-{uuid.uuid4().hex}"
+        draft = Path(folder, f".draft-{uuid.uuid4().hex}")
         for batch in batches:
             for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"], strict=True):
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(draft, f"{base}/{file_id}.csv")
+                draft.write_bytes(text.as_buffer())
+                draft.replace(draft.with_name(f"{file_id}.csv"))
             yield batch.select(["file_id"])
 
-    arrived = downloads.select("file_id", "csv_text").dropna()
     arrived.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def _with_file_facts(texts: DataFrame, downloads: DataFrame) -> DataFrame:
     """A file that nothing is known about fails the job, since a stream would otherwise skip it for good."""
-    file_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    file_id = F.regexp_extract("_metadata.file_path", _FILE_ID_IN_PATH, 1).try_cast("bigint")
     landed = texts.select(file_id.alias("file_id"), F.col("value").alias("csv_text"))
     unknown = F.raise_error(F.format_string("landed file %s is not in the downloads table", "file_id"))
     described = landed.join(downloads.drop("csv_text"), "file_id", "left")
@@ -50,18 +63,20 @@ def _with_file_facts(texts: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def read_landed(downloads: DataFrame, folder: str) -> DataFrame:
     """The downloads that lie in `folder`, with `csv_text` read from their files."""
-    return _with_file_facts(downloads.sparkSession.read.text(folder, wholetext=True), downloads)
+    return _with_file_facts(downloads.sparkSession.read.text(folder, **_READ_OPTIONS), downloads)
 
 
 def stream_landed(downloads: DataFrame, folder: str) -> DataFrame:
     """`read_landed` as a stream that yields each file once, when it appears."""
-    return _with_file_facts(downloads.sparkSession.readStream.text(folder, wholetext=True), downloads)
+    return _with_file_facts(downloads.sparkSession.readStream.text(folder, **_READ_OPTIONS), downloads)
 
 
 def downloads_from_csv(spark: SparkSession, folder: str, batch_id: str, landed_at: datetime) -> DataFrame:
     """The files `<folder>/<feed>/*.csv` as a downloads table that holds one batch."""
+    if not files.exists(spark, folder):
+        raise MissingTableError(f"there is no download folder {folder}")
     path = F.col("_metadata.file_path")
-    return spark.read.text(f"{folder}/*/*.csv", wholetext=True).select(
+    return spark.read.text(folder, pathGlobFilter="*.csv", **_READ_OPTIONS).select(
         F.xxhash64(path).alias("file_id"),
         F.element_at(F.split(path, "/"), -2).alias("feed"),
         F.lit(batch_id).alias("batch_id"),
