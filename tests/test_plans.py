@@ -1,17 +1,23 @@
 """The properties of the physical plans that scale depends on."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.support import data_files
+from tests.support import data_files, raw_frame, raw_row
 from wardscore.errors import WardscoreError
+from wardscore.feeds import READMISSIONS
+from wardscore.operators.ranking import with_percentile
 from wardscore.plans import reports
 from wardscore.queries import audits, comparisons, dashboard, serving
 from wardscore.queries.views import Views
 from wardscore.scratch import scratch_folder, staged
 from wardscore.session import session_setting
+from wardscore.streaming import validation
+from wardscore.streaming.runner import raw_stream
 
 
 @pytest.fixture
@@ -53,6 +59,42 @@ def test_peer_ranks_run_their_window_over_counts_and_not_over_hospitals(spark, s
     assert re.findall(r"Window \[(\w+\(\w+)", plan) == ["sum(n_equal"]
 
 
+@pytest.fixture
+def nothing_fits_a_broadcast(spark):
+    """Thresholds under which a few megabytes behave like a large table."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(session_setting(spark, key, value))
+        yield
+
+
+def test_ranks_reach_a_hot_group_through_several_tasks(spark, plan_of, nothing_fits_a_broadcast):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS peer", "3 AS rating")
+    ranked = with_percentile(rows, ["peer"], "rating")
+    assert ranked.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(ranked)
+
+
+def test_a_hot_facility_in_a_stream_is_written_by_several_tasks(spark, lake, nothing_fits_a_broadcast):
+    row = raw_frame(spark, READMISSIONS, raw_row(None, measure_id="m", start_date="07/01/2020")).first()
+    facility_id = F.expr("lpad(string(if(id % 3 = 0, 0, id % 1000)), 6, '0')")
+    values = {**{name: F.lit(value) for name, value in row.asDict().items()}, "facility_id": facility_id}
+    rows = spark.range(90_000).withColumns({**values, "measure_name": F.col("id").cast("string")})
+    rows.to(StructType.fromDDL(READMISSIONS.raw_schema)).write.parquet(lake.folder("inbox"))
+    dimension = spark.range(1000).selectExpr("lpad(string(id), 6, '0') AS hospital_id", "'VA' AS state")
+
+    stream = raw_stream(spark, READMISSIONS, lake.folder("inbox"))
+    validation.route_readmissions(lake, stream, dimension).awaitTermination()
+    hot = validation.accepted_table(lake).read().where("hospital_id = '000000'")
+    assert hot.select("_metadata.file_name").distinct().count() > 1
+
+
 def test_the_best_of_each_state_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(comparisons.best_heart_attack_outcomes(spark, small_dir)))
 

@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, repeated micro-batches and late rows."""
 
+import time
 from datetime import datetime
 from decimal import Decimal
 
@@ -83,3 +84,18 @@ def test_the_scorecard_follows_early_measures_revisions_and_a_lost_state(lake, a
     outdated = rate_row("1", "2024-01-01", "07/01/2020", "0.9")
     assert after(READMISSIONS, withheld, outdated) == [("VA", Decimal("0.3"))]
     assert after(DIRECTORY, raw_row("1", "2024-04-01")) == []
+
+
+def test_running_streams_carry_a_row_through_to_the_scorecard(lake, arrive):
+    table = lake.serving(SCORECARD)
+    curating = curate.curate_stream(lake, DIRECTORY, arrive(DIRECTORY), "200 milliseconds")
+    scoring = curate.scorecard_stream(lake, lambda: datetime.fromisoformat("2024-09-01T02:00+02"), "200 milliseconds")
+    try:
+        arrive(DIRECTORY, raw_row("1", state="VA"))
+        deadline = time.monotonic() + 120
+        while not (table.exists() and table.partitions()) and time.monotonic() < deadline:
+            scoring.awaitTermination(0.2)
+    finally:
+        curating.stop()
+        scoring.stop()
+    assert rows_of(table.read(), "hospital_id", "_gold_ts") == [("000001", datetime(2024, 9, 1))]

@@ -71,7 +71,12 @@ def _table(args: argparse.Namespace) -> None:
     lake = Lakehouse(_session(args), args.lakehouse)
     raw_tables = {table.path: table for table in map(lake.raw, FEEDS)}
     table = raw_tables.get(lake.folder(args.name), lake.table(args.name))
-    _show(table_history(table) if args.history else table.read(version=args.version))
+    if args.history:
+        _show(table_history(table))
+    elif args.unused:
+        print(*table.unused_folders(), sep="\n")
+    else:
+        _show(table.read(version=args.version))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     view = command.add_mutually_exclusive_group()
     view.add_argument("--version", type=int, help="show an earlier version")
     view.add_argument("--history", action="store_true", help="list the versions")
+    view.add_argument("--unused", action="store_true", help="list the folders that only earlier versions need")
     command.set_defaults(handler=_table)
 
     command = commands.add_parser("query", help="run a ready-made query")

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also take exponents, 'NaN' and tabs, so text is matched before it is cast.
-# `\z` is used because `$` would let a final line feed through.
-WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
-PLAIN_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+# `\d` is ASCII only in Java, and `\z` is used because `$` would let a final line feed through.
+WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
+PLAIN_NUMBER = r"^ *[+-]?\d+(?:\.\d+)? *\z"
 
 
 def is_whole(value: Column) -> Column:

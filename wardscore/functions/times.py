@@ -1,19 +1,24 @@
 """Dates and times. All times are UTC without a zone, so the session's time zone never matters."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # MM/dd/yyyy with every digit written; the calendar has no year 0000.
-US_DATE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+US_DATE = r"^\d{2}/\d{2}/(?!0000)\d{4}\z"
 
 MICROSECONDS_PER_DAY = 86_400_000_000
 
 
+def zoneless_utc(moment: datetime) -> datetime:
+    """The moment in UTC, without a zone. One that has no zone is taken to be UTC already."""
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
+
+
 def timestamp(moment: datetime) -> Column:
-    """A naive UTC datetime as a `timestamp_ntz` literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """The moment as a `timestamp_ntz` literal."""
+    return F.lit(zoneless_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def parse_date(value: Column) -> Column:

@@ -49,11 +49,13 @@ def merge_new_rows(lake: Lakehouse, feed: Feed, raw: DataFrame, run_no: int) ->
     mark = table.notes().get("high_water_mark")
     if mark is not None:
         raw = raw.where(F.col("_ingest_ts") > timestamp(datetime.fromisoformat(mark)))
-    (newest_ts,) = raw.agg(F.max("_ingest_ts")).first()
-    if newest_ts is None and table.exists():
+    newest_by_batch = dict(raw.groupBy("_batch_id").agg(F.max("_ingest_ts")).collect())
+    if not newest_by_batch and table.exists():
         return
-    rows = lake.with_bucket(silver.newest(feed, raw).withColumn("run_no", F.lit(run_no)))
-    progress = {"high_water_mark": newest_ts.isoformat()} if newest_ts else {}
+    # Spark skips no Parquet data by a zoneless timestamp, but it does by batch.
+    fresh = raw.where(F.col("_batch_id").isin(list(newest_by_batch)))
+    rows = lake.with_bucket(silver.newest(feed, fresh).withColumn("run_no", F.lit(run_no)))
+    progress = {"high_water_mark": max(newest_by_batch.values()).isoformat()} if newest_by_batch else {}
     upsert(table, rows, [*feed.keys, lake.bucket_column], assume_unique=True, notes=progress)
 
 

@@ -1,9 +1,11 @@
 """The identity of one run of the jobs."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Self
 
+from wardscore.functions.times import zoneless_utc
+
 
 @dataclass(frozen=True)
 class Run:
@@ -15,6 +17,5 @@ class Run:
     @classmethod
     def at(cls, now: datetime, run_id: str | None = None) -> Self:
         """A run at `now`, taken as UTC if it has no zone. The default ID sorts as text in time order."""
-        if now.tzinfo is not None:
-            now = now.astimezone(UTC).replace(tzinfo=None)
+        now = zoneless_utc(now)
         return cls(run_id or f"{now:%Y%m%dT%H%M%S}", now)

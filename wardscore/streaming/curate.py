@@ -5,7 +5,7 @@ any repeats. So the stored winners are all the state there is, and no watermark
 without a state is stored too: it must go on beating older rows that arrive after it.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from wardscore.operators.latest import latest_per_key
 from wardscore.operators.merge import matched
 from wardscore.plans import scorecard, silver
 from wardscore.scratch import staged
+from wardscore.session import run_concurrently
 from wardscore.sources import files
 from wardscore.sources.lakehouse import SCORECARD, Lakehouse
 from wardscore.streaming.runner import start
@@ -65,16 +66,16 @@ def rescore(lake: Lakehouse, hospitals: DataFrame, now: datetime) -> None:
             replace_keys(lake.serving(SCORECARD), touched, rows, DIRECTORY.keys)
 
 
-def scorecard_stream(lake: Lakehouse, now: datetime, interval: str | None = None) -> StreamingQuery:
-    """Keep the scorecard up to date for the hospitals that the curating streams touch."""
+def scorecard_stream(lake: Lakehouse, clock: Callable[[], datetime], interval: str | None = None) -> StreamingQuery:
+    """Keep the scorecard up to date for the hospitals that the curating streams touch, stamped by `clock`."""
     folder = lake.folder(TOUCHED_HOSPITALS)
     files.ensure_folder(lake.spark, folder)
     touched = lake.spark.readStream.schema("hospital_id string").parquet(folder, recursiveFileLookup=True)
-    return start(lake, "scorecard", touched, lambda batch, _: rescore(lake, batch, now), interval)
+    return start(lake, "scorecard", touched, lambda batch, _: rescore(lake, batch, clock()), interval)
 
 
 def catch_up_scorecard(lake: Lakehouse, raw: FeedTables, now: datetime) -> None:
     """Take all that has arrived on the raw streams through to the scorecard, then stop."""
-    for query in [curate_stream(lake, feed, stream) for feed, stream in raw.items()]:
-        query.awaitTermination()
-    scorecard_stream(lake, now).awaitTermination()
+    queries = [curate_stream(lake, feed, stream) for feed, stream in raw.items()]
+    run_concurrently(lake.spark, [query.awaitTermination for query in queries])
+    scorecard_stream(lake, lambda: now).awaitTermination()
