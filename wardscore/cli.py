@@ -1,4 +1,4 @@
-"""The command line. Run it with `python -m wardscore`, or pass `wardscore/__main__.py` to `spark-submit`."""
+"""The command line. Run it with `python -m wardscore`."""
 
 import argparse
 import inspect

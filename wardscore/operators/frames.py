@@ -48,6 +48,11 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.join(right.withColumnsRenamed(aliases), condition, "left").drop(*aliases.values())
 
 
+def sample_of(df: DataFrame, size: int, n_rows: int) -> DataFrame:
+    """About `size` of the `n_rows` rows, for choosing boundaries. Each partition gives only its share."""
+    return df.sample(min(1.0, size / max(n_rows, 1)), seed=0)
+
+
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of a job's own, such as its report, as a DataFrame that needs no Python workers."""
     if isinstance(schema, str):

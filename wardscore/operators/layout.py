@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# A Z-order key ranks each column into 2**10 buckets, whose edges come from this many sampled rows.
+from wardscore.operators.frames import sample_of
+
+# A Z-order key ranks each column into 2**10 buckets, whose edges come from about this many sampled rows.
 Z_ORDER_BITS = 10
 Z_ORDER_SAMPLE_ROWS = 8192
 
@@ -50,10 +52,10 @@ def z_order_key(df: DataFrame, columns: Sequence[str]) -> Column:
     """A sort key under which rows that are close in all `columns` lie together.
 
     Each column is replaced by its quantile bucket, so that types and skew do not matter, and the
-    bits of the buckets are interleaved. This reads `df` once, for a sample of fixed size.
+    bits of the buckets are interleaved. This reads `df` at once, for a sample of bounded size.
     """
     bits = min(Z_ORDER_BITS, 63 // len(columns))
-    sample = df.select(*columns).orderBy(F.rand(seed=0)).limit(Z_ORDER_SAMPLE_ROWS).collect()
+    sample = sample_of(df.select(*columns), Z_ORDER_SAMPLE_ROWS, df.count()).collect()
     buckets = []
     for name in columns:
         values = sorted(row[name] for row in sample if row[name] is not None)

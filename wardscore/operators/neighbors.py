@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators import geometry
+from wardscore.operators.frames import sample_of
 from wardscore.operators.latest import top_per_group
 from wardscore.scratch import materialize
 
@@ -38,10 +39,11 @@ def nearest_neighbors(
     """
     candidates = materialize(top_per_group(points.select("id", "vector"), ["vector"], ["id"], k + 1), "candidates")
     places = candidates.where(F.col("position") == 1).select(F.col("id").alias("place"), "vector")
-    n_blocks = max(1, math.ceil(candidates.count() / region_rows))
+    n_candidates = candidates.count()
+    n_blocks = max(1, math.ceil(n_candidates / region_rows))
     n_regions = min(n_blocks, max_regions)
-    sample = places.orderBy(F.xxhash64("place")).limit(n_regions * SAMPLE_PER_REGION).toArrow()
-    tree = geometry.split_space(np.array(sample["vector"].to_pylist()), SAMPLE_PER_REGION)
+    sample = sample_of(candidates.select("vector"), n_regions * SAMPLE_PER_REGION, n_candidates).toArrow()
+    tree = geometry.split_space(np.unique(sample["vector"].to_pylist(), axis=0), SAMPLE_PER_REGION)
 
     finds = _search(candidates, tree, k + 1, n_shards=math.ceil(n_blocks / n_regions))
     closest = (
@@ -56,7 +58,11 @@ def nearest_neighbors(
 
 
 def _search(candidates: DataFrame, tree: geometry.Tree, k: int, n_shards: int) -> DataFrame:
-    """For each distinct vector, named `place` after its least ID, finds that include its `k` nearest."""
+    """For each distinct vector, named `place` after its least ID, finds that include its `k` nearest.
+
+    A task meets one shard of a region's residents with one shard of its visitors, so its size does
+    not grow with the data.
+    """
 
     def vectors(rows: pa.Table) -> np.ndarray:
         return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
@@ -93,6 +99,7 @@ def _search(candidates: DataFrame, tree: geometry.Tree, k: int, n_shards: int) -
         .where(F.col("position") == 1)
         .withColumn("visited_shard", every_shard)
     )
+    # Aliasing the columns keeps Spark from confusing the two sides of the cogroup.
     residents = located.toDF(*located.columns).withColumn("visitor_shard", every_shard)
     return (
         visitors.groupBy("region", "shard", "visited_shard")

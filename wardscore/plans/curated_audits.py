@@ -115,20 +115,6 @@ def care_score_profile(care: DataFrame) -> DataFrame:
     )
 
 
-def experience_quantiles(experience: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """National top-box deciles 1, 5 and 9 per question, off by at most `1 / accuracy` in rank."""
-    sketched = (
-        experience.where(F.col("top_box_percent").isNotNull())
-        .groupBy("hcahps_measure_id")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx("top_box_percent", [0.1, 0.5, 0.9], accuracy).alias("quantiles"),
-        )
-    )
-    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(["p10", "p50", "p90"])]
-    return sketched.select("hcahps_measure_id", "n_values", *quantiles)
-
-
 def scorecard_lineage(raw: FeedTables) -> DataFrame:
     """For each value on the scorecard, the batches and files whose rows entered it."""
 
