@@ -164,6 +164,13 @@ def test_compaction_keeps_the_rows_and_then_has_nothing_to_do(lake, hospitals, p
     assert table.version().number == 1
 
 
+def test_a_table_of_some_megabytes_is_not_compacted_into_one_file(lake, spark):
+    table = lake.table("t")
+    table.overwrite(spark.range(0, 500_000, numPartitions=40).select(F.xxhash64("id").alias("key")))
+    report = compact(table, ["key"])
+    assert (report.before.n_files, report.after.n_files) == (40, 3)
+
+
 def test_z_order_compaction_splits_a_large_partition_by_both_columns(lake, hospitals):
     table = lake.table("t", "state")
     table.overwrite(hospitals)

@@ -34,6 +34,7 @@ class Field:
         return self.renamed_from or self.name
 
     def value(self) -> Column:
+        """The cleaned value, as an expression over a raw row."""
         return self.clean(F.col(self.source))
 
 

@@ -26,6 +26,7 @@ class Trial(NamedTuple):
 
 
 def trials_table(lake: Lakehouse, experiment: str) -> Table:
+    """Every recorded fit of an experiment, by run."""
     return lake.table(f"models/{experiment}/trials", "run_id", evenly_sized)
 
 

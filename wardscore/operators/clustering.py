@@ -13,7 +13,7 @@ Point = Sequence[float]
 
 
 class Clustering(NamedTuple):
-    """The points with their `cluster` and `distance` to its mean, and each cluster's size and mean."""
+    """The points with their `cluster`, `cluster_size` and `distance` to its mean, and each cluster's size and mean."""
 
     points: DataFrame
     sizes: list[int]
@@ -37,11 +37,13 @@ def _group_around(points: DataFrame, vector: str, centers: Sequence[Point]) -> C
     clusters = sorted(assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean.alias("mean")).collect())
     if len(clusters) < len(centers):
         return _group_around(points, vector, [centers[each.cluster] for each in clusters])
-    means = [each.mean for each in clusters]
-    measured = assigned.withColumn("_squares", _squared_distances(vector, means)).withColumn(
-        "distance", F.sqrt(F.col("_squares")[F.col("cluster")])
+    sizes, means = [each.size for each in clusters], [each.mean for each in clusters]
+    measured = (
+        assigned.withColumn("_squares", _squared_distances(vector, means))
+        .withColumn("cluster_size", F.get(F.lit(sizes), "cluster").cast("long"))
+        .withColumn("distance", F.sqrt(F.get("_squares", "cluster")))
     )
-    return Clustering(measured, [each.size for each in clusters], means)
+    return Clustering(measured, sizes, means)
 
 
 def k_means(points: DataFrame, vector: str, k: int, *, max_unsettled: float = 0.005, seed: int = 0) -> Clustering:
@@ -53,7 +55,8 @@ def k_means(points: DataFrame, vector: str, k: int, *, max_unsettled: float = 0.
     `points` is read many times and should be stored.
     """
     if points.isEmpty():
-        return Clustering(points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), [], [])
+        added = {"cluster": F.lit(0), "cluster_size": F.lit(0).cast("long"), "distance": F.lit(0.0)}
+        return Clustering(points.withColumns(added), [], [])
     features = points.select(array_to_vector(F.col(vector)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(features)
     centers = [center.tolist() for center in model.clusterCenters()]

@@ -15,7 +15,7 @@ from wardscore.operators.frames import sample_of
 Z_ORDER_BITS = 10
 Z_ORDER_SAMPLE_ROWS = 8192
 
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 250_000
 
 
 def evenly_sized(df: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def per_raw_table(raw: FeedTables, plan: Callable[[Feed, DataFrame], DataFrame])
 
 
 def batch_counts(raw: FeedTables) -> DataFrame:
+    """Rows per feed and batch, repeated and keyless ones included."""
     batches = labelled_union({feed.name: rows.select("_batch_id") for feed, rows in raw.items()}, "source")
     return batches.groupBy("source", "_batch_id").agg(F.count("*").alias("n_rows"))
 

@@ -30,10 +30,12 @@ def _shown_percentile() -> Column:
 
 
 def hospitals_tracked(scorecard: DataFrame) -> DataFrame:
+    """The number of hospitals, rated or not."""
     return scorecard.agg(F.count_distinct("hospital_id").alias("hospitals_tracked"))
 
 
 def national_avg_rating(scorecard: DataFrame) -> DataFrame:
+    """The mean of all ratings, to two places."""
     return scorecard.agg(_mean_rating().alias("avg_overall_rating"))
 
 
@@ -53,10 +55,12 @@ def _first_by_percentile(benchmarks: DataFrame, order: Column, size: int) -> Dat
 
 
 def top_hospitals(benchmarks: DataFrame, size: int = 10) -> DataFrame:
+    """The highest rating percentiles in peer groups that are large enough to mean something."""
     return _first_by_percentile(benchmarks, F.desc_nulls_last("overall_rating_pctile"), size)
 
 
 def bottom_hospitals(benchmarks: DataFrame, size: int = 10) -> DataFrame:
+    """The lowest rating percentiles in peer groups that are large enough to mean something."""
     return _first_by_percentile(benchmarks, F.asc_nulls_last("overall_rating_pctile"), size)
 
 
@@ -67,6 +71,7 @@ def percentile_histogram(benchmarks: DataFrame, width: int = 5) -> DataFrame:
 
 
 def readmission_by_type(scorecard: DataFrame) -> DataFrame:
+    """The mean readmission percentage per hospital type, highest first."""
     return (
         scorecard.where(F.col(READMISSION_RATE.column).isNotNull())
         .groupBy("hospital_type")
@@ -111,6 +116,7 @@ def scorecard_freshness(scorecard: DataFrame, now: datetime) -> DataFrame:
 
 
 def largest_states(scorecard: DataFrame, size: int = 15) -> DataFrame:
+    """The states with the most hospitals, unrated ones included, and their unrounded mean rating."""
     states = scorecard.groupBy("state").agg(
         F.count("*").alias("n_hospitals"), F.avg("overall_rating").alias("avg_rating")
     )
@@ -149,6 +155,7 @@ def dimension_coverage(dimension: DataFrame) -> DataFrame:
 
 
 def top_rated_in_state(dimension: DataFrame, state: str, size: int = 20) -> DataFrame:
+    """One state's best-rated hospitals; unrated ones come last."""
     listed = dimension.where(F.col("state") == state).select(
         "hospital_id",
         "hospital_name",

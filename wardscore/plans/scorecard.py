@@ -35,6 +35,7 @@ class Measure:
         return F.when(F.col(self.feed.measure_id) == self.measure_id, value)
 
     def mean(self) -> Column:
+        """Aggregate: the scorecard column, over one hospital's curated rows."""
         return rounded_mean(self.value(), _PLACES[self.data_type]).try_cast(self.data_type).alias(self.column)
 
 
@@ -83,6 +84,7 @@ SCORECARD_TYPES = {
 
 
 def feeds_of(measures: Sequence[Measure]) -> list[Feed]:
+    """The feeds that the measures come from."""
     return list(dict.fromkeys(measure.feed for measure in measures))
 
 

@@ -18,10 +18,12 @@ RECENCY = ("_ingest_ts", "_batch_id")
 
 
 def loaded_before(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The raw rows loaded strictly before `moment`, whatever their batch."""
     return raw.where(F.col("_ingest_ts") < timestamp(moment))
 
 
 def loaded_since(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The raw rows loaded at `moment` or later, whatever their batch."""
     return raw.where(F.col("_ingest_ts") >= timestamp(moment))
 
 

@@ -17,17 +17,21 @@ class Views(Inputs):
     """Input tables plus what follows from them. Each view opens only the raw tables that it needs."""
 
     def hospitals(self, needed: Collection[str] | None = None) -> DataFrame:
+        """The hospital dimension, with at least the `needed` attributes; by default all."""
         return silver.hospitals(self.raw(DIRECTORY), needed=needed)
 
     def measures(self, feed: Feed, needed: Collection[str] | None = None) -> DataFrame:
+        """A measure feed's newest row per key, with at least the `needed` attributes."""
         return silver.newest(feed, self.raw(feed), needed=needed)
 
     def measures_with_state(self, feed: Feed, needed: Collection[str] | None = None) -> DataFrame:
+        """`measures` with each hospital's state."""
         return silver.with_state(self.measures(feed, needed), self.hospitals(needed=["state"]))
 
     def scorecard(
         self, measures: Sequence[Measure] = MEASURES, *, keep: Sequence[str] = (), built_at: Column | None = None
     ) -> DataFrame:
+        """The scorecard with the given measures filled in."""
         raw = self.raw_tables([DIRECTORY, *scorecard.feeds_of(measures)])
         built_at = timestamp(RUN.now) if built_at is None else built_at
         return scorecard.build_from_raw(raw, built_at, measures=measures, keep=keep)
@@ -37,4 +41,5 @@ class Views(Inputs):
         return materialize(self.scorecard(keep=keep, built_at=built_at), "scorecard")
 
     def rating_benchmarks(self) -> DataFrame:
+        """Each hospital's rating percentile among its peers, from the directory alone."""
         return benchmarks.rating_benchmarks(self.scorecard(measures=()))

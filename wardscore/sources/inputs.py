@@ -44,9 +44,11 @@ class Inputs:
         return self._read("feed_files", DOWNLOADS_SCHEMA)
 
     def bed_reports(self) -> DataFrame:
+        """Any number of bed counts per facility, some of them implausible."""
         return self._read("hospital_beds", BED_REPORTS_SCHEMA)
 
     def vocabulary(self) -> DataFrame:
+        """The controlled name for each trimmed, lower-case spelling of a measure name."""
         return self._read("measure_vocabulary", VOCABULARY_SCHEMA)
 
     def check_log(self) -> DataFrame:
@@ -57,6 +59,7 @@ class Inputs:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def path(self, name: str) -> str:
+        """Where an existing table lies."""
         path = f"{self.folder}/{name}.parquet"
         if not files.exists(self.spark, path):
             raise MissingTableError(f"the input table {name} is missing: there is no {path}")

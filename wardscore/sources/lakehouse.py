@@ -34,6 +34,7 @@ def cluster_columns(columns: Sequence[str], row_key: Sequence[str] = ()) -> list
 
 
 def serving_order(columns: Sequence[str]) -> list[str]:
+    """The lookup columns that a serving table has."""
     return [name for name in SERVING_ORDER if name in columns]
 
 
@@ -59,6 +60,7 @@ class Lakehouse:
     def table(
         self, name: str, partition_by: str | None = None, arrange: Callable[[DataFrame], DataFrame] | None = None
     ) -> Table:
+        """The table at any path below the root."""
         return Table(self.spark, self.folder(name), partition_by, arrange)
 
     def raw(self, feed: Feed) -> RawTable:
@@ -84,6 +86,7 @@ class Lakehouse:
         return f"_bucket_of_{self.buckets}"
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the bucket of each row's hospital."""
         return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64("hospital_id"), F.lit(self.buckets)))
 
     def serving(self, name: str) -> Table:

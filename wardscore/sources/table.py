@@ -78,12 +78,14 @@ class Table:
         return self._load(numbers[-1] if number is None else number)
 
     def history(self) -> list[Version]:
+        """All versions, oldest first."""
         return [self._load(number) for number in self._version_numbers()]
 
     def schema(self) -> StructType:
         return StructType.fromJson(self.version().schema)
 
     def notes(self) -> Notes:
+        """What writers have noted so far; nothing if the table does not exist."""
         newest = self._newest()
         return newest.notes if newest else {}
 

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardscore.feeds import DIRECTORY, FEEDS, HOSPITAL_ID, Feed, FeedTables
+from wardscore.feeds import DIRECTORY, FEEDS, Feed, FeedTables
 from wardscore.functions.times import timestamp
 from wardscore.jobs.upsert import replace_keys
 from wardscore.operators.frames import from_rows
@@ -38,23 +38,22 @@ def current_rows(lake: Lakehouse, feed: Feed, buckets: Collection[str] | None =
 
 
 def absorb(lake: Lakehouse, feed: Feed, raw: DataFrame) -> None:
-    """Let raw rows compete with the stored winners of their keys, rewriting only the buckets they fall into."""
+    """Let raw rows compete with the stored winners of their keys, rewriting only the buckets they fall into.
+
+    Their hospitals are noted as touched only afterwards, so whoever follows the notes finds the new rows.
+    """
     table = lake.incremental(feed)
     rows = lake.with_bucket(silver.typed(feed, raw).dropna(subset=list(feed.keys)))
-    buckets = table.partitions_of(rows)
-    contenders = rows.unionByName(table.read(partitions=buckets)) if table.exists() else rows
-    table.replace_partitions(latest_per_key(contenders, feed.keys, silver.RECENCY), buckets, operation="merge")
+    with staged(rows.select("hospital_id").distinct()) as touched:
+        buckets = table.partitions_of(lake.with_bucket(touched))
+        contenders = rows.unionByName(table.read(partitions=buckets)) if table.exists() else rows
+        table.replace_partitions(latest_per_key(contenders, feed.keys, silver.RECENCY), buckets, operation="merge")
+        touched.write.parquet(f"{lake.folder(TOUCHED_HOSPITALS)}/{feed.name}", mode="append")
 
 
 def curate_stream(lake: Lakehouse, feed: Feed, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep `current_rows` up to date from a stream of the feed's raw rows."""
-
-    def update(batch: DataFrame, _: int) -> None:
-        absorb(lake, feed, batch)
-        touched = batch.select(HOSPITAL_ID.value().alias("hospital_id")).dropna().distinct()
-        touched.write.parquet(f"{lake.folder(TOUCHED_HOSPITALS)}/{feed.name}", mode="append")
-
-    return start(lake, f"curate_{feed.name}", raw, update, interval)
+    return start(lake, f"curate_{feed.name}", raw, lambda batch, _: absorb(lake, feed, batch), interval)
 
 
 def rescore(lake: Lakehouse, hospitals: DataFrame, now: datetime) -> None:

@@ -24,6 +24,7 @@ def load_files(lake: Lakehouse, feed: Feed, files: DataFrame, interval: str | No
 
 
 def load_metrics(lake: Lakehouse) -> Table:
+    """One row per raw table and load day."""
     return lake.table("audit/load_metrics")
 
 
