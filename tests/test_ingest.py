@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, download, frame, raw_frame, raw_row, rows_of
-from wardscore.feeds import CARE, DIRECTORY
+from wardscore.feeds import CARE, DIRECTORY, EXPERIENCE
 from wardscore.jobs.ingest import create_raw_tables, ingest, replay
 from wardscore.plans import deliveries
 from wardscore.sources import landing
@@ -77,6 +77,15 @@ def test_bad_deliveries_leave_no_rows_and_stop_no_other(lake, downloads):
     assert rows_of(lake.raw(CARE).read(), "facility_id") == [("4",)]
 
 
+def test_a_new_table_keeps_the_extra_columns_of_its_first_downloads_but_no_later_ones(lake, downloads):
+    first = downloads((EXPERIENCE.name, "b1", "Facility ID,30-Day Note\n1,kept"))
+    later = downloads((EXPERIENCE.name, "b2", "Facility ID,Mood\n2,fine"))
+    for waiting, status in [(first, "loaded"), (later, "failed")]:
+        create_raw_tables(lake, like=waiting)
+        assert rows_of(ingest(lake, waiting), "status") == [(status,)]
+    assert rows_of(lake.raw(EXPERIENCE).read(), "facility_id", "30_day_note") == [("1", "kept")]
+
+
 def test_a_write_that_fails_is_recorded_and_can_be_tried_again(lake, downloads, monkeypatch):
     waiting = downloads((CARE.name, "b1", "Facility ID\n1\nboom"), (CARE.name, "b2", "Facility ID\n2"))
     read_rows, sound = deliveries.raw_rows, F.assert_true(F.col("facility_id") != "boom").isNull()

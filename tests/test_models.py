@@ -189,6 +189,7 @@ def test_with_few_points_everyone_else_is_a_neighbor(spark, n_points):
         ("Who has the longest emergency waits?", [], {scorecard.EMERGENCY_WAIT.column: False}),
         ("Lowest readmissions in Ohio", ["OH"], {scorecard.READMISSION_RATE.column: True}),
         ("Lowest rated in Arkansas", ["AR"], {"overall_rating": False}),
+        ("Worst sepsis care in TX", ["TX"], {scorecard.SEPSIS_CARE.column: False}),
         ("", [], {"overall_rating": True}),
     ],
 )

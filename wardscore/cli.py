@@ -57,7 +57,7 @@ def _refresh(args: argparse.Namespace) -> None:
         lake = refresh(spark, args.inputs, args.lakehouse, run.id, run.now)
     else:
         lake, downloads = Lakehouse(spark, args.lakehouse), downloads_from_csv(spark, args.csv, run.id, run.now)
-        create_raw_tables(lake)
+        create_raw_tables(lake, like=downloads)
         refresh_from(lake, downloads, run)
     print(f"run {run.id} published {lake.serving(BENCHMARKS).read().count()} hospitals")
 

@@ -56,6 +56,7 @@ def embed_question(question: str) -> Question:
 
     said = set(text.split())
     states = [wording.STATE_CODES[name] for name in sorted(wording.STATE_CODES, key=len, reverse=True) if take(name)]
+    states += [code for code in re.findall(r"\bin ([A-Z]{2})\b", question) if code in wording.STATE_CODES.values()]
     wants_best = {}
     for metric in [metric for metric, pattern in wording.METRIC_WORDING.items() if take(pattern)]:
         bad_end = wording.HIGH_WORDS if metric in LOWER_IS_BETTER else wording.LOW_WORDS
