@@ -59,7 +59,7 @@ def z_order_key(df: DataFrame, columns: Sequence[str]) -> Column:
     buckets = []
     for name in columns:
         values = sorted(row[name] for row in sample if row[name] is not None)
-        edges = [values[len(values) * step >> bits] for step in range(2**bits - 1)] if values else []
+        edges = [values[len(values) * step // 2**bits] for step in range(2**bits - 1)] if values else []
         as_text = F.from_json(F.lit(json.dumps([str(edge) for edge in edges])), "array<string>")
         buckets.append(_edges_below(F.col(name), as_text.cast(ArrayType(df.schema[name].dataType)), bits))
     return interleave_bits(buckets, bits)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscore.functions.numbers import rounded_mean, rounded_ratio
@@ -88,10 +88,11 @@ def readmission_by_ownership(scorecard: DataFrame) -> DataFrame:
         .groupBy("hospital_ownership")
         .agg(F.count("*").alias("n"), _mean_readmission_pct(), F.sum(rate).alias("total"))
     )
-    nation = owners.agg(F.struct(F.sum("n").alias("n"), F.sum("total").alias("total"))).scalar()
+    # The national sums run over one row per kind of owner. Both means go over a common denominator,
+    # so that only their difference is rounded.
     n, total = F.col("n"), F.col("total")
-    # Both means go over a common denominator, so that only their difference is rounded.
-    gap = rounded_ratio((total * nation["n"] - nation["total"] * n) * 100, n.cast("decimal(18,0)") * nation["n"], 2)
+    national_n, national_total = (F.sum(figure).over(Window.partitionBy()) for figure in (n, total))
+    gap = rounded_ratio((total * national_n - national_total * n) * 100, n.cast("decimal(18,0)") * national_n, 2)
     return owners.withColumn("gap_to_national_pct", gap.cast(_SHOWN_PERCENT)).drop("total")
 
 
