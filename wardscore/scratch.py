@@ -1,8 +1,8 @@
 """Intermediate results in shared storage, where they cut a plan's lineage and outlive any executor."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
@@ -10,21 +10,29 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscore.errors import WardscoreError
-from wardscore.session import run_concurrently
+from wardscore.session import run_concurrently, session_setting
 from wardscore.sources import files
 
 Key = TypeVar("Key")
+Store = Callable[[DataFrame], DataFrame]
+
+LOCAL_SCRATCH_VARIABLE = "WARDSCORE_LOCAL_SCRATCH"
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    """A folder below `spark.checkpoint.dir`. Only a session on a single machine may go without that setting."""
+    """A folder below `spark.checkpoint.dir`.
+
+    Only a session on a single machine may go without that setting. It then uses the folder named in
+    the environment variable `WARDSCORE_LOCAL_SCRATCH`, or else its warehouse.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise WardscoreError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardscore-"))
-        shared = context.getCheckpointDir()
+        shared = os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/wardscore"
 
 
@@ -55,3 +63,16 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, after which the copy is removed."""
     with files.temporary_folder(df.sparkSession, _scratch_root(df.sparkSession)) as folder:
         yield _written_to(df, f"{folder}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """For a job of many steps: a function that materializes a step until the block ends.
+
+    A stored step is never computed again, so Spark is told to drop its shuffle files at once.
+    """
+    with (
+        files.temporary_folder(spark, _scratch_root(spark)) as folder,
+        session_setting(spark, _DROP_SHUFFLE_FILES, "true"),
+    ):
+        yield lambda df: _written_to(df, f"{folder}/{uuid.uuid4().hex}")
