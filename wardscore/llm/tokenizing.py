@@ -71,6 +71,8 @@ class Encoder:
         if self._can_be_cut:
             is_bound[:-2] = _among(data, _GAPS)[:-1] & _among(data, self._word_starts)[1:]
             is_bound[1:-1] |= _among(data, string.ascii_letters.encode())[:-1] & _among(data, _STOPS)[1:]
+            # What follows a text's last byte belongs to another text, and justifies no cut.
+            is_bound[offsets - 1] = False
         is_bound[offsets] = True
         return np.flatnonzero(is_bound)
 
