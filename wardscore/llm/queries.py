@@ -70,11 +70,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages and describe each record as read back. A response is measured on its stored payload."""
     folder = scratch_folder(spark, "archives")
     archive_pages(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
-    records = read_warc(spark, folder, ["record_type", "payload_digest", "headers", "http_headers", "payload"])
+    columns = ["record_type", "payload_digest", "headers", "http_headers", "payload"]
+    records = read_warc(spark, folder, columns, where=F.col("record_type").isin("response", "revisit"))
     is_response = F.col("record_type") == "response"
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.substring_index("payload_digest", ":", -1)
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return records.select(
         F.col("headers")[PAGE_ID.lower()].cast("long").alias("page_id"),
         F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
         F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),

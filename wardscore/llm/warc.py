@@ -29,11 +29,20 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES)) -> DataFrame:
-    """The records of an archive, or of all archives below a folder. Leave out `payload` to read headers only."""
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES), where: Column | str = "true"
+) -> DataFrame:
+    """The records of an archive, or of all archives below a folder, that meet a condition on `columns`.
+
+    The parts of `where` that concern headers are decided before a payload is read. Leave out `payload`
+    to read none at all.
+    """
     register_warc(spark)
     schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
-    return spark.read.format("warc").schema(schema).load(files.absolute(spark, path))
+    wanted = spark.read.format("warc").schema(schema).load(files.absolute(spark, path)).where(where)
+    # Spark 4.1 remembers the filters last pushed into a loaded Python source, and applies them to every
+    # other use of it too. No later filter passes this one, which is always true but not deterministic.
+    return wanted.where(F.monotonically_increasing_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str) -> None:

@@ -2,6 +2,9 @@
 
 Predicates on header columns are decided before a payload is read, and a schema without `payload`
 reads none. Other WARC headers are in the map `headers`. A damaged file fails the read and is named.
+
+Spark 4.1 shares the pushed predicates among all uses of one `load()`. Load anew for each query, or
+use `read_warc`, whose result is safe to use many times.
 """
 
 import gzip
