@@ -37,7 +37,7 @@ SHARD_IDS = 4 << 20
 
 _MAGIC = b"RANSIDS1"
 _COUNTS = struct.Struct("<8sIII")
-_DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
+DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
 
 
 def shard_bytes(documents: np.ndarray, ids: np.ndarray) -> bytes:
@@ -55,7 +55,7 @@ class Shard:
     def __init__(self, file: BinaryIO) -> None:
         self._file, self._size = file, file.seek(0, os.SEEK_END)
         magic, n_documents, n_entries, n_blocks = _COUNTS.unpack(self._read(0, _COUNTS.size))
-        parts = [(_DOCUMENT, n_documents), ("<u4", n_entries), ("<u4", n_entries), (rans.CHECKPOINT, n_blocks)]
+        parts = [(DOCUMENT, n_documents), ("<u4", n_entries), ("<u4", n_entries), (rans.CHECKPOINT, n_blocks)]
         *starts, end = _COUNTS.size + offsets_of([np.dtype(kind).itemsize * count for kind, count in parts])
         header = self._read(0, end + 4)
         if magic != _MAGIC or zlib.crc32(header[:-4]) != int.from_bytes(header[-4:], "little"):
@@ -82,7 +82,7 @@ class Shard:
 
 def _encoded(chunk: pa.RecordBatch, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     ids, offsets = encoder.encode(chunk["text"])
-    documents = np.empty(len(chunk), _DOCUMENT)
+    documents = np.empty(len(chunk), DOCUMENT)
     documents["doc_id"] = chunk["doc_id"].fill_null(0).to_numpy()
     documents["has_id"] = chunk["doc_id"].is_valid().to_numpy(False)
     documents["n_ids"] = np.diff(offsets) + 1
