@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -7,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
-from wardscore.session import build_session, local_settings
+from wardscore.session import build_session, local_settings, session_setting
 from wardscore.sources.lakehouse import Lakehouse
 
 
@@ -36,14 +37,38 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake house"))
 
 
+@pytest.fixture
+def remote_lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
+    """A lakehouse that only Hadoop's client can reach."""
+    host = f"remote{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{host}.link./data", tmp_path.as_uri())
+    return Lakehouse(spark, f"viewfs://{host}/data/lake")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df) -> str:
+        with session_setting(df.sparkSession, "spark.sql.maxMetadataStringLength", 10_000):
+            df.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
