@@ -1,82 +1,31 @@
 """The array arithmetic that tasks of the neighbor search run on their block of points."""
 
-from collections.abc import Iterator
-from itertools import count
-
 import numpy as np
 
-# A k-d tree: a region's number, or (axis, threshold, tree below the threshold, tree from it on).
-Tree = int | tuple[int, float, "Tree", "Tree"]
-
-# Squared distances from a matrix product are off by far less than this for coordinates near 1.
-_SLACK = 1e-12
-_QUERIES_PER_STEP = 64
-
-
-def split_space(sample: np.ndarray, points_per_region: int) -> Tree:
-    """Cut space at medians until no region holds more than `points_per_region` of the distinct sample."""
-    numbers = count()
-
-    def split(points: np.ndarray) -> Tree:
-        if len(points) <= points_per_region:
-            return next(numbers)
-        axis = int(np.where(np.ptp(points, axis=0) > 0, points.var(axis=0), -1).argmax())
-        values = points[:, axis]
-        threshold = float(max(np.median(values), values[values > values.min()].min()))
-        return axis, threshold, split(points[values < threshold]), split(points[values >= threshold])
-
-    return split(sample)
-
-
-def regions_within(tree: Tree, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of point index and region: each point's own region, and every other within its radius."""
-
-    def descend(node: Tree, rows: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if isinstance(node, int):
-            yield rows, np.full(len(rows), node, dtype=np.int32)
-            return
-        axis, threshold, lower, upper = node
-        offset = points[rows, axis] - threshold
-        for child, on_this_side in ((lower, offset < 0), (upper, offset >= 0)):
-            child_gaps = gaps.copy()
-            child_gaps[~on_this_side, axis] = offset[~on_this_side] ** 2
-            reached = on_this_side | (child_gaps.sum(axis=1) <= squared_radii[rows])
-            if reached.any():
-                yield from descend(child, rows[reached], child_gaps[reached])
-
-    rows, regions = zip(*descend(tree, np.arange(len(points)), np.zeros_like(points)), strict=True)
-    return np.concatenate(rows), np.concatenate(regions)
-
-
-def _squared_distances(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The matrix of squared distances, a few rows at a time, with the index of the first row."""
-    left = np.column_stack([-2 * queries, (queries**2).sum(axis=1), np.ones(len(queries))])
-    right = np.vstack([points.T, np.ones(len(points)), (points**2).sum(axis=1)])
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        yield start, left[start : start + _QUERIES_PER_STEP] @ right
-
-
-def squared_reach(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """For each query, a squared radius that holds `k` of the points; infinite if there are fewer."""
-    if len(points) < k:
-        return np.full(len(queries), np.inf)
-    steps = [np.partition(squares, k - 1)[:, k - 1] + _SLACK for _, squares in _squared_distances(queries, points)]
-    return np.concatenate(steps)
+_BITS_PER_AXIS = 16
 
 
-def nearest(
-    queries: np.ndarray, squared_radii: np.ndarray, points: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, point index and distance of each query's `k` nearest points within its radius.
+def curve_places(points: np.ndarray, curve: int) -> np.ndarray:
+    """Each point's place, as a row of bytes, on a Z-order curve through the unit cube.
 
-    Of equally distant points the earlier ones win.
+    Every curve is turned and shifted at random, so two points that one curve tears apart lie together on others.
     """
-    found = []
-    for start, squares in _squared_distances(queries, points):
-        within = np.flatnonzero(squares <= squared_radii[start : start + len(squares), None])
-        rows, columns = within // len(points) + start, within % len(points)
-        distances = np.sqrt(((queries[rows] - points[columns]) ** 2).sum(axis=1))
-        order = np.lexsort((columns, distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[best], columns[best], distances[best]))
-    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
+    n_points, n_axes = points.shape
+    chance = np.random.default_rng(curve)
+    rotation, _ = np.linalg.qr(chance.normal(size=(n_axes, n_axes)))
+    moved = ((points - 0.5) @ rotation / np.sqrt(n_axes) + 0.5 + chance.random(n_axes)) / 2
+    cells = (moved * 2**_BITS_PER_AXIS).clip(0, 2**_BITS_PER_AXIS - 1).astype(">u2")
+    bits = np.unpackbits(cells.view(np.uint8), axis=1).reshape(n_points, n_axes, _BITS_PER_AXIS)
+    return np.packbits(bits.transpose(0, 2, 1).reshape(n_points, -1), axis=1)
+
+
+def nearest_within(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the indices of its `k` nearest others, or of all if there are fewer, and their distances."""
+    centered = points - points.mean(axis=0)
+    squares = (centered**2).sum(axis=1) - 2 * centered @ centered.T
+    np.fill_diagonal(squares, np.inf)
+    nearest = np.empty((len(points), min(k, len(points) - 1)), np.int64)
+    for rank in range(nearest.shape[1]):
+        nearest[:, rank] = squares.argmin(axis=1)
+        squares[np.arange(len(points)), nearest[:, rank]] = np.inf
+    return nearest, np.sqrt(((points[:, None] - points[nearest]) ** 2).sum(axis=2))

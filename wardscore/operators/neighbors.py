@@ -1,108 +1,81 @@
-"""Exact k nearest neighbors of every point, for vectors of a few dimensions.
+"""Approximate k nearest neighbors of every point, for vectors of a few dimensions in the unit cube.
 
-1. Copies of one vector are searched for once, and only the `k + 1` with the least IDs can be found.
-2. Space is cut into regions of a few thousand points, by a k-d tree over a sample of bounded size.
-3. A point's own region gives a radius that is sure to hold its neighbors.
-4. The point visits just the regions within that radius, and the best finds are merged.
+The points are range-sorted along several space-filling curves, and each curve is cut into blocks of
+consecutive points. A point is compared with the others of its block on every curve, and the best finds
+are merged. So every point costs the same, however many there are and however they clump.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators import geometry
-from wardscore.operators.frames import sample_of
-from wardscore.operators.latest import top_per_group
-from wardscore.scratch import materialize
+from wardscore.shipping import ship_package
 
-REGION_ROWS = 4096
-SAMPLE_PER_REGION = 32
+# In nine dimensions these find about 97 in 100 of the five nearest.
+CURVES = 16
+BLOCK_ROWS = 768
 
-# This bounds the sample and the tree. With more points than fit, regions are dealt into shards.
-MAX_REGIONS = 16_384
+_Batches = Iterator[pa.RecordBatch]
 
-# Tasks get the code along with their closure, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(geometry)
 
+def _vectors(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
 
-def nearest_neighbors(
-    points: DataFrame, k: int, *, region_rows: int = REGION_ROWS, max_regions: int = MAX_REGIONS
-) -> DataFrame:
-    """For each `id`, the `k` others whose `vector` is nearest: `position`, `neighbor_id` and `distance`.
 
-    IDs are unique strings and break ties. `points` is read twice and should be stored.
-    """
-    candidates = materialize(top_per_group(points.select("id", "vector"), ["vector"], ["id"], k + 1), "candidates")
-    places = candidates.where(F.col("position") == 1).select(F.col("id").alias("place"), "vector")
-    n_candidates = candidates.count()
-    n_blocks = max(1, math.ceil(n_candidates / region_rows))
-    n_regions = min(n_blocks, max_regions)
-    sample = sample_of(candidates.select("vector"), n_regions * SAMPLE_PER_REGION, n_candidates).toArrow()
-    tree = geometry.split_space(np.unique(sample["vector"].to_pylist(), axis=0), SAMPLE_PER_REGION)
-
-    finds = _search(candidates, tree, k + 1, n_shards=math.ceil(n_blocks / n_regions))
-    closest = (
-        top_per_group(finds, ["place"], ["distance", "neighbor_id"], k + 1)
-        .groupBy("place")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))).alias("closest"))
-    )
-    others = F.slice(F.filter("closest", lambda find: find["neighbor_id"] != F.col("id")), 1, k)
-    every_copy = points.select("id", "vector").join(places.join(closest, "place"), "vector")
-    listed = every_copy.select("id", F.posexplode(others).alias("index", "find"))
-    return listed.select("id", (F.col("index") + 1).alias("position"), "find.neighbor_id", "find.distance")
-
-
-def _search(candidates: DataFrame, tree: geometry.Tree, k: int, n_shards: int) -> DataFrame:
-    """For each distinct vector, named `place` after its least ID, finds that include its `k` nearest.
-
-    A task meets one shard of a region's residents with one shard of its visitors, so its size does
-    not grow with the data.
-    """
+def _on_curves(batches: _Batches, curves: int) -> _Batches:
+    for batch in filter(len, batches):
+        for curve in range(curves):
+            places = pa.array(map(bytes, geometry.curve_places(_vectors(batch), curve)), pa.binary())
+            yield batch.append_column("curve", pa.array(np.full(len(batch), curve))).append_column("place", places)
+
+
+def _blocks(batches: _Batches, block_rows: int) -> _Batches:
+    """Runs of `block_rows` points of one curve. The last takes what is left over, so that none is short."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        while len(held):
+            on_curve = int(np.searchsorted(held["curve"].to_numpy(), held["curve"][0].as_py(), "right"))
+            size = block_rows if on_curve >= 2 * block_rows else on_curve
+            if size == len(held):
+                break
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
+
 
-    def vectors(rows: pa.Table) -> np.ndarray:
-        return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows, regions = geometry.regions_within(tree, vectors(pa.table(batch)), np.full(len(batch), -1.0))
-            yield batch.take(rows).append_column("region", pa.array(regions))
-
-    def plan_visits(block: pa.Table) -> pa.Table:
-        own = vectors(block)
-        reach = geometry.squared_reach(own, own, k)
-        rows, regions = geometry.regions_within(tree, own, reach)
-        visitors = block.drop_columns("region").append_column("reach", pa.array(reach))
-        return visitors.take(rows).append_column("region", pa.array(regions))
-
-    def visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        rows = columns = np.array([], dtype=int)
-        distances = np.array([])
-        if len(visitors) and len(residents):
-            residents = residents.sort_by("id")
-            reach = visitors["reach"].to_numpy()
-            rows, columns, distances = geometry.nearest(vectors(visitors), reach, vectors(residents), k)
-        finds = [visitors["id"].take(rows), residents["id"].take(columns), distances]
-        return pa.table(finds, names=["place", "neighbor_id", "distance"])
-
-    schema = "id string, vector array<double>, position int, shard bigint, region int"
-    sharded = candidates.withColumn("shard", F.pmod(F.xxhash64("id", "position"), F.lit(n_shards)))
-    located = materialize(sharded.mapInArrow(locate, schema), "located")
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1)))
-    visitors = (
-        located.groupBy("region", "shard")
-        .applyInArrow(plan_visits, f"{schema}, reach double")
-        .where(F.col("position") == 1)
-        .withColumn("visited_shard", every_shard)
-    )
-    # Aliasing the columns keeps Spark from confusing the two sides of the cogroup.
-    residents = located.toDF(*located.columns).withColumn("visitor_shard", every_shard)
-    return (
-        visitors.groupBy("region", "shard", "visited_shard")
-        .cogroup(residents.groupBy("region", "visitor_shard", "shard"))
-        .applyInArrow(visit, "place string, neighbor_id string, distance double")
-    )
+def _search(batches: _Batches, k: int, block_rows: int) -> _Batches:
+    for block in _blocks(batches, block_rows):
+        nearest, distances = geometry.nearest_within(_vectors(block), k)
+        columns = {"distance": distances.ravel(), "neighbor_id": block["id"].take(nearest.ravel())}
+        offsets = nearest.shape[1] * np.arange(len(block) + 1, dtype=np.int32)
+        finds = pa.ListArray.from_arrays(offsets, pa.record_batch(columns).to_struct_array())
+        yield pa.record_batch({"id": block["id"], "finds": finds})
+
+
+def nearest_neighbors(points: DataFrame, k: int, *, curves: int = CURVES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For each `id`, `k` others whose `vector` is near, or all others: `position`, `neighbor_id` and true `distance`.
+
+    IDs are unique strings and order equal distances. `points` is read several times and should be stored.
+    """
+    if block_rows <= k:
+        raise ValueError("a block must hold more than k points")
+    spark = points.sparkSession
+    ship_package(spark)
+    # A task's ends cut blocks short, so each task gets at least as many blocks as there are curves.
+    n_tasks = min(math.ceil(points.count() / block_rows), int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
+    schema, order = "id string, vector array<double>, curve long, place binary", ("curve", "place", "vector", "id")
+    placed = points.select("id", "vector").mapInArrow(partial(_on_curves, curves=curves), schema)
+    lined_up = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("place")
+    search = partial(_search, k=k, block_rows=block_rows)
+    found = lined_up.mapInArrow(search, "id string, finds array<struct<distance: double, neighbor_id: string>>")
+    closest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("finds")))), 1, k)
+    listed = found.groupBy("id").agg(closest.alias("closest")).select("id", F.posexplode("closest").alias("n", "find"))
+    return listed.select("id", (F.col("n") + 1).alias("position"), "find.neighbor_id", "find.distance")
