@@ -1,20 +1,31 @@
-"""Finding the hospitals that answer a question asked in plain language.
+"""Finding the hospitals that answer questions asked in plain language.
 
-Profiles and questions are embedded in one space without a language model. Its sparse part has an
-axis per word of a hospital's name, city, type and owner. Its dense part has an axis per metric, on
-which a hospital lies at its national standing, so "best" and "worst" are directions and not words.
+A profile is embedded twice, without a language model: its text as a TF-IDF vector, and its metrics as
+its national standing in each, so that "best" and "worst" are directions and not words.
 """
 
-import math
-import re
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wardscore.models import wording
+from wardscore.jobs.publish import publish
+from wardscore.models import tracking
 from wardscore.models.peers import national_shares
-from wardscore.plans.scorecard import LOWER_IS_BETTER, METRICS, profile_documents
+from wardscore.models.questions import read_question
+from wardscore.operators.latest import top_per_group
+from wardscore.plans import scorecard
+from wardscore.plans.scorecard import LOWER_IS_BETTER, MEASURES, METRICS, profile_documents
+from wardscore.shipping import ship_package
+from wardscore.sources.lakehouse import Lakehouse
+
+INDEX = "hospital_search_index"
 
 # The dimension's columns that the index needs on top of the scorecard's.
 EXTRA_COLUMNS = ("city", "hospital_ownership")
@@ -22,74 +33,107 @@ EXTRA_COLUMNS = ("city", "hospital_ownership")
 # Words say which hospitals are meant and standing only orders them, so words weigh more.
 WORD_WEIGHT = 0.9
 
+# A value outside these limits is a reporting error, and must not make a hospital the best or the worst.
+PLAUSIBLE = {
+    **{measure.column: (0, 100 if measure.data_type == scorecard.PERCENT else float("inf")) for measure in MEASURES},
+    scorecard.READMISSION_RATE.column: (0, 1),
+    "overall_rating": (1, 5),
+}
+
+_READ_QUESTIONS = (
+    "question_id bigint, question string, states array<string>, other_than array<string>, types array<string>, "
+    "wants_best map<string, boolean>, words array<string>"
+)
+
+
+class Index(NamedTuple):
+    """The stored profiles, the states they lie in, and the model that turns `words` into a `vector`."""
+
+    profiles: DataFrame
+    states: Collection[str]
+    vectorizer: PipelineModel
+
+
+def _standings(rows: DataFrame) -> DataFrame:
+    """Per hospital, a map from each metric to its `standing` from 0 (worst) to 1."""
+    plausible = {name: F.when(F.col(name).between(*limits), F.col(name)) for name, limits in PLAUSIBLE.items()}
+    values = [1 - F.col(name) if name in LOWER_IS_BETTER else F.col(name) for name in METRICS]
+    standing = F.map_from_arrays(F.lit(list(METRICS)), F.array(*values))
+    return national_shares(rows.withColumns(plausible)).select("hospital_id", standing.alias("standing"))
 
-class Question(NamedTuple):
-    """A question's embedding. `wants_best` tells for each metric asked about which end is wanted."""
 
-    states: list[str]
-    words: list[str]
-    wants_best: dict[str, bool]
+def build_index(lake: Lakehouse, rows: DataFrame) -> Index:
+    """Publish the profiles of a stored scorecard with their text `vector` and `standing`, and save the vectorizer."""
+    text = F.lower(F.concat_ws(" ", "profile", *EXTRA_COLUMNS))
+    documents = profile_documents(rows, keep=["hospital_name", "hospital_type", *EXTRA_COLUMNS])
+    documents = documents.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}_]+"), 0))
+    stages = [
+        HashingTF(inputCol="words", outputCol="counts"),
+        IDF(inputCol="counts", outputCol="weights", minDocFreq=1),
+        Normalizer(inputCol="weights", outputCol="vector"),
+    ]
+    # One wordless document is added, since the weights cannot be fitted to none.
+    blank = lake.spark.range(1).select(F.array().cast("array<string>").alias("words"))
+    vectorizer = Pipeline(stages=stages).fit(documents.select("words").union(blank))
+    tracking.save_model(lake, INDEX, vectorizer)
+    embedded = vectorizer.transform(documents).drop("counts", "weights").join(_standings(rows), "hospital_id", "left")
+    return Index(publish(lake, INDEX, embedded), lake.serving(INDEX).partitions(), vectorizer)
 
 
-def _flipped_if(flip: bool, share: Column) -> Column:
-    return 1 - share if flip else share
+def _read_questions(questions: DataFrame) -> DataFrame:
+    ship_package(questions.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(_READ_QUESTIONS))
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row | read_question(row["question"])._asdict() for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-def embed_profiles(scorecard: DataFrame) -> DataFrame:
-    """Each hospital's profile text with its `words` and, per metric, its `standing` from 0 (worst) to 1."""
-    described = F.lower(F.concat_ws(" ", "hospital_name", "hospital_type", *EXTRA_COLUMNS))
-    words = F.array_distinct(F.regexp_extract_all(described, F.lit(r"(?U)\w+"), 0))
-    standing = F.struct(*[_flipped_if(name in LOWER_IS_BETTER, F.col(name)).alias(name) for name in METRICS])
-    standings = national_shares(scorecard).select("hospital_id", standing.alias("standing"))
-    documents = profile_documents(scorecard.withColumn("words", words), keep=["hospital_name", "words"])
-    return documents.join(standings, "hospital_id", "left")
+    return questions.select("question_id", "question").mapInArrow(read, _READ_QUESTIONS)
 
 
-def embed_question(question: str) -> Question:
-    """The states, metrics and other words in a question."""
-    text = " ".join(re.findall(r"\w+", question.lower()))
+def _terms() -> Column:
+    """The sparse `vector` as a map from term to weight."""
+    parts = F.unwrap_udt(F.col("vector"))
+    return F.map_filter(F.map_from_arrays(parts["indices"], parts["values"]), lambda _, weight: weight > 0)
 
-    def take(pattern: str) -> bool:
-        nonlocal text
-        text, n_found = re.subn(rf"\b(?:{pattern})\b", " ", text)
-        return n_found > 0
 
-    said = set(text.split())
-    states = [wording.STATE_CODES[name] for name in sorted(wording.STATE_CODES, key=len, reverse=True) if take(name)]
-    states += [code for code in re.findall(r"\bin ([A-Z]{2})\b", question) if code in wording.STATE_CODES.values()]
-    wants_best = {}
-    for metric in [metric for metric, pattern in wording.METRIC_WORDING.items() if take(pattern)]:
-        bad_end = wording.HIGH_WORDS if metric in LOWER_IS_BETTER else wording.LOW_WORDS
-        wants_best[metric] = said.isdisjoint(wording.WORST_WORDS | bad_end)
-    wants_best = wants_best or {"overall_rating": said.isdisjoint(wording.WORST_WORDS)}
-    return Question(states, sorted(set(text.split()) - wording.FILLER_WORDS), wants_best)
+def _total(values: Column) -> Column:
+    return F.aggregate(F.map_values(values), F.lit(0.0), lambda total, value: total + value)
 
 
-def _word_match(index: DataFrame, words: list[str]) -> Column | None:
-    """The share of the words that a hospital has, rarer ones weighing more; None if no hospital has any."""
-    has = [F.array_contains("words", word) for word in words]
-    n_hospitals, *frequencies = index.agg(F.count("*"), *map(F.count_if, has)).first()
-    weights = [math.log1p(n_hospitals / frequency) if frequency else 0.0 for frequency in frequencies]
-    if not any(weights):
-        return None
-    return sum(found.cast("int") * weight for found, weight in zip(has, weights, strict=True)) / sum(weights)
+def _score() -> Column:
+    """How much of the question's text a hospital has comes first; then its standing, or else the texts' cosine."""
+    own, standing = F.col("terms"), F.col("standing")
+    covered = _total(F.transform_values("asked_terms", lambda term, weight: weight**2 * own[term].isNotNull().cast("int")))
+    cosine = _total(F.transform_values("asked_terms", lambda term, weight: weight * F.coalesce(own[term], F.lit(0.0))))
+    ends = F.transform_values("wants_best", lambda name, best: F.when(best, standing[name]).otherwise(1 - standing[name]))
+    shares_a_word = F.arrays_overlap("words", "asked_words")
+    fit = F.when(F.size(ends) > 0, _total(ends) / F.size(ends)).when(shares_a_word, cosine)
+    with_text = WORD_WEIGHT * F.when(shares_a_word, covered).otherwise(0) + (1 - WORD_WEIGHT) * fit
+    return F.when(F.size("asked_terms") > 0, with_text).otherwise(fit)
 
 
-def ask(index: DataFrame, question: str, k: int = 10) -> DataFrame:
-    """The `k` hospitals of `embed_profiles` that answer the question best, with their profiles.
+def answer(index: Index, questions: DataFrame, k: int = 10) -> DataFrame:
+    """For each `question_id` and `question`, the `k` hospitals that answer it best, with a `score` from 0 to 1.
 
-    `score` lies in 0..1. A named state is a filter, which prunes the index's partitions. A metric
-    that a hospital does not report earns it nothing at either end.
+    States and types are filters, and so is reporting every metric asked about. A question that asks
+    for nothing in the profiles gets no rows. All questions share one scan of the index.
     """
-    asked = embed_question(question)
-    if asked.states:
-        index = index.where(F.col("state").isin(asked.states))
-    standings = [_flipped_if(not best, F.col("standing")[name]) for name, best in asked.wants_best.items()]
-    score = sum(F.coalesce(standing, F.lit(0.0)) for standing in standings) / len(standings)
-    match = _word_match(index, asked.words)
-    if match is not None:
-        score = WORD_WEIGHT * match + (1 - WORD_WEIGHT) * score
-    scored = index.withColumns({"question": F.lit(question), "score": score}).where(F.col("score") > 0)
-    order = [F.desc("score"), "hospital_id"]
-    best = scored.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    return best.select("question", "position", "hospital_id", "hospital_name", "state", "score", "profile")
+    asked = index.vectorizer.transform(_read_questions(questions))
+    everywhere = F.lit(sorted(index.states)).cast("array<string>")
+    states = F.array_except(F.when(F.size("states") > 0, F.col("states")).otherwise(everywhere), "other_than")
+    asked = asked.select(
+        "question_id",
+        "question",
+        "types",
+        "wants_best",
+        F.col("words").alias("asked_words"),
+        _terms().alias("asked_terms"),
+        F.explode(states).alias("state"),
+    )
+    of_the_type = (F.size("types") == 0) | F.exists("types", lambda word: F.lower("hospital_type").contains(word))
+    candidates = index.profiles.withColumn("terms", _terms()).join(asked, "state").where(of_the_type)
+    scored = candidates.withColumn("score", _score())
+    best = top_per_group(scored, ["question_id"], [F.desc_nulls_last("score"), "hospital_id"], k).dropna(subset="score")
+    return best.select("question_id", "question", "position", "hospital_id", "hospital_name", "state", "score", "profile")

@@ -1,4 +1,4 @@
-"""The everyday wording in which people ask about states, metrics and their direction."""
+"""The everyday wording in which people ask about states, types, metrics and their direction."""
 
 from wardscore.plans import scorecard
 
@@ -62,23 +62,44 @@ STATE_CODES = {
     "wyoming": "WY",
 }
 
-# The words that bring up each metric. Each word counts for the first metric that it matches.
+RULING_OUT = r"outside(?: of)?|not in|except(?: for| in)?|excluding|other than|anywhere but"
+
+# A word of each hospital type's name, and how people ask for that type.
+TYPE_WORDING = {
+    "federal": r"federal(?: acute care)?",
+    "general": r"general acute(?: care)?",
+    "acute": r"acute care",
+    "rural": r"(?:small )?rural",
+    "mental": r"mental health|psychiatric",
+    "children": r"children(?: ?s)?|pa?ediatric",
+    "long": r"long (?:stay|term)",
+}
+
+# The words that bring up each metric. Readmissions in a phrase about a condition are that condition's.
 METRIC_WORDING = {
-    scorecard.HEART_ATTACK.column: r"heart attacks?( readmissions?)?",
-    scorecard.HEART_FAILURE.column: r"heart failure( readmissions?)?",
+    scorecard.HEART_ATTACK.column: r"(?:readmi\w+ (?:\w+ ){0,3})?heart attacks?(?: (?:\w+ )?readmi\w+)?",
+    scorecard.HEART_FAILURE.column: r"(?:readmi\w+ (?:\w+ ){0,3})?heart failure(?: (?:\w+ )?readmi\w+)?",
     scorecard.READMISSION_RATE.column: r"readmi\w+",
-    scorecard.COMMUNICATION.column: r"nurses?|communicat\w+",
+    scorecard.COMMUNICATION.column: r"nurses?|communicat\w+|explain\w*",
     scorecard.CLEANLINESS.column: r"clean\w*|dirt\w+|hygiene",
-    scorecard.OVERALL_EXPERIENCE.column: r"experience|satisf\w+",
+    scorecard.OVERALL_EXPERIENCE.column: r"experience|(?:dis|un)?satisf\w+",
     scorecard.EMERGENCY_WAIT.column: r"emergency|wait\w*",
     scorecard.SEPSIS_CARE.column: r"sepsis",
     "overall_rating": r"rated|ratings?|stars?",
 }
 
-# Words that ask for the bad end of a metric, and for its low or high values whichever end that is.
-WORST_WORDS = {"worst", "worse", "poorest", "poor", "weakest", "dirtiest", "bottom"}
-LOW_WORDS = {"lowest", "low", "fewest", "least", "shortest", "short", "fastest", "quickest"}
-HIGH_WORDS = {"highest", "high", "most", "longest", "long", "slowest"}
+PHRASE_BREAKS = r"and|but|yet|while|plus|as well as|with|that|which"
+
+# Words that ask for the good or bad end of a metric, or for its low or high values whichever end that is.
+GOOD_WORDS = frozenset("best better good top strong strongest clean cleanest fast fastest quick quickest".split())
+BAD_WORDS = frozenset(
+    "worst worse bad bottom poor poorest poorly weak weakest dirty dirtiest slow slowest dissatisfied unsatisfied".split()
+)
+LESSENING_WORDS = frozenset({"least", "less"})
+LOW_WORDS = LESSENING_WORDS | frozenset("low lower lowest few fewer fewest short shorter shortest".split())
+HIGH_WORDS = frozenset("high higher highest highly many more most long longer longest".split())
+NEGATIONS = frozenset({"not", "no", "never", "without"})
+DIRECTION_WORDS = GOOD_WORDS | BAD_WORDS | LOW_WORDS | HIGH_WORDS | NEGATIONS
 
-# Words that occur in hospitals' names and types but single none of them out in a question.
-FILLER_WORDS = {"a", "and", "at", "care", "for", "hospital", "hospitals", "in", "of", "s", "the"}
+# Words that occur in profiles, some as state codes, but single no hospital out in a question.
+FILLER_WORDS = frozenset("a as at care for hospital hospitals in me of or s state the".split())

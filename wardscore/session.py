@@ -12,13 +12,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 10
 
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits hot join keys and hot output partitions, and sizes the written files.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
     # These keep planning cheap for jobs that consist of many small steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -44,6 +46,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardscore").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Have a caller's own session split hot join keys even where that costs a shuffle, unless it is set otherwise."""
+    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a setting for the length of a block. A stream started within it keeps the changed value."""

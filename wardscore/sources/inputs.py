@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardscore.errors import MissingTableError
 from wardscore.feeds import FEEDS, Feed, FeedTables
 from wardscore.operators.frames import normalize_names
+from wardscore.session import split_hot_join_keys
 from wardscore.sources import files
 
 DOWNLOADS_SCHEMA = (
@@ -15,6 +16,7 @@ DOWNLOADS_SCHEMA = (
 )
 BED_REPORTS_SCHEMA = "report_id bigint, facility_id string, report_date date, bed_count int"
 VOCABULARY_SCHEMA = "spelling string, canonical_name string, topic string"
+QUESTIONS_SCHEMA = "question_id bigint, question string"
 CHECK_LOG_SCHEMA = (
     "batch_id string, run_ts timestamp_ntz, table_name string, check_name string, severity string, "
     "result string, rows_failed bigint, detail string"
@@ -55,12 +57,20 @@ class Inputs:
         """The results of earlier quality runs."""
         return self._read("dq_run_log", CHECK_LOG_SCHEMA)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def questions(self) -> DataFrame | None:
+        """Questions for the profile search, if the folder has any."""
+        return self._read("profile_questions", QUESTIONS_SCHEMA) if self._has("profile_questions") else None
 
     def path(self, name: str) -> str:
         """Where an existing table lies."""
         path = f"{self.folder}/{name}.parquet"
-        if not files.exists(self.spark, path):
+        if not self._has(name):
             raise MissingTableError(f"the input table {name} is missing: there is no {path}")
         return path
+
+    def _has(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        split_hot_join_keys(self.spark)
+        return self.spark.read.schema(schema).parquet(self.path(name))
