@@ -4,7 +4,6 @@ The label comes from the readmission table and the features from the other three
 reports no readmissions can still be scored.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from statistics import fmean
@@ -46,9 +45,6 @@ SOURCE_COLUMNS = (
     "score",
 )
 
-# Boosting runs a job per tree level, so on little data fewer and fuller tasks are much faster.
-ROWS_PER_TASK = 25_000
-
 _FOLDS_SCHEMA = "max_depth int, fold int, n_train bigint, n_valid bigint, n_positive bigint, auc double"
 
 
@@ -115,7 +111,7 @@ def fit(training: DataFrame, max_depth: int) -> PipelineModel | None:
         VectorAssembler(inputCols=[*filled, "categories"], outputCol="features"),
         GBTClassifier(maxDepth=max_depth, **BOOSTING),
     ]
-    return Pipeline(stages=stages).fit(training.coalesce(math.ceil(census.n_rows / ROWS_PER_TASK)))
+    return Pipeline(stages=stages).fit(training)
 
 
 def with_risk(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
