@@ -50,24 +50,25 @@ def state_summary(scorecard: DataFrame) -> DataFrame:
 
 
 def _first_by_percentile(benchmarks: DataFrame, order: Column, size: int) -> DataFrame:
-    eligible = benchmarks.where(F.col("peer_group_size") >= MIN_PEERS)
+    eligible = benchmarks.dropna(subset="overall_rating_pctile").where(F.col("peer_group_size") >= MIN_PEERS)
     return eligible.orderBy(order, "hospital_id").limit(size).select(*_LISTED, _shown_percentile(), "peer_group_size")
 
 
 def top_hospitals(benchmarks: DataFrame, size: int = 10) -> DataFrame:
     """The highest rating percentiles in peer groups that are large enough to mean something."""
-    return _first_by_percentile(benchmarks, F.desc_nulls_last("overall_rating_pctile"), size)
+    return _first_by_percentile(benchmarks, F.desc("overall_rating_pctile"), size)
 
 
 def bottom_hospitals(benchmarks: DataFrame, size: int = 10) -> DataFrame:
     """The lowest rating percentiles in peer groups that are large enough to mean something."""
-    return _first_by_percentile(benchmarks, F.asc_nulls_last("overall_rating_pctile"), size)
+    return _first_by_percentile(benchmarks, F.asc("overall_rating_pctile"), size)
 
 
 def percentile_histogram(benchmarks: DataFrame, width: int = 5) -> DataFrame:
-    """Hospitals per band of rating percentile. A band is named after its lower edge."""
+    """Hospitals that have a rating percentile, per band of it. A band is named after its lower edge."""
     band = F.floor(F.col("overall_rating_pctile") / width) * width
-    return benchmarks.groupBy(band.alias("pctile_band")).agg(F.count("*").alias("n_hospitals")).orderBy("pctile_band")
+    ranked = benchmarks.dropna(subset="overall_rating_pctile")
+    return ranked.groupBy(band.alias("pctile_band")).agg(F.count("*").alias("n_hospitals")).orderBy("pctile_band")
 
 
 def readmission_by_type(scorecard: DataFrame) -> DataFrame:
