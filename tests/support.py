@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from wardscore.feeds import FEEDS, Feed
 from wardscore.operators.frames import from_rows
 from wardscore.sources import inputs
+from wardscore.sources.table import Table
 
 INPUT_SCHEMAS = {
     **{feed.raw_table: feed.raw_schema for feed in FEEDS},
@@ -87,6 +88,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
 
 
+def assert_plain_parquet(table: Table) -> None:
+    """A reader that knows nothing about the library finds exactly the table's rows in its folder."""
+    assert rows_of(table.spark.read.parquet(table.path), *table.schema().names) == rows_of(table.read())
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-12)

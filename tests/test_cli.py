@@ -1,5 +1,7 @@
 """The command line, from plain CSV files to dashboard tiles."""
 
+import re
+
 from tests.support import connect, rows_of
 from wardscore.cli import main
 from wardscore.feeds import DIRECTORY
@@ -21,8 +23,11 @@ def test_csv_files_become_a_dashboard(spark, tmp_path, capsys):
     lake = Lakehouse(spark, root)
     assert lake.raw(DIRECTORY).read().count() == 2
     assert rows_of(lake.tile("hospital_lookup").read(), "hospital_id", "overall_rating") == [("000007", 4)]
-    assert main(["table", "gold/gold_scorecard", "--lakehouse", root, "--version", "0"]) == 0
+    assert main(["table", "gold/gold_scorecard", "--lakehouse", root]) == 0
     assert "000008" in capsys.readouterr().out
+    statement = "SELECT hospital_id FROM gold_hospital_scorecard WHERE state = :state"
+    assert main(["sql", statement, "--lakehouse", root, "--parameter", "state", "VA"]) == 0
+    assert re.findall("[0-9]+", capsys.readouterr().out) == ["000007"]
 
 
 def test_a_refresh_reports_all_published_hospitals(spark, sample_dir, tmp_path, capsys):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, download, frame, raw_frame, raw_row, rows_of
+from tests.support import assert_plain_parquet, data_files, download, frame, raw_frame, raw_row, rows_of
 from wardscore.feeds import CARE, DIRECTORY, EXPERIENCE
 from wardscore.jobs.ingest import create_raw_tables, ingest, replay
 from wardscore.plans import deliveries
@@ -26,10 +26,11 @@ def lake(lake):
     return lake
 
 
-def test_landed_files_are_byte_for_byte_what_arrived(downloads, tmp_path):
-    text = '\ufeffFacility ID\r\n"é\n"'
-    landing.land(downloads((CARE.name, "b1", text), (CARE.name, "b1", None)), str(tmp_path / "a b%"))
-    assert {path.name: path.read_bytes() for path in (tmp_path / "a b%").iterdir()} == {"0.csv": text.encode()}
+def test_a_landed_file_reads_back_exactly_as_it_arrived(downloads, tmp_path):
+    texts = ["", "a\n", '\ufeffFacility ID\r\n"é\n"\r']
+    waiting, folder = downloads(*[(CARE.name, "b1", text) for text in (*texts, None)]), str(tmp_path / "a b%")
+    landing.land(waiting, folder)
+    assert rows_of(landing.read_landed(waiting, folder), "file_id", "csv_text") == list(enumerate(texts))
 
 
 def test_a_landed_file_without_a_download_row_is_an_error(downloads, tmp_path):
@@ -38,9 +39,33 @@ def test_a_landed_file_without_a_download_row_is_an_error(downloads, tmp_path):
         landing.read_landed(downloads(), str(tmp_path)).collect()
 
 
-def test_a_lakehouse_that_only_hadoop_can_reach_is_loaded_too(spark, downloads, tmp_path):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
-    lake = Lakehouse(spark, "viewfs://remote/data/lake")
+def test_a_file_that_is_missing_after_landing_fails_its_delivery(lake, downloads, monkeypatch):
+    land = landing.land
+    monkeypatch.setattr(landing, "land", lambda files, folder: land(files.where("file_id <> 1"), folder))
+    report = ingest(lake, downloads(*[(CARE.name, batch_id, "Score\n1") for batch_id in ("b1", "b1", "b2")]))
+    failed, loaded = rows_of(report, "batch_id", "status", "error")
+    assert (failed[1], loaded[1]) == ("failed", "loaded")
+    assert "download 1 is missing" in failed[2]
+    assert rows_of(lake.raw(CARE).read(), "_batch_id") == [("b2",)]
+
+
+def test_more_deliveries_take_no_more_jobs(spark, lake, downloads):
+    def jobs_for(prefix, n_deliveries):
+        spark.sparkContext.setJobGroup(prefix, "counting jobs")
+        ingest(lake, downloads(*[(CARE.name, f"{prefix}{number}", "Score\n1") for number in range(n_deliveries)]))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(prefix))
+
+    assert 0 < jobs_for("many", 20) <= jobs_for("few", 2) + 1
+
+
+def test_the_whole_error_of_a_delivery_is_recorded(lake, downloads):
+    (outcome,) = ingest(lake, downloads((CARE.name, "b1", "x" * 900))).collect()
+    assert outcome.error == f"unknown columns: {'x' * 900}"
+
+
+def test_a_lakehouse_that_only_hadoop_can_reach_is_loaded_too(remote_lake, downloads):
+    lake = remote_lake
     create_raw_tables(lake, [CARE])
     ingest(lake, downloads((CARE.name, "b1", 'Score\r\n"1\n"', "a.csv"), (CARE.name, "b1", "Score\n2\n", "b.csv")))
     assert rows_of(lake.raw(CARE).read(), "score", "_source_file") == [("1\n", "a.csv"), ("2", "b.csv")]
@@ -104,6 +129,7 @@ def test_replay_replaces_one_batch_and_leaves_the_other_files_alone(lake, downlo
         assert replay(lake, CARE, downloads((CARE.name, "b2", "Score\n9"), (CARE.name, "b3", "Score\n0"))) == ["b2"]
         assert rows_of(table.read(), "_batch_id", "score") == [("b1", "1"), ("b2", "9")]
     assert data_files(table.read(partitions=["b1"])) == other_files
+    assert_plain_parquet(table)
 
 
 def test_linked_history_is_read_in_place_and_can_be_added_to_and_replayed(spark, downloads, tmp_path):
@@ -118,7 +144,7 @@ def test_linked_history_is_read_in_place_and_can_be_added_to_and_replayed(spark,
     assert rows_of(ingest(lake, waiting), "batch_id", "status") == [("b2", "skipped"), ("b3", "loaded")]
     replay(lake, CARE, waiting)
     assert rows_of(table.read(), "_batch_id", "facility_id") == [("b1", "1"), ("b2", "22"), ("b3", "3")]
-    assert rows_of(table.read(version=0)) == rows_of(history)
+    assert rows_of(spark.read.parquet(path)) == rows_of(history)
 
 
 def test_headers_that_share_a_name_are_reported(downloads):

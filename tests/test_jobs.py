@@ -2,7 +2,6 @@
 
 import json
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
@@ -13,14 +12,15 @@ from wardscore.functions.times import timestamp
 from wardscore.jobs.curate import curate, merge_batches_in_order, merge_new_rows
 from wardscore.jobs.drill import PlannedStop, StopsBeforeServing, StopsWhileLoading
 from wardscore.jobs.ingest import link_history
-from wardscore.jobs.publish import merge_year, publish_features, refresh_rating_benchmarks
-from wardscore.jobs.refresh import refresh, refresh_from
+from wardscore.jobs.publish import merge_years, publish_features, refresh_rating_benchmarks
+from wardscore.jobs.refresh import refresh, refresh_from, refresh_fully_checked
 from wardscore.jobs.run import Run
 from wardscore.jobs.upsert import upsert
 from wardscore.plans import benchmarks, scorecard, silver
 from wardscore.queries.curation import silver_hospital
 from wardscore.sources.inputs import Inputs
-from wardscore.sources.lakehouse import BENCHMARKS, SCORECARD
+from wardscore.sources.lakehouse import BENCHMARKS, SCORECARD, Lakehouse
+from wardscore.sql import run_sql
 
 RUN = Run.at(datetime(2024, 9, 1))
 
@@ -69,11 +69,13 @@ def test_only_rows_above_the_high_water_mark_are_merged(spark, lake):
     below_mark = raw_row("2", "2024-02-01", measure_id="m", score="too late")
     table = lake.incremental(CARE)
     merge_new_rows(lake, CARE, raw_frame(spark, CARE, first), 1)
+    first_files = data_files(table.read())
     merge_new_rows(lake, CARE, raw_frame(spark, CARE, first, below_mark), 2)
-    assert table.version().number == 0
+    assert data_files(table.read()) == first_files
 
     merge_new_rows(lake, CARE, raw_frame(spark, CARE, first, raw_row("3", "2024-03-01", measure_id="m")), 3)
     assert rows_of(table.read(), "hospital_id", "run_no") == [("000001", 1), ("000003", 3)]
+    assert set(first_files) < set(data_files(table.read()))
     assert table.notes() == {"high_water_mark": "2024-03-01T00:00:00"}
 
 
@@ -87,9 +89,9 @@ def test_merging_all_batches_in_one_pass_equals_merging_them_one_by_one(spark, l
 def test_rebuilding_one_year_keeps_the_others(spark, lake):
     table = lake.serving("yearly")
     rows = [raw_row("1", "2023-12-31T23:59:59.999999", state="VA"), raw_row("1", "2024-01-01", state="VA")]
-    for year in (2023, 2024):
-        merge_year(table, directory_only(spark, *rows), year, RUN.now)
-    merge_year(table, directory_only(spark, raw_row("1", "2024-02-01", state="TX")), 2024, RUN.now)
+    merge_years(table, directory_only(spark, *rows), RUN.now)
+    revised = [raw_row("1", "2023-02-01", state="OH"), raw_row("1", "2024-02-01", state="TX")]
+    merge_years(table, directory_only(spark, *revised), RUN.now, years=[2024])
     assert rows_of(table.read(), "year", "state") == [(2023, "VA"), (2024, "TX")]
 
 
@@ -119,7 +121,6 @@ def test_a_refresh_survives_both_stops_and_a_repeat(spark, lake, inputs):
     link_history(lake, inputs)
     with pytest.raises(PlannedStop):
         refresh_from(StopsWhileLoading(spark, lake.root), inputs.downloads(), RUN)
-    assert len(list(Path(lake.root).glob("bronze/*/*/_batch_id=new"))) == 2
     assert sum("new" in lake.raw(feed).partitions() for feed in FEEDS) == 1
 
     with pytest.raises(PlannedStop):
@@ -141,3 +142,35 @@ def test_a_hard_failure_is_logged_and_then_stops_the_refresh(spark, lake, inputs
         refresh(spark, inputs.folder, lake.root, RUN.id, RUN.now)
     assert lake.check_log().read().count() == 6
     assert not lake.serving(SCORECARD).exists()
+
+
+def test_a_second_refresh_sees_grown_history_and_so_does_sql(spark, lake, tmp_path):
+    statement = """SELECT hospital_id, peer_group_size FROM silver_hospital JOIN gold_peer_benchmarks USING (hospital_id)
+        WHERE silver_hospital.state = :state"""
+    with pytest.raises(MissingTableError, match="silver_hospital"):
+        run_sql(lake, statement, {"state": "VA"})
+    history, reader = [raw_row("1", "2024-01-01", state="VA")], Lakehouse(spark.newSession(), lake.root)
+    for expected in ([("000001", 1)], [("000001", 2), ("000002", 2)]):
+        refresh(spark, write_inputs(tmp_path / "inputs", bronze_hospital_general=history), lake.root, RUN.id, RUN.now)
+        assert rows_of(run_sql(reader, statement, {"state": "VA"})) == expected
+        history.append(raw_row("2", "2024-02-01", state="VA"))
+    assert rows_of(run_sql(reader, "SELECT count(*) FROM dq_run_summary")) == [(6,)]
+
+
+def test_a_fully_checked_refresh_publishes_only_without_orphans_and_can_be_repeated(spark, lake, tmp_path):
+    folder = write_inputs(
+        tmp_path / "inputs",
+        bronze_hospital_general=[raw_row("1", state="VA", facility_name="A", hospital_overall_rating="3")],
+        bronze_timely_care=[raw_row("1", measure_id="m")],
+        feed_files=[download(1, CARE.name, "new", "Facility ID,Measure ID\n8,m\n9,m\n")],
+    )
+    blocked, published = refresh_fully_checked(spark, folder, lake.root, RUN.id, RUN.now)
+    assert (blocked[1:], published[1:]) == ((["silver_care_measure.fk(hospital_id)"], 0, 0), ([], 1, 0))
+    refresh_fully_checked(spark, folder, lake.root, RUN.id, RUN.now)
+    report = lake.check_reports().read(partitions=[blocked.run.id]).where("table_name LIKE '%care%' AND result <> 'pass'")
+    assert rows_of(report, "check_name", "sample_failures") == [
+        ("fk(hospital_id)", "000008,000009"),
+        ("volume(_batch_id)", None),
+    ]
+    stored = (lake.check_log(), lake.failed_rows(), lake.orphans(CARE), lake.curated(CARE), lake.raw(CARE))
+    assert [table.read().count() for table in stored] == [44, 2, 2, 1, 3]

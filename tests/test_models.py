@@ -2,9 +2,11 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches, connect, rows_of
 from wardscore.jobs.run import Run
 from wardscore.models import forecast, peers, risk, search, tracking
+from wardscore.models.questions import read_question
+from wardscore.operators import neighbors
 from wardscore.operators.clustering import k_means
 from wardscore.operators.frames import from_rows
-from wardscore.operators.neighbors import nearest_neighbors
 from wardscore.operators.regression import with_additive_fit
 from wardscore.plans import scorecard, silver
 from wardscore.queries import modelling
@@ -46,15 +49,19 @@ def area_under_curve(scored: pd.DataFrame) -> float:
     return (np.sign(margins).mean() + 1) / 2
 
 
-def assert_true_neighbors(found, ids, vectors, k):
-    expected = []
-    for own_id, vector in sorted(zip(ids, map(tuple, vectors), strict=True)):
-        distances = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-        others = sorted((distance, other) for distance, other in zip(distances, ids, strict=True) if other != own_id)
-        expected += [(own_id, position, other, distance) for position, (distance, other) in enumerate(others[:k], 1)]
-    found = rows_of(found)
-    assert [row[:3] for row in found] == [row[:3] for row in expected]
-    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-12)
+def neighbor_recall(found, ids, vectors, k):
+    """The share of neighbors that are no farther than the true k-th. Each list must be sound in itself."""
+    number, k = {name: index for index, name in enumerate(ids)}, min(k, len(ids) - 1)
+    found, near_enough = rows_of(found), []
+    assert [row[:2] for row in found] == [(name, position) for name in sorted(ids) for position in range(1, k + 1)]
+    for name, rows in groupby(found, key=lambda row: row[0]):
+        listed = [(distance, other) for _, _, other, distance in rows]
+        distances = np.linalg.norm(vectors - vectors[number[name]], axis=1)
+        assert listed == sorted(listed)
+        assert len({other for _, other in listed} - {name}) == k
+        assert all(abs(distance - distances[number[other]]) < 1e-12 for distance, other in listed)
+        near_enough += [distance <= np.partition(distances, k)[k] + 1e-9 for distance, _ in listed]
+    return np.mean(near_enough or [True])
 
 
 def test_risk_is_learned_saved_and_recorded(lake, examples, sample_dir):
@@ -162,52 +169,98 @@ def test_no_cluster_stays_empty_beside_a_mass_of_equal_points(spark, n_distinct)
     assert {row.cluster for row in pairs} == set(range(min(n_distinct, 8)))
 
 
-def test_similar_hospitals_are_the_true_nearest(wide, profiles):
-    assert_true_neighbors(peers.most_similar(wide), list(profiles.index), np.stack(profiles.vector), 5)
+def test_similar_hospitals_are_the_nearest(spark, sample_dir, profiles):
+    found = modelling.similar_hospitals(spark, sample_dir)
+    assert neighbor_recall(found, list(profiles.index), np.stack(profiles.vector), 5) > 0.99
 
 
-@pytest.mark.parametrize("limits", [{"region_rows": 20}, {"region_rows": 20, "max_regions": 4}])
-def test_neighbors_are_exact_across_regions_shards_ties_and_copies(spark, limits):
+def test_neighbors_are_found_across_many_blocks_ties_and_copies(spark):
     generator = np.random.default_rng(0)
-    vectors = np.vstack([generator.random((300, 3)), generator.integers(0, 4, (200, 3)) / 4, np.full((250, 3), 0.5)])
+    vectors = np.vstack([generator.random((4000, 9)), generator.integers(0, 2, (300, 9)), np.full((700, 9), 0.5)])
     ids = [f"{number:04d}" for number in generator.permutation(len(vectors))]
     points = from_rows(spark, zip(ids, vectors.tolist(), strict=True), POINTS)
-    assert_true_neighbors(nearest_neighbors(points, 5, **limits), ids, vectors, 5)
+    assert neighbor_recall(neighbors.nearest_neighbors(points, 5, block_rows=128), ids, vectors, 5) > 0.9
+
+
+@pytest.mark.parametrize("n_points", [1_050, 10_500])
+def test_a_point_meets_as_many_candidates_however_many_points_there_are(n_points):
+    lined_up = pa.table({"curve": np.repeat([0, 1], n_points)}).to_batches(333)
+    blocks = list(neighbors._blocks(iter(lined_up), 100))
+    assert sum(map(len, blocks)) == 2 * n_points
+    assert all(100 <= len(block) < 200 and len(block["curve"].unique()) == 1 for block in blocks)
 
 
 @pytest.mark.parametrize("n_points", [1, 3])
 def test_with_few_points_everyone_else_is_a_neighbor(spark, n_points):
     ids, vectors = list("abc")[:n_points], np.eye(3)[:n_points]
     points = from_rows(spark, zip(ids, vectors.tolist(), strict=True), POINTS)
-    assert_true_neighbors(nearest_neighbors(points, 5), ids, vectors, 5)
+    assert neighbor_recall(neighbors.nearest_neighbors(points, 5), ids, vectors, 5) == 1
+
+
+RATING, READMISSION = "overall_rating", scorecard.READMISSION_RATE.column
+WAIT, SEPSIS = scorecard.EMERGENCY_WAIT.column, scorecard.SEPSIS_CARE.column
 
 
 @pytest.mark.parametrize(
-    ("question", "states", "wants_best"),
+    ("question", "states", "other_than", "wants_best"),
     [
-        ("Best heart-attack care in West Virginia?", ["WV"], {scorecard.HEART_ATTACK.column: True}),
-        ("Who has the longest emergency waits?", [], {scorecard.EMERGENCY_WAIT.column: False}),
-        ("Lowest readmissions in Ohio", ["OH"], {scorecard.READMISSION_RATE.column: True}),
-        ("Lowest rated in Arkansas", ["AR"], {"overall_rating": False}),
-        ("Worst sepsis care in TX", ["TX"], {scorecard.SEPSIS_CARE.column: False}),
-        ("", [], {"overall_rating": True}),
+        ("Best heart-attack care in West Virginia?", ["WV"], [], {scorecard.HEART_ATTACK.column: True}),
+        ("Who has the longest emergency waits?", [], [], {WAIT: False}),
+        ("Lowest readmissions in Ohio", ["OH"], [], {READMISSION: True}),
+        ("Lowest rated in Arkansas", ["AR"], [], {RATING: False}),
+        ("Worst sepsis care in TX", ["TX"], [], {SEPSIS: False}),
+        ("SHOW ME THE WORST RATING AND SEPSIS CARE IN IN OR OR", ["IN", "OR"], [], {RATING: False, SEPSIS: False}),
+        ("Fewest stars but also the fastest emergency room not in VA", [], ["VA"], {RATING: False, WAIT: True}),
+        ("Highest excess readmissions for heart failure", [], [], {scorecard.HEART_FAILURE.column: False}),
+        ("Nurses who explain things least clearly", [], [], {scorecard.COMMUNICATION.column: False}),
+        ("Long-stay hospitals without long waits, except Ohio or Iowa", [], ["OH", "IA"], {WAIT: True}),
+        ("Worst hospitals in Kansas City, Missouri", ["MO"], [], {RATING: False}),
+        (None, [], [], {}),
     ],
 )
-def test_a_question_names_states_metrics_and_directions(question, states, wants_best):
-    asked = search.embed_question(question)
-    assert (asked.states, asked.wants_best) == (states, wants_best)
-
-
-def test_search_finds_what_a_filter_and_a_sort_would(wide):
-    index = materialize(search.embed_profiles(wide), "index")
-    cases = [
-        ("Best heart attack outcomes in Virginia", "state = 'VA'", scorecard.HEART_ATTACK),
-        ("The dirtiest rural hospitals", "hospital_type ILIKE '%rural%'", scorecard.CLEANLINESS),
-    ]
-    for question, meant, measure in cases:
-        lowest_first = wide.where(meant).orderBy(F.asc_nulls_last(measure.column), "hospital_id")
-        expected = [row.hospital_id for row in lowest_first.take(10)]
-        assert rows_of(search.ask(index, question), "position", "hospital_id") == list(enumerate(expected, 1))
+def test_a_question_names_states_metrics_and_directions(question, states, other_than, wants_best):
+    asked = read_question(question)
+    assert (asked.states, asked.other_than, asked.wants_best) == (states, other_than, wants_best)
+
+
+def test_search_finds_what_a_filter_and_a_sort_would(spark, sample_dir, wide):
+    ratio, clean = F.col(scorecard.HEART_ATTACK.column), F.col(scorecard.CLEANLINESS.column)
+    rated, state = F.col(RATING).between(1, 5), F.col("state")
+    cases = {
+        "Best heart attack outcomes in Virginia": ((state == "VA") & (ratio >= 0), ratio),
+        "The dirtiest rural hospitals": (F.col("hospital_type").ilike("%rural%") & (clean >= 0), clean),
+        "Which hospitals are dirty?": (clean >= 0, clean),
+        "Best hospitals outside Texas": (rated & (state != "TX"), F.desc(RATING)),
+        "Best hospitals in Kansas City, Missouri": (rated & (state == "MO"), F.desc(RATING)),
+        "Worst investor-owned hospitals": (rated & (F.col("hospital_ownership") == "Investor-owned"), RATING),
+        "When does the café open?": (F.lit(False), RATING),
+    }
+    named = wide.where("hospital_name IS NOT NULL").first()
+    others = ["Which hospitals have the highest rating and the lowest readmissions?", named.hospital_name]
+    answers = materialize(modelling.profile_question_search(spark, sample_dir, [*cases, *others]), "answers")
+
+    def answers_to(question):
+        return [found for _, found in rows_of(answers.where(F.col("question") == question), "position", "hospital_id")]
+
+    for question, (meant, order) in cases.items():
+        assert answers_to(question) == [row.hospital_id for row in wide.where(meant).orderBy(order, "hospital_id").take(10)]
+    both = wide.where(F.col("hospital_id").isin(answers_to(others[0]))).collect()
+    low_rate = wide.approxQuantile(READMISSION, [0.1], 0)[0]
+    assert [row[RATING] >= 4 and row[READMISSION] <= low_rate for row in both] == [True] * 10
+    assert named.hospital_id in answers_to(others[1])[:2]
+
+
+def test_the_index_stores_a_text_vector_of_unit_length(lake, wide):
+    vectors = [row.vector for row in search.build_index(lake, wide).profiles.take(20)]
+    assert [vector.norm(2) for vector in vectors] == pytest.approx([1] * 20)
+
+
+def test_the_model_queries_run_from_the_input_tables(spark, small_dir):
+    n_hospitals = Views(spark, small_dir).hospitals().count()
+    assert modelling.readmission_risk_model(spark, small_dir).where("risk BETWEEN 0 AND 1").count() == n_hospitals
+    assert modelling.readmission_risk_tuning(spark, small_dir).where("is_best AND n_train > 0").count() == 3
+    assert modelling.peer_clusters(spark, small_dir).select("cluster").distinct().count() == 8
+    assert modelling.profile_question_search(spark, small_dir).select("question_id").distinct().count() > 50
 
 
 @pytest.mark.parametrize(

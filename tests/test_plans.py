@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from tests.support import data_files, raw_frame, raw_row
 from wardscore.errors import WardscoreError
-from wardscore.feeds import READMISSIONS
+from wardscore.feeds import FEEDS, MEASURE_FEEDS, READMISSIONS
 from wardscore.operators.ranking import with_percentile
-from wardscore.plans import reports
+from wardscore.plans import reports, scorecard, silver
 from wardscore.queries import audits, comparisons, dashboard, serving
 from wardscore.queries.views import Views
 from wardscore.scratch import scratch_folder, staged
@@ -20,16 +20,6 @@ from wardscore.streaming import validation
 from wardscore.streaming.runner import raw_stream
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df) -> str:
-        with session_setting(df.sparkSession, "spark.sql.maxMetadataStringLength", 10_000):
-            df.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -53,6 +43,29 @@ def test_a_key_is_reduced_to_one_row_before_the_only_shuffle(spark, small_dir, p
     assert steps == ["Exchange", "partial_max"]
 
 
+@pytest.mark.parametrize("feed", FEEDS)
+def test_winners_and_rejects_come_from_one_scan_and_one_shuffle(spark, small_dir, plan_of, feed):
+    plan = plan_of(silver.sift(feed, Views(spark, small_dir).raw(feed)))
+    assert re.findall("Exchange|FileScan", plan) == ["Exchange", "FileScan"]
+
+
+def test_the_yearly_scorecard_scans_each_raw_table_once(spark, small_dir, plan_of):
+    assert plan_of(scorecard.build_yearly(Views(spark, small_dir).raw_tables(), F.lit(None))).count("FileScan") == 4
+
+
+def test_the_lineage_scans_each_measure_feed_once(spark, small_dir, plan_of):
+    plan = plan_of(audits.scorecard_lineage(spark, small_dir))
+    assert [plan.count(feed.raw_table) for feed in MEASURE_FEEDS] == [1, 1, 1]
+
+
+def test_a_lookup_keeps_only_its_state_before_it_curates_measures(spark, small_dir, plan_of):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(dashboard.hospital_lookup(spark, small_dir))
+    steps = re.findall(r"partial_max|LeftSemi|bronze_readmissions|bronze_hcahps", plan)
+    for scan in ("bronze_readmissions", "bronze_hcahps"):
+        assert steps[steps.index(scan) - 2 : steps.index(scan)] == ["partial_max", "LeftSemi"]
+
+
 def test_peer_ranks_run_their_window_over_counts_and_not_over_hospitals(spark, small_dir, plan_of):
     plan = plan_of(Views(spark, small_dir).rating_benchmarks())
     assert "rank(" not in plan

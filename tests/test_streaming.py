@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import download, frame, raw_frame, raw_row, rows_of
+from tests.support import data_files, download, frame, raw_frame, raw_row, rows_of
 from wardscore.feeds import CARE, DIRECTORY, READMISSIONS
+from wardscore.jobs.curate import fold_winners
 from wardscore.sources import landing
 from wardscore.sources.inputs import DOWNLOADS_SCHEMA
 from wardscore.sources.lakehouse import SCORECARD
@@ -31,7 +32,9 @@ def rate_row(facility_id, loaded, start_date, rate):
     return raw_row(facility_id, loaded, **values)
 
 
-def test_each_landed_file_is_loaded_once_and_an_idle_restart_adds_nothing(spark, lake):
+@pytest.mark.parametrize("place", ["lake", "remote_lake"])
+def test_each_landed_file_is_loaded_once_and_an_idle_restart_adds_nothing(spark, request, place):
+    lake = request.getfixturevalue(place)
     texts = {1: "Score,Facility ID\n5,1\n5,1", 2: "Facility ID\n2"}
     files = [download(file_id, CARE.name, "b1", text) for file_id, text in texts.items()]
     downloads, folder = frame(spark, DOWNLOADS_SCHEMA, files), lake.folder("landing")
@@ -51,6 +54,19 @@ def test_a_winner_without_state_keeps_beating_older_rows_that_arrive_later(spark
         assert rows_of(curate.current_rows(lake, DIRECTORY), "hospital_id", "state") == [("000002", "TX")]
 
 
+def test_a_small_micro_batch_rewrites_no_file_until_the_winners_are_folded(spark, lake):
+    def batch(n_rows, loaded, state):
+        return raw_frame(spark, DIRECTORY, *[raw_row(str(number), loaded, state=state) for number in range(n_rows)])
+
+    table = lake.incremental(DIRECTORY)
+    curate.absorb(lake, DIRECTORY, batch(1000, "2024-01-01", "VA"))
+    before = set(data_files(table.read()))
+    curate.absorb(lake, DIRECTORY, batch(30, "2024-02-01", "TX"))
+    assert before < set(data_files(table.read()))
+    assert rows_of(curate.current_rows(lake, DIRECTORY).groupBy("state").count()) == [("TX", 30), ("VA", 970)]
+    assert rows_of(fold_winners(lake, DIRECTORY).groupBy("state").count()) == [("TX", 30), ("VA", 970)]
+
+
 def test_a_crash_between_the_two_tables_neither_loses_nor_doubles_a_row(spark, lake, arrive, monkeypatch):
     dimension = frame(spark, "hospital_id string, state string", [{"hospital_id": "000001", "state": "VA"}])
     rows = [rate_row(key, "2024-01-01", "07/01/2020", "0.1") for key in ("1", "2", None)]

@@ -1,23 +1,27 @@
-"""Stored tables: versions, merges, layout and compaction."""
+"""Stored tables: swaps, merges, layout and compaction."""
 
 from collections import defaultdict
+from contextlib import suppress
+from dataclasses import replace
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches, connect, data_files, rows_of
-from wardscore.errors import ConcurrentWriteError, DuplicateKeyError, MissingTableError, SchemaMismatchError
-from wardscore.feeds import CARE, DIRECTORY
-from wardscore.jobs.maintain import compact, table_history
+from tests.support import assert_matches, assert_plain_parquet, connect, data_files, rows_of
+from wardscore.errors import DuplicateKeyError, MissingTableError, SchemaMismatchError
+from wardscore.feeds import AUDIT_COLUMNS, CARE, DIRECTORY
+from wardscore.jobs.maintain import compact
 from wardscore.jobs.upsert import upsert
-from wardscore.operators.frames import from_rows
+from wardscore.operators.frames import conform, from_rows
 from wardscore.operators.layout import separated_by
 from wardscore.queries import storage
 from wardscore.queries.definitions import definition
+from wardscore.sources import files as file_operations
 from wardscore.sources.lakehouse import cluster_columns
 
 
@@ -41,23 +45,33 @@ def test_a_missing_table_says_so(lake):
         lake.table("nowhere").read()
 
 
-def test_earlier_versions_stay_readable(lake, rows, spark):
+def test_the_folder_holds_only_the_current_rows(lake, rows, spark):
     table = lake.table("t")
-    table.overwrite(rows((1, "VA", "a")))
+    assert table.overwrite(rows((1, "VA", "a")), notes={"step": 1}) == 1
     table.append(rows((2, "VA", "b")).select("value", "state", "key"))
+    assert rows_of(spark.read.parquet(table.path)) == [(1, "VA", "a"), (2, "VA", "b")]
     table.overwrite(spark.range(3))
-    assert table.read().columns == ["id"]
-    assert rows_of(table.read(version=1)) == [(1, "VA", "a"), (2, "VA", "b")]
-    assert rows_of(table_history(table)) == [(0, "overwrite", 1), (1, "append", 1), (2, "overwrite", 3)]
-    assert [len(table.unused_folders(kept)) for kept in (1, 2)] == [2, 0]
+    assert (table.read().columns, table.notes()) == (["id"], {"step": 1})
+    assert_plain_parquet(table)
 
 
-def test_every_write_becomes_the_newest_version(lake, spark):
-    table = lake.table("t")
-    for number in range(9):
-        assert table.append(spark.range(1, numPartitions=1)).number == table.version().number == number
-    with pytest.raises(MissingTableError, match="version 9"):
-        table.read(version=9)
+def test_a_write_that_stops_at_any_rename_happens_wholly_or_not_at_all(lake, rows, monkeypatch):
+    table, move = lake.table("t", "state"), file_operations.move
+    table.overwrite(rows((0, "OH", "kept"), (1, "TX", "0"), (2, "VA", "0")), notes={"write": 0})
+    for stop in range(10):
+        renames = count()
+
+        def stopping_move(*arguments, stop=stop, renames=renames):
+            if next(renames) == stop:
+                raise OSError("power cut")
+            move(*arguments)
+
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(file_operations, "move", stopping_move)
+            table.replace_partitions(rows((1, "TX", f"{stop}"), (2, "VA", f"{stop}")), ["TX", "VA"], notes={"write": stop})
+        assert rows_of(table.read(), "value") == [(f"{stop}",), (f"{stop}",), ("kept",)]
+        assert table.notes() == {"write": stop}
+    assert next(renames) <= stop
 
 
 def test_partition_values_survive_as_text(lake, rows):
@@ -66,6 +80,8 @@ def test_partition_values_survive_as_text(lake, rows):
     table.overwrite(rows(*[(key, state, "") for key, state in enumerate(states)]))
     assert rows_of(table.read(), "key", "state") == list(enumerate(states))
     assert table.partitions() == set(states)
+    upsert(table, rows(*[(key, state, "new") for key, state in enumerate(states)]), ["key"])
+    assert rows_of(table.read(), "value") == [("new",)] * len(states)
 
 
 def test_appending_other_columns_is_refused(lake, rows):
@@ -75,22 +91,13 @@ def test_appending_other_columns_is_refused(lake, rows):
         table.append(rows((2, "VA", "b")).withColumn("surprise", F.lit(1)))
 
 
-def test_the_slower_of_two_writers_fails(lake, rows):
-    def write_in_between(df):
-        lake.table("t").overwrite(rows((1, "VA", "faster")))
-        return df
-
-    with pytest.raises(ConcurrentWriteError):
-        lake.table("t", arrange=write_in_between).overwrite(rows((1, "VA", "slower")))
-    assert rows_of(lake.table("t").read(), "value") == [("faster",)]
-
-
 def test_upsert_replaces_whole_rows_inserts_the_rest_and_can_be_repeated(lake, rows):
     table = lake.table("t")
     upsert(table, rows((1, "VA", "a"), (2, "VA", "b")), ["key"])
     for _ in range(2):
         assert upsert(table, rows((2, "TX", None), (3, "VA", "d")), ["key"]) == 2
         assert rows_of(table.read()) == [(1, "VA", "a"), (2, "TX", None), (3, "VA", "d")]
+    assert_plain_parquet(table)
 
 
 def test_a_null_key_never_matches(lake, rows):
@@ -107,7 +114,7 @@ def test_a_refused_or_failed_merge_leaves_the_table_as_it_was(lake, rows):
         upsert(table, rows((1, "VA", "b"), (1, "VA", "c")), ["key"])
     failing = lake.table("t", arrange=lambda df: df.where(F.assert_true(F.col("key") != 1).isNull()))
     with pytest.raises(PySparkException):
-        upsert(failing, rows((2, "VA", "b")), ["key"])
+        upsert(failing, rows((1, "VA", "b"), (2, "VA", "c")), ["key"])
     assert rows_of(table.read()) == [(1, "VA", "a")]
 
 
@@ -121,6 +128,15 @@ def test_a_merge_rewrites_only_the_partitions_that_a_row_leaves_or_enters(lake,
     assert data_files(table.read(partitions=["OH"])) == untouched
 
 
+def test_a_one_row_merge_rewrites_one_file(lake, hospitals):
+    table = replace(lake, rows_per_file=4000).curated(DIRECTORY)
+    table.overwrite(hospitals)
+    before = set(data_files(table.read()))
+    upsert(table, hospitals.limit(1).withColumn("year", F.lit(1999)), ["hospital_id"])
+    assert (len(before), len(before - set(data_files(table.read())))) == (9, 1)
+    assert rows_of(table.read().groupBy(F.col("year") == 1999).count()) == [(False, 29_999), (True, 1)]
+
+
 def test_cluster_columns():
     assert cluster_columns(["hospital_id", "provider_id", "state"]) == ["state", "provider_id"]
     assert cluster_columns(["hospital_id", "state"]) == ["state", "hospital_id"]
@@ -129,17 +145,17 @@ def test_cluster_columns():
 
 
 def test_clustered_files_are_sorted_and_do_not_overlap(lake, hospitals):
-    table = lake.curated(DIRECTORY)
+    table = replace(lake, rows_per_file=4000).curated(DIRECTORY)
     table.overwrite(hospitals)
-    contents = [pq.ParquetFile(path).read().to_pylist() for path in data_files(table.read())]
-    files = sorted([(row["state"] or "", row["hospital_id"]) for row in content] for content in contents)
+    contents = {path: pq.ParquetFile(path).read()["hospital_id"].to_pylist() for path in data_files(table.read())}
+    files = sorted([(path.parent.name, hospital_id) for hospital_id in content] for path, content in contents.items())
     assert all(keys == sorted(keys) for keys in files)
     assert all(lower[-1] <= upper[0] for lower, upper in pairwise(files))
-    assert sum(keys[-1][0] == "VA" for keys in files) > 1
+    assert sum(keys[-1][0] == "state=VA" for keys in files) > 1
 
 
 def test_one_large_facility_is_spread_over_several_files(lake, hospitals):
-    table = lake.curated(CARE)
+    table = replace(lake, rows_per_file=8000).curated(CARE)
     table.overwrite(hospitals.selectExpr("'VA' AS state", "'chain' AS hospital_id", "hospital_id AS measure_id"))
     assert max(pq.ParquetFile(path).metadata.num_rows for path in data_files(table.read())) < hospitals.count() / 2
 
@@ -160,21 +176,34 @@ def test_compaction_keeps_the_rows_and_then_has_nothing_to_do(lake, hospitals, p
     assert (report.before.n_files, report.after.n_files) == (5 * files_after, files_after)
     assert report.after.n_bytes == sum(path.stat().st_size for path in data_files(table.read()))
     assert rows_of(table.read()) == rows_of(hospitals)
+    compacted = data_files(table.read())
     compact(table, ["hospital_id"])
-    assert table.version().number == 1
-
-
-def test_a_table_of_some_megabytes_is_not_compacted_into_one_file(lake, spark):
-    table = lake.table("t")
-    table.overwrite(spark.range(0, 500_000, numPartitions=40).select(F.xxhash64("id").alias("key")))
-    report = compact(table, ["key"])
-    assert (report.before.n_files, report.after.n_files) == (40, 3)
+    assert data_files(table.read()) == data_files(lake.spark.read.parquet(table.path)) == compacted
+
+
+def test_three_uneven_states_of_many_megabytes_each_end_as_one_file(spark, tmp_path):
+    number = F.col("id")
+    values = {
+        "facility_id": number,
+        "facility_name": F.concat(*[F.sha2(F.concat_ws("/", number, F.lit(part)), 512) for part in range(8)]),
+        "state": F.when(number < 30_000, "VA").when(number < 50_000, "TX").otherwise("OH"),
+        "_ingest_ts": F.lit("2024-01-01"),
+        "_batch_id": number % 8,
+    }
+    raw = conform(spark.range(65_000).withColumns(values), dict.fromkeys(DIRECTORY.raw_columns, "string") | AUDIT_COLUMNS)
+    raw.write.parquet(str(tmp_path / f"{DIRECTORY.raw_table}.parquet"))
+    compacted = storage.compact_zorder(spark, str(tmp_path))
+    assert [path.parent.name for path in data_files(compacted)] == ["state=OH", "state=TX", "state=VA"]
+    assert all(path.stat().st_size > 14_000_000 for path in data_files(compacted))
+    assert compacted.count() == 65_000
 
 
 def test_z_order_compaction_splits_a_large_partition_by_both_columns(lake, hospitals):
     table = lake.table("t", "state")
     table.overwrite(hospitals)
-    compact(table, ["year", "hospital_id"], z_order=True, target_bytes=40_000)
+    needed = {state: -(-usage.n_bytes // 40_000) for state, usage in table.usage().items()}
+    compact(table, ["year", "hospital_id"], z_order=True, everything=True, target_bytes=40_000)
+    assert {state: usage.n_files for state, usage in table.usage().items()} == needed
     assert rows_of(table.read()) == rows_of(hospitals)
     files = [pq.ParquetFile(path).read().to_pydict() for path in data_files(table.read(partitions=["VA"]))]
     assert len(files) > 10
@@ -204,5 +233,5 @@ def test_clustered_write_reports_every_state(spark, awkward_dir):
         FROM ({definition("silver_patient_experience")}) GROUP BY state"""
     )
     assert_matches(report.drop("n_files"), counted)
-    states = [set(pq.ParquetFile(path).read()["state"].to_pylist()) for path in data_files(report)]
-    assert all(row.n_files == sum(row.state in held for held in states) for row in report.collect())
+    folders = [unquote(path.parent.name) for path in data_files(report)]
+    assert all(row.n_files == folders.count(f"state={row.state}") for row in report.dropna(subset="state").collect())

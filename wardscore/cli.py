@@ -9,17 +9,18 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscore.errors import WardscoreError
+from wardscore.errors import QualityGateError, WardscoreError
 from wardscore.feeds import FEEDS
-from wardscore.jobs.ingest import create_raw_tables
-from wardscore.jobs.maintain import table_history
+from wardscore.jobs.ingest import create_raw_tables, link_history
 from wardscore.jobs.publish import refresh_dashboard
-from wardscore.jobs.refresh import refresh, refresh_from
+from wardscore.jobs.refresh import refresh_from, refresh_fully_checked_from
 from wardscore.jobs.run import Run
 from wardscore.queries.catalog import all_queries
 from wardscore.session import build_session, local_settings
+from wardscore.sources.inputs import Inputs
 from wardscore.sources.lakehouse import BENCHMARKS, Lakehouse
 from wardscore.sources.landing import downloads_from_csv
+from wardscore.sql import run_sql
 
 SHOWN_ROWS = 50
 
@@ -53,12 +54,18 @@ def _query(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     spark, run = _session(args), Run.at(args.now, args.run_id)
+    lake = Lakehouse(spark, args.lakehouse)
     if args.inputs:
-        lake = refresh(spark, args.inputs, args.lakehouse, run.id, run.now)
+        inputs = Inputs(spark, args.inputs)
+        downloads = inputs.downloads()
+        link_history(lake, inputs)
     else:
-        lake, downloads = Lakehouse(spark, args.lakehouse), downloads_from_csv(spark, args.csv, run.id, run.now)
+        downloads = downloads_from_csv(spark, args.csv, run.id, run.now)
         create_raw_tables(lake, like=downloads)
+    if not args.all_checks:
         refresh_from(lake, downloads, run)
+    elif blocking := refresh_fully_checked_from(lake, downloads, run)[-1].blocked_by:
+        raise QualityGateError(f"publishing is blocked by {', '.join(blocking)}")
     print(f"run {run.id} published {lake.serving(BENCHMARKS).read().count()} hospitals")
 
 
@@ -70,13 +77,11 @@ def _dashboard(args: argparse.Namespace) -> None:
 def _table(args: argparse.Namespace) -> None:
     lake = Lakehouse(_session(args), args.lakehouse)
     raw_tables = {table.path: table for table in map(lake.raw, FEEDS)}
-    table = raw_tables.get(lake.folder(args.name), lake.table(args.name))
-    if args.history:
-        _show(table_history(table))
-    elif args.unused:
-        print(*table.unused_folders(), sep="\n")
-    else:
-        _show(table.read(version=args.version))
+    _show(raw_tables.get(lake.folder(args.name), lake.table(args.name)).read())
+
+
+def _sql(args: argparse.Namespace) -> None:
+    _show(run_sql(Lakehouse(_session(args), args.lakehouse), args.statement, dict(args.parameter)))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,20 +99,22 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--inputs", help="folder of Parquet input tables")
     source.add_argument("--csv", help="folder holding <feed>/*.csv, loaded as one batch named after the run")
     command.add_argument("--run-id", help="give a stopped run's ID to finish it; by default the run's time")
+    command.add_argument("--all-checks", action="store_true", help="check all tables and quarantine orphan rows")
     command.set_defaults(handler=_refresh)
 
     command = commands.add_parser("dashboard", parents=[lakehouse, clock], help="store the ten dashboard tiles")
     command.add_argument("--state", required=True, help="state of the hospital lookup")
     command.set_defaults(handler=_dashboard)
 
-    command = commands.add_parser("table", parents=[lakehouse], help="show a stored table or its history")
+    command = commands.add_parser("table", parents=[lakehouse], help="show a stored table")
     command.add_argument("name", help="path below the root, such as gold/gold_scorecard")
-    view = command.add_mutually_exclusive_group()
-    view.add_argument("--version", type=int, help="show an earlier version")
-    view.add_argument("--history", action="store_true", help="list the versions")
-    view.add_argument("--unused", action="store_true", help="list the folders that only earlier versions need")
     command.set_defaults(handler=_table)
 
+    command = commands.add_parser("sql", parents=[lakehouse], help="query the stored tables by name")
+    command.add_argument("statement", help="such as: SELECT * FROM gold_hospital_scorecard WHERE state = :state")
+    command.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command.set_defaults(handler=_sql)
+
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("--inputs", required=True, help="folder of Parquet input tables")

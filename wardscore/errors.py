@@ -17,9 +17,5 @@ class DuplicateKeyError(WardscoreError):
     """A merge source holds a key more than once, so the outcome would be arbitrary."""
 
 
-class ConcurrentWriteError(WardscoreError):
-    """Another writer changed a table while this one was writing to it."""
-
-
 class QualityGateError(WardscoreError):
     """A HARD quality check failed, so nothing may be published."""

@@ -11,39 +11,82 @@ from wardscore.functions.times import timestamp
 from wardscore.jobs.upsert import upsert
 from wardscore.operators.frames import union_all
 from wardscore.operators.history import differs_from_previous
+from wardscore.operators.latest import latest_per_key
+from wardscore.operators.merge import matched
 from wardscore.plans import silver
-from wardscore.scratch import staged
+from wardscore.plans.raw_audits import with_standard_name
+from wardscore.scratch import staged, staged_all
 from wardscore.session import run_concurrently
 from wardscore.sources.lakehouse import Lakehouse
 
 
-def curate(lake: Lakehouse, feed: Feed, raw: DataFrame, now: datetime, dimension: DataFrame | None = None) -> int:
+def curate(
+    lake: Lakehouse,
+    feed: Feed,
+    raw: DataFrame,
+    now: datetime,
+    dimension: DataFrame | None = None,
+    vocabulary: DataFrame | None = None,
+) -> int:
     """Merge the newest row per key of a feed's history into its curated table, and quarantine the rejects.
 
-    Measures take their state from `dimension`, by default the stored one. Returns the rows merged.
+    Measures take their state from `dimension`, by default the stored one. With a `vocabulary` they
+    also carry `standard_name` and `is_mapped`. Returns the rows merged.
     """
-    if feed is DIRECTORY:
-        rows = silver.hospitals(raw)
-    else:
-        dimension = lake.curated(DIRECTORY).read() if dimension is None else dimension
-        rows = silver.with_state(silver.newest(feed, raw), dimension)
-    stamped = rows.withColumn("_silver_ts", timestamp(now))
-    merge = partial(upsert, lake.curated(feed), stamped, feed.keys, assume_unique=True)
-    merged, _ = run_concurrently(lake.spark, [merge, lambda: lake.rejects(feed).overwrite(silver.rejects(feed, raw))])
+    if dimension is None and feed is not DIRECTORY:
+        dimension = lake.curated(DIRECTORY).read()
+    with staged(silver.sift(feed, raw)) as sifted:
+        return _store(lake, feed, sifted, now, dimension, vocabulary)
+
+
+def curate_all(lake: Lakehouse, raw: FeedTables, now: datetime, vocabulary: DataFrame | None = None) -> dict[Feed, int]:
+    """`curate` all feeds side by side, but merge the dimension first. Returns the rows merged into each table."""
+    with staged_all({feed: silver.sift(feed, rows) for feed, rows in raw.items()}) as sifted:
+        hospitals = _store(lake, DIRECTORY, sifted[DIRECTORY], now, None, None)
+        dimension = lake.curated(DIRECTORY).read()
+        merges = [partial(_store, lake, feed, sifted[feed], now, dimension, vocabulary) for feed in MEASURE_FEEDS]
+        return {DIRECTORY: hospitals, **dict(zip(MEASURE_FEEDS, run_concurrently(lake.spark, merges), strict=True))}
+
+
+def _store(
+    lake: Lakehouse,
+    feed: Feed,
+    sifted: DataFrame,
+    now: datetime,
+    dimension: DataFrame | None,
+    vocabulary: DataFrame | None,
+) -> int:
+    rows = silver.accepted(sifted)
+    if feed is not DIRECTORY:
+        rows = silver.with_state(rows, dimension)
+    rows = rows.withColumn("_silver_ts", timestamp(now))
+    if feed.measure_name and vocabulary is not None:
+        rows = with_standard_name(rows, feed.measure_name, vocabulary)
+    merge = partial(upsert, lake.curated(feed), rows, feed.keys, assume_unique=True)
+    merged, _ = run_concurrently(lake.spark, [merge, partial(lake.rejects(feed).overwrite, silver.rejected(sifted))])
     return merged
 
 
-def curate_all(lake: Lakehouse, raw: FeedTables, now: datetime) -> dict[Feed, int]:
-    """Curate the dimension, then the three measure tables side by side. Returns the rows merged into each."""
-    hospitals = curate(lake, DIRECTORY, raw[DIRECTORY], now)
-    measures = run_concurrently(lake.spark, [partial(curate, lake, feed, raw[feed], now) for feed in MEASURE_FEEDS])
-    return {DIRECTORY: hospitals, **dict(zip(MEASURE_FEEDS, measures, strict=True))}
+def winners(lake: Lakehouse, feed: Feed, hospitals: DataFrame | None = None) -> DataFrame:
+    """The one row per key that counts in a feed's incremental table, by default for all hospitals."""
+    rows = lake.incremental(feed).read()
+    if hospitals is not None:
+        rows = matched(rows, hospitals, DIRECTORY.keys)
+    return latest_per_key(rows, feed.keys, silver.RECENCY)
+
+
+def fold_winners(lake: Lakehouse, feed: Feed) -> DataFrame:
+    """Compact an incremental table to its `winners`, and return them as stored. Nothing else may use it meanwhile."""
+    table = lake.incremental(feed)
+    table.overwrite(winners(lake, feed))
+    return table.read()
 
 
 def merge_new_rows(lake: Lakehouse, feed: Feed, raw: DataFrame, run_no: int) -> None:
     """Bring a feed's incremental table up to date from only the raw rows above its high-water mark.
 
-    The mark is published together with the merged rows, so a run that stops early moves neither.
+    Their winners are appended, so no stored file is rewritten. The mark is stored together with
+    them, and a run that stops early moves neither.
     """
     table = lake.incremental(feed)
     mark = table.notes().get("high_water_mark")
@@ -54,9 +97,9 @@ def merge_new_rows(lake: Lakehouse, feed: Feed, raw: DataFrame, run_no: int) ->
         return
     # Spark skips no Parquet data by a zoneless timestamp, but it does by batch.
     fresh = raw.where(F.col("_batch_id").isin(list(newest_by_batch)))
-    rows = lake.with_bucket(silver.newest(feed, fresh).withColumn("run_no", F.lit(run_no)))
+    rows = silver.newest(feed, fresh).withColumn("run_no", F.lit(run_no))
     progress = {"high_water_mark": max(newest_by_batch.values()).isoformat()} if newest_by_batch else {}
-    upsert(table, rows, [*feed.keys, lake.bucket_column], assume_unique=True, notes=progress)
+    table.append(rows, notes=progress)
 
 
 def merge_batches_in_order(lake: Lakehouse, raw: DataFrame, now: datetime) -> DataFrame:
@@ -75,7 +118,7 @@ def merge_batches_in_order(lake: Lakehouse, raw: DataFrame, now: datetime) -> Da
     )
     history = lake.table("audit/merge_history")
     with staged(steps) as stored:
-        lake.curated(DIRECTORY).overwrite(stored.where("is_final").drop("differs", "is_final"), operation="merge")
+        lake.curated(DIRECTORY).overwrite(stored.where("is_final").drop("differs", "is_final"))
         history.overwrite(_merge_figures(stored, raw))
     return history.read()
 

@@ -11,7 +11,7 @@ from wardscore.jobs.run import Run
 from wardscore.sources.inputs import Inputs
 from wardscore.sources.lakehouse import Lakehouse
 from wardscore.sources.raw_table import RawTable
-from wardscore.sources.table import Table, Version
+from wardscore.sources.table import Table
 
 
 class PlannedStop(Exception):
@@ -22,15 +22,15 @@ class PlannedStop(Exception):
 class _InterruptedTable(RawTable):
     stops_left: Semaphore = field(kw_only=True)
 
-    def _publish(self, version: Version) -> None:
+    def _swap_in(self, draft: str, *details: object) -> None:
         if self.stops_left.acquire(blocking=False):
-            raise PlannedStop(f"the files of version {version.number} lie in {self.path}, unfinished")
-        super()._publish(version)
+            raise PlannedStop(f"the files in {draft} were about to join {self.path}")
+        super()._swap_in(draft, *details)
 
 
 @dataclass(frozen=True)
 class StopsWhileLoading(Lakehouse):
-    """Stops the first delivery whose files have reached storage. Other feeds finish loading theirs."""
+    """Stops the first load whose files have reached storage. Other feeds finish loading theirs."""
 
     stops_left: Semaphore = field(default_factory=Semaphore)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardscore.feeds import DIRECTORY, FEEDS, READMISSIONS, FeedTables
 from wardscore.functions.times import timestamp
 from wardscore.jobs.run import Run
-from wardscore.jobs.upsert import upsert
+from wardscore.jobs.upsert import replace_keys
 from wardscore.jobs.validate import check_and_log
 from wardscore.operators.frames import from_rows
 from wardscore.operators.history import diff
@@ -63,11 +63,10 @@ def publish_if_sound(lake: Lakehouse, run: Run) -> GateOutcome:
     return GateOutcome(decision.hard_failures, decision.soft_failures, decision.warnings, not decision.is_blocked)
 
 
-def merge_year(table: Table, raw: FeedTables, year: int, now: datetime) -> None:
-    """Merge the scorecard of the rows loaded in `year` into a table that keeps one row per hospital and year."""
-    in_year = F.col("_ingest_ts").between(timestamp(datetime(year, 1, 1)), timestamp(datetime.max.replace(year=year)))
-    rows = scorecard.build_from_raw({feed: df.where(in_year) for feed, df in raw.items()}, timestamp(now))
-    upsert(table, rows, ["hospital_id", "year"], assume_unique=True)
+def merge_years(table: Table, raw: FeedTables, now: datetime, years: Sequence[int] | None = None) -> None:
+    """Merge a scorecard per year of loading, by default for every year, into a table keyed by hospital and year."""
+    with staged(scorecard.build_yearly(raw, timestamp(now), years)) as rows:
+        replace_keys(table, rows, rows, ["hospital_id", "year"])
 
 
 def publish_features(lake: Lakehouse, raw: FeedTables, dates: Sequence[date]) -> DataFrame:
@@ -95,14 +94,14 @@ def refresh_rating_benchmarks(table: Table, new_raw: DataFrame) -> set[str]:
         with staged(benchmarks.rating_benchmarks(hospitals)) as after:
             changed = table.partitions_of(diff(before, after, ["state", "hospital_id"], after.columns))
             if changed:
-                table.replace_partitions(after.where(F.col("state").isin(*changed)), changed, operation="refresh")
+                table.replace_partitions(after.where(F.col("state").isin(*changed)), changed)
     return changed
 
 
 def refresh_dashboard(lake: Lakehouse, check_log: DataFrame, state: str, now: datetime) -> DataFrame:
     """Replace the stored result of each dashboard tile, and list the tiles with their row counts.
 
-    The benchmarks hold every scorecard column, so all tiles read one version of that one table and
+    The benchmarks hold every scorecard column, so all tiles read the same files of that one table and
     cannot mix two builds.
     """
     build = lake.serving(BENCHMARKS).read()
@@ -120,5 +119,5 @@ def refresh_dashboard(lake: Lakehouse, check_log: DataFrame, state: str, now: da
     }
     writes = [partial(lake.tile(name).overwrite, rows) for name, rows in tiles.items()]
     written = zip(tiles, run_concurrently(lake.spark, writes), strict=True)
-    listing = [(name, position, version.rows_written) for position, (name, version) in enumerate(written, 1)]
+    listing = [(name, position, n_rows) for position, (name, n_rows) in enumerate(written, 1)]
     return from_rows(lake.spark, listing, "tile string, position int, n_rows bigint")

@@ -4,42 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardscore.operators.merge import matched, require_unique, unmatched
+from wardscore.operators.merge import require_unique, unmatched
 from wardscore.scratch import staged
-from wardscore.sources.table import Notes, Table, Version
+from wardscore.sources.table import Table
 
 
-def replace_keys(
-    table: Table, outdated: DataFrame, rows: DataFrame, keys: Sequence[str], *, notes: Notes | None = None
-) -> Version:
+def replace_keys(table: Table, outdated: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
     """Drop the stored rows whose key is in `outdated` and add `rows`, in one step.
 
-    Of a partitioned table, only the partitions that lose or gain a row are rewritten. Both frames
-    are used more than once, so they should be stored.
+    Only the files that lose a row are rewritten. Both frames are used more than once, so they should be stored.
     """
     if not table.exists():
-        return table.overwrite(rows, operation="create", notes=notes)
-    if table.partition_by is None:
-        merged = unmatched(table.read(), outdated, keys).unionByName(rows)
-        return table.overwrite(merged, operation="merge", notes=notes)
-    leaving = outdated if table.partition_by in keys else matched(table.read(), outdated, keys)
-    touched = table.partitions_of(leaving.select(table.partition_by).union(rows.select(table.partition_by)))
-    merged = unmatched(table.read(partitions=touched), outdated, keys).unionByName(rows)
-    return table.replace_partitions(merged, touched, operation="merge", notes=notes)
-
-
-def upsert(
-    table: Table, source: DataFrame, keys: Sequence[str], *, assume_unique: bool = False, notes: Notes | None = None
-) -> int:
+        table.overwrite(rows)
+        return
+    touched = table.files_with(outdated, keys)
+    table.replace_files(unmatched(table.read_files(touched), outdated, keys).unionByName(rows), touched)
+
+
+def upsert(table: Table, source: DataFrame, keys: Sequence[str], *, assume_unique: bool = False) -> int:
     """Create the table from `source`, or replace whole rows by key and insert the rest. Nothing is deleted.
 
     A source that repeats a key is refused, unless the caller vouches for it with `assume_unique`.
     Returns the number of source rows.
     """
     if assume_unique and not table.exists():
-        return table.overwrite(source, operation="create", notes=notes).rows_written
+        return table.overwrite(source)
     with staged(source) as rows:
         if not assume_unique:
             require_unique(rows, keys)
-        replace_keys(table, rows, rows, keys, notes=notes)
+        replace_keys(table, rows, rows, keys)
         return rows.count()

@@ -2,10 +2,10 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,6 +16,7 @@ Z_ORDER_BITS = 10
 Z_ORDER_SAMPLE_ROWS = 8192
 
 ROWS_PER_TASK = 250_000
+SAMPLE_ROWS_PER_FILE = 200
 
 
 def evenly_sized(df: DataFrame) -> DataFrame:
@@ -30,9 +31,52 @@ def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def grouped_by_partition(df: DataFrame, partition: str, order: Sequence[str] = ()) -> DataFrame:
-    """Few, sorted files per value of `partition`. Adaptive execution splits a large value over tasks."""
-    return df.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+def clustered_by_partition(df: DataFrame, partition: str, order: Sequence[str], rows_per_file: int) -> DataFrame:
+    """`cut_into_files` of about `rows_per_file` rows. This counts the rows of each partition at once."""
+    sizes = df.groupBy(_partition_name(partition)).count().collect()
+    return cut_into_files(df, partition, order, {value: math.ceil(n_rows / rows_per_file) for value, n_rows in sizes})
+
+
+def cut_into_files(
+    df: DataFrame, partition: str | None, order: Sequence[Column | str], n_files: Mapping[str | None, int]
+) -> DataFrame:
+    """Arrange a write so that each value of `partition` gets its `n_files` sorted files with disjoint ranges.
+
+    The boundaries are sampled within each partition. Its files go to consecutive tasks, so that no
+    two of them meet in one, while small partitions share tasks.
+    """
+    keys = [(F.col(key) if isinstance(key, str) else key).alias(f"key_{index}") for index, key in enumerate(order)]
+    placed = df.withColumn("_place", F.struct(_partition_name(partition).alias("partition"), *keys))
+    split = {value or "": count for value, count in n_files.items() if count > 1}
+    edges = F.from_json(F.lit(_file_edges(placed.select("_place"), split)), ArrayType(placed.schema["_place"].dataType))
+    file = _edges_below(F.col("_place"), edges, sum(split.values()).bit_length() or 1)
+
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(1, min(sum(n_files.values()), parallelism), *split.values())
+    dealt = placed.repartitionById(n_tasks, F.pmod(F.hash("_place.partition"), F.lit(n_tasks)) + file)
+    return dealt.sortWithinPartitions(*filter(None, [partition]), "_place").drop("_place")
+
+
+def _partition_name(partition: str | None) -> Column:
+    return F.coalesce(F.col(partition).cast("string"), F.lit("")) if partition else F.lit("")
+
+
+def _file_edges(places: DataFrame, n_files: Mapping[str, int]) -> str:
+    """The last `_place` of every file but each partition's last, as a sorted JSON array."""
+    if not n_files:
+        return "[]"
+    partition = F.col("_place.partition")
+
+    def of_partition(numbers: Mapping[str, int]) -> Column:
+        return F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>")[partition]
+
+    sizes = places.where(partition.isin(list(n_files))).groupBy(partition).count().collect()
+    strides = {value: max(1, n_rows // (SAMPLE_ROWS_PER_FILE * n_files[value])) for value, n_rows in sizes}
+    sample = places.where(F.pmod(F.xxhash64("_place"), of_partition(strides)) == 0)
+    share_so_far = F.cume_dist().over(Window.partitionBy(partition).orderBy("_place"))
+    filed = sample.withColumn("file", F.ceil(share_so_far * of_partition(n_files)))
+    lasts = filed.where(F.col("file") < of_partition(n_files)).groupBy(partition, "file").agg(F.max("_place").alias("last"))
+    return lasts.agg(F.to_json(F.sort_array(F.collect_list("last")))).first()[0]
 
 
 def separated_by(df: DataFrame, column: str) -> DataFrame:

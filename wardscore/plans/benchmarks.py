@@ -12,6 +12,7 @@ from wardscore.operators.ranking import NullPolicy, percentile_table, with_perce
 from wardscore.plans.scorecard import LOWER_IS_BETTER, OVERALL_EXPERIENCE, READMISSION_RATE, merit, metrics_long
 
 PEERS = ("state", "hospital_type")
+SIZED_PEERS = (*PEERS, "bed_count_band")
 
 # In smaller groups a percentile says too little to put a hospital on a list.
 MIN_PEERS = 10
@@ -114,17 +115,31 @@ def experience_quantiles(experience: DataFrame, accuracy: int = 2000) -> DataFra
     return sketched.select("hcahps_measure_id", "n_values", *quantiles)
 
 
-def size_band_benchmarks(
-    dimension: DataFrame, bed_reports: DataFrame, bands: Mapping[str, int] = SIZE_BANDS
-) -> DataFrame:
-    """Rating percentiles among peers that are also of a size, by each hospital's newest plausible report."""
+def with_size_band(hospitals: DataFrame, bed_reports: DataFrame, bands: Mapping[str, int] = SIZE_BANDS) -> DataFrame:
+    """Add `bed_count`, from each hospital's newest plausible report, and its `bed_count_band`."""
     plausible = bed_reports.where(F.col("bed_count") > 0).select(
         HOSPITAL_ID.value().alias("hospital_id"), "report_date", "report_id", "bed_count"
     )
     beds = latest_per_key(plausible, ["hospital_id"], ["report_date", "report_id"])
     largest_first = sorted(bands, key=bands.get, reverse=True)
     band = F.coalesce(*[F.when(F.col("bed_count") >= bands[name], name) for name in largest_first], F.lit("unknown"))
-    sized = dimension.join(beds, "hospital_id", "left").select(
-        "hospital_id", *PEERS, "bed_count", band.alias("bed_count_band"), "overall_rating"
+    sized = hospitals.join(beds.select("hospital_id", "bed_count"), "hospital_id", "left")
+    return sized.withColumn("bed_count_band", band)
+
+
+def size_band_benchmarks(
+    dimension: DataFrame, bed_reports: DataFrame, bands: Mapping[str, int] = SIZE_BANDS
+) -> DataFrame:
+    """Rating percentiles among peers that are also of a size."""
+    sized = with_size_band(dimension, bed_reports, bands)
+    ratings = sized.select("hospital_id", *PEERS, "bed_count", "bed_count_band", "overall_rating")
+    return with_peer_percentiles(ratings, RATING_PERCENTILE, peers=SIZED_PEERS)
+
+
+def size_band_percentiles(sized: DataFrame) -> DataFrame:
+    """Every metric of a scorecard `with_size_band`, ranked among peers of a size. Missing values tie above all."""
+    values = metrics_long(sized, ["hospital_id", *SIZED_PEERS])
+    ranked = with_percentile(values.withColumn("merit", merit()), [*SIZED_PEERS, "metric"], "merit")
+    return ranked.select(
+        *values.columns, F.col("percentile").alias("peer_percentile"), F.col("n_rows").alias("peer_group_size")
     )
-    return with_peer_percentiles(sized, RATING_PERCENTILE, peers=[*PEERS, "bed_count_band"])

@@ -10,7 +10,7 @@ from wardscore.functions.numbers import parse_number
 from wardscore.functions.text import is_withheld, key_text
 from wardscore.functions.times import elapsed_days
 from wardscore.operators.frames import labelled_union, union_all
-from wardscore.operators.latest import top_per_group
+from wardscore.operators.latest import latest_per_key, top_per_group
 from wardscore.operators.merge import matched
 from wardscore.plans import scorecard, silver
 from wardscore.plans.quality import MAX_AGE_DAYS
@@ -120,11 +120,13 @@ def scorecard_lineage(raw: FeedTables) -> DataFrame:
 
     def contributors(feed: Feed) -> DataFrame:
         measures = [measure for measure in scorecard.MEASURES if measure.feed is feed]
-        on_scorecard = scorecard.rows_of(measures, feed)
-        winners = silver.newest(feed, raw[feed], needed=[measure.source for measure in measures])
-        copies = silver.typed(feed, raw[feed], keep=["_source_file"], needed=()).where(on_scorecard)
-        first_files = top_per_group(copies, feed.keys, [*map(F.desc, silver.RECENCY), "_source_file"], 1)
-        traced = winners.where(on_scorecard).join(first_files.select(*feed.keys, "_source_file"), list(feed.keys))
+        needed = [measure.source for measure in measures]
+        rows = silver.typed(feed, raw[feed], keep=["_source_file"], needed=needed).where(scorecard.rows_of(measures, feed))
+        content = F.struct(*[name for name in feed.attributes if name in rows.columns])
+        loads = rows.groupBy(*feed.keys, *silver.RECENCY).agg(
+            F.max(content).alias("content"), F.min("_source_file").alias("_source_file")
+        )
+        traced = latest_per_key(loads, feed.keys, silver.RECENCY).select("*", "content.*")
         values = [measure.value().cast("double").alias(measure.column) for measure in measures]
         return traced.unpivot(["hospital_id", *silver.RECENCY, "_source_file"], values, "metric", "value")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardscore.feeds import HOSPITAL_ID, READMISSIONS, Feed, FeedTables, source_columns
 from wardscore.functions.numbers import parse_whole
 from wardscore.functions.text import is_withheld
-from wardscore.operators.checks import exceeds_share, run_checks, volume_check
+from wardscore.operators.checks import WARN, exceeds_share, run_checks, volume_check
 from wardscore.operators.frames import labelled_union
 from wardscore.plans.quality import MAX_MISSING_RATES
 
@@ -215,6 +215,22 @@ def volume_checks(raw: FeedTables, tolerance: float = VOLUME_TOLERANCE) -> DataF
     return volume_check(sizes, ["table_name"], "_batch_id", tolerance)
 
 
+def volume_results(raw: FeedTables) -> DataFrame:
+    """One check result per raw table: the size of its last batch against the one before. An empty table passes."""
+
+    def result(feed: Feed) -> DataFrame:
+        detail = F.concat_ws(" after ", F.concat("n_rows", F.lit(" rows")), "previous_rows")
+        return volume_checks({feed: raw[feed]}).agg(
+            F.lit("volume(_batch_id)").alias("check_name"),
+            F.lit(WARN).alias("severity"),
+            F.coalesce(F.max_by("result", "_batch_id"), F.lit("pass")).alias("result"),
+            F.lit(0).cast("long").alias("rows_failed"),
+            F.coalesce(F.max_by(detail, "_batch_id"), F.lit("no rows")).alias("detail"),
+        )
+
+    return labelled_union({feed.raw_table: result(feed) for feed in raw}, "table_name")
+
+
 def missing_rates_by_batch(raw: DataFrame, limit: float = MAX_MISSING_RATES) -> DataFrame:
     """The null-rate check on readmission rates per batch and measure, with withheld rates counted apart."""
     rate = READMISSIONS.field("predicted_readmission_rate")

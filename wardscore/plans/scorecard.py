@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.feeds import CARE, DIRECTORY, EXPERIENCE, READMISSIONS, Feed, FeedTables
+from wardscore.feeds import CARE, DIRECTORY, EXPERIENCE, HOSPITAL_ID, READMISSIONS, Feed, FeedTables
 from wardscore.functions.numbers import parse_number, rounded_mean
 from wardscore.operators.frames import conform
 from wardscore.plans import silver
@@ -127,8 +127,30 @@ def build_from_raw(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """`build` straight from raw history, curating only the rows and columns that the scorecard uses."""
-    needed = {"overall_rating", *[measure.source for measure in measures]}
-    return build(silver.current(raw, per=per, needed=needed), built_at, measures=measures, per=per, keep=keep)
+    curated = silver.current(raw, per=per, needed=_sources(measures))
+    return build(curated, built_at, measures=measures, per=per, keep=keep)
+
+
+def build_for_state(raw: FeedTables, built_at: Column, state: str, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+    """`build_from_raw` for one state. The measure rows of other hospitals are dropped before they are curated."""
+    curated = {DIRECTORY: silver.hospitals(raw[DIRECTORY]).where(F.col("state") == state)}
+    in_state = curated[DIRECTORY].select("hospital_id")
+    for feed in feeds_of(measures):
+        rows = raw[feed].join(in_state, HOSPITAL_ID.value() == F.col("hospital_id"), "left_semi")
+        curated[feed] = silver.newest(feed, rows, needed=_sources(measures))
+    return build(curated, built_at, measures=measures)
+
+
+def build_yearly(raw: FeedTables, built_at: Column, years: Sequence[int] | None = None) -> DataFrame:
+    """A scorecard from the rows loaded in each of `years`, by default in every year, all from one scan."""
+    year = F.year("_ingest_ts")
+    wanted = F.lit(True) if years is None else year.isin(list(years))
+    by_year = {feed: rows.where(wanted).withColumn("load_year", year) for feed, rows in raw.items()}
+    return build_from_raw(by_year, built_at, per=["load_year"]).drop("load_year")
+
+
+def _sources(measures: Sequence[Measure]) -> set[str]:
+    return {"overall_rating", *[measure.source for measure in measures]}
 
 
 def build_base(dimension: DataFrame, built_at: Column) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wardscore.feeds import DIRECTORY, Feed, FeedTables
 from wardscore.functions.times import timestamp
-from wardscore.operators.frames import union_all
 from wardscore.operators.latest import latest_per_key
 
 # Of two rows with one key the later by these columns wins; the feed's fields break what ties remain.
@@ -78,22 +77,27 @@ def with_state(measures: DataFrame, dimension: DataFrame) -> DataFrame:
     return joined.select(*[name for name in measures.columns if name not in RECENCY], "state", *RECENCY)
 
 
-def rejects(feed: Feed, raw: DataFrame) -> DataFrame:
-    """What curation drops, as a JSON `record` with a `reason`.
+def sift(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The winners and the rejects of a feed from one scan and one shuffle. Rejects have a `reason` and a JSON `record`.
 
     'bad_key' is a raw row with a key part that is missing or cannot be typed. 'no_state' is a
     hospital's winning directory row, already cleaned, that has no state.
     """
-    keyless = raw.where(~has_key(feed)).select(
-        F.lit("bad_key").alias("reason"),
-        feed.field("hospital_id").value().alias("hospital_id"),
-        F.to_json(F.struct(*feed.raw_columns, "_source_file")).alias("record"),
-        *RECENCY,
-    )
-    if feed is not DIRECTORY:
-        return keyless
-    stateless = newest(feed, raw).where(~has_state())
-    record = F.to_json(F.struct(*feed.keys, *feed.attributes))
-    return union_all(
-        [keyless, stateless.select(F.lit("no_state").alias("reason"), "hospital_id", record.alias("record"), *RECENCY)]
-    )
+    # A row without a key gets a number of its own, so that it competes with no other.
+    keyless = {"record": F.to_json(F.struct(*feed.raw_columns, "_source_file")), "_row": F.monotonically_increasing_id()}
+    marked = raw.withColumns({name: F.when(~has_key(feed), value) for name, value in keyless.items()})
+    rows = latest_per_key(typed(feed, marked, keep=list(keyless)), [*feed.keys, "_row"], RECENCY)
+    stateless = ~has_state() if feed is DIRECTORY else F.lit(False)
+    reason = F.when(F.col("_row").isNotNull(), "bad_key").when(stateless, "no_state")
+    record = F.coalesce("record", F.when(stateless, F.to_json(F.struct(*feed.keys, *feed.attributes))))
+    return rows.withColumns({"reason": reason, "record": record}).drop("_row")
+
+
+def accepted(sifted: DataFrame) -> DataFrame:
+    """The curated rows among those of `sift`."""
+    return sifted.where(F.col("reason").isNull()).drop("reason", "record")
+
+
+def rejected(sifted: DataFrame) -> DataFrame:
+    """What curation drops among the rows of `sift`."""
+    return sifted.dropna(subset="reason").select("reason", "hospital_id", "record", *RECENCY)

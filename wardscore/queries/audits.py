@@ -61,7 +61,8 @@ def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that curation sets aside, each with its reason and its content as JSON."""
-    return raw_audits.per_raw_table(Views(spark, data_dir).raw_tables(), silver.rejects)
+    raw = Views(spark, data_dir).raw_tables()
+    return raw_audits.per_raw_table(raw, lambda feed, rows: silver.rejected(silver.sift(feed, rows)))
 
 
 def measure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

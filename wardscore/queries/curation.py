@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscore.feeds import CARE, DIRECTORY, EXPERIENCE, FEEDS, READMISSIONS, Feed
-from wardscore.jobs.curate import curate, curate_all, merge_batches_in_order, merge_new_rows
+from wardscore.feeds import CARE, DIRECTORY, EXPERIENCE, FEEDS, MEASURE_FEEDS, READMISSIONS, Feed
+from wardscore.jobs.curate import curate, curate_all, fold_winners, merge_batches_in_order, merge_new_rows
 from wardscore.jobs.maintain import compact_curated
 from wardscore.jobs.run import Run
 from wardscore.jobs.upsert import upsert
-from wardscore.operators.frames import labelled_union, union_all
+from wardscore.operators.frames import labelled_union
+from wardscore.operators.layout import clustered
 from wardscore.operators.merge import with_merge_action
 from wardscore.plans import silver, trends
 from wardscore.queries.defaults import CUTOFFS, PAST_MOMENT, RUN, YEAR_END
 from wardscore.queries.views import Views
-from wardscore.scratch import materialize
-from wardscore.session import run_concurrently
+from wardscore.scratch import materialize_all
 from wardscore.sources.lakehouse import Lakehouse
 
 
@@ -53,6 +54,18 @@ def silver_care_measure(spark: SparkSession, data_dir: str, run: Run = RUN) -> D
     return _curated(spark, data_dir, CARE, run)
 
 
+def silver_named_measures(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
+    """Store the three measure tables with each row's controlled name, and list their keys and names."""
+    views, lake = Views(spark, data_dir), Lakehouse.scratch(spark)
+    curate_all(lake, views.raw_tables(), run.now, views.vocabulary())
+    stored = {
+        feed.curated_table: rows.withColumnsRenamed({feed.measure_id: "measure_id", feed.measure_name: "measure_name"})
+        for feed, rows in lake.curated_tables(MEASURE_FEEDS).items()
+    }
+    names = ("measure_name", "standard_name", "is_mapped")
+    return labelled_union(stored, "table_name").select("table_name", *READMISSIONS.keys, "state", *names, "_batch_id")
+
+
 def silver_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = YEAR_END, run: Run = RUN) -> DataFrame:
     """Create the curated tables from the loads before `cutoff`, merge a full refresh in and compact them.
 
@@ -85,11 +98,12 @@ def silver_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = YEAR_E
 def readmission_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = YEAR_END) -> DataFrame:
     """Merge the readmissions loaded since `cutoff` into a table of the earlier ones, and label each row's fate."""
     raw = Views(spark, data_dir).raw(READMISSIONS)
-    table, keys = Lakehouse.scratch(spark).curated(READMISSIONS), READMISSIONS.keys
-    earlier = silver.newest(READMISSIONS, silver.loaded_before(raw, cutoff))
-    later = silver.newest(READMISSIONS, silver.loaded_since(raw, cutoff))
-    _, source = run_concurrently(spark, [lambda: table.overwrite(earlier), lambda: materialize(later, "source")])
-    target = table.read()
+    keys = READMISSIONS.keys
+    table = Lakehouse.scratch(spark).table("silver/readmissions", arrange=partial(clustered, columns=keys))
+    loads = {"target": silver.loaded_before(raw, cutoff), "source": silver.loaded_since(raw, cutoff)}
+    winners = {side: silver.newest(READMISSIONS, rows) for side, rows in loads.items()}
+    target, source = materialize_all(winners, "winners").values()
+    table.overwrite(target)
     upsert(table, source, keys)
     return with_merge_action(table.read(), target, source, keys)
 
@@ -99,7 +113,7 @@ def merge_with_watermark(spark: SparkSession, data_dir: str, cutoffs: Sequence[d
     raw, lake = Views(spark, data_dir).raw(EXPERIENCE), Lakehouse.scratch(spark)
     for run_no, visible in enumerate(_growing(raw, cutoffs), 1):
         merge_new_rows(lake, EXPERIENCE, visible, run_no)
-    return lake.incremental(EXPERIENCE).read().drop(lake.bucket_column)
+    return fold_winners(lake, EXPERIENCE)
 
 
 def merge_history(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
@@ -110,22 +124,20 @@ def merge_history(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFra
 def silver_versions(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS, run: Run = RUN
 ) -> DataFrame:
-    """Refresh the stored dimension at each cutoff and at the end, then read every version of it back."""
+    """Refresh the stored dimension at each cutoff and at the end, and log what it holds after each refresh."""
     raw, lake = Views(spark, data_dir).raw(DIRECTORY), Lakehouse.scratch(spark)
-    for visible in _growing(raw, cutoffs):
+    table, log = lake.curated(DIRECTORY), lake.table("audit/dimension_refreshes")
+    for number, visible in enumerate(_growing(raw, cutoffs)):
         curate(lake, DIRECTORY, visible, run.now)
-    table = lake.curated(DIRECTORY)
-    contents = [
-        table.read(version=version.number).agg(
-            F.lit(version.number).cast("long").alias("version"),
-            F.lit(version.operation).alias("operation"),
+        contents = table.read().agg(
+            F.lit(number).cast("long").alias("version"),
+            F.lit("merge" if number else "create").alias("operation"),
             F.count("*").alias("n_hospitals"),
             F.count("overall_rating").alias("n_rated"),
             F.max("_ingest_ts").alias("newest_ts"),
         )
-        for version in table.history()
-    ]
-    return union_all(contents)
+        log.append(contents)
+    return log.read()
 
 
 def as_of_snapshot(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardscore.feeds import DIRECTORY
 from wardscore.jobs.publish import publish_ranked, refresh_dashboard
 from wardscore.jobs.run import Run
-from wardscore.plans import benchmarks, quality_log, reports
+from wardscore.plans import benchmarks, quality_log, reports, scorecard
 from wardscore.plans.scorecard import OVERALL_EXPERIENCE, READMISSION_RATE
 from wardscore.queries.defaults import RUN, STATE
 from wardscore.queries.views import Views
@@ -62,7 +62,9 @@ def readmission_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_lookup(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
     """List one state's hospitals with rating, readmissions, patient experience and peer percentile."""
-    rows = Views(spark, data_dir).scorecard([READMISSION_RATE, OVERALL_EXPERIENCE]).where(F.col("state") == state)
+    measures = [READMISSION_RATE, OVERALL_EXPERIENCE]
+    raw = Views(spark, data_dir).raw_tables([DIRECTORY, *scorecard.feeds_of(measures)])
+    rows = scorecard.build_for_state(raw, F.lit(None), state, measures)
     return reports.hospital_lookup(benchmarks.with_peer_percentiles(rows, benchmarks.RATING_PERCENTILE), state)
 
 

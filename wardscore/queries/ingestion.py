@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardscore.feeds import DIRECTORY, FEEDS, READMISSIONS, Feed, source_columns
 from wardscore.jobs.ingest import copy_history, ingest, replay
 from wardscore.plans import deliveries, raw_audits
-from wardscore.scratch import scratch_folder
+from wardscore.scratch import materialize, scratch_folder
 from wardscore.sources import landing
 from wardscore.sources.inputs import Inputs
 from wardscore.sources.lakehouse import Lakehouse
@@ -54,12 +54,21 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("table_rows", table_rows).where(F.col("status").isNotNull())
 
 
+def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivery once, then count the records that the stored raw tables lack and the rows they have extra."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)
+    downloads = inputs.downloads()
+    copy_history(lake, inputs)
+    outcomes = ingest(lake, downloads)
+    return deliveries.verification(downloads, lake.raw_tables(), outcomes)
+
+
 def batch_replay(spark: SparkSession, data_dir: str, feed: Feed = READMISSIONS) -> DataFrame:
     """Replace the batches that were sent again in a copy of a raw table, and show each before and after."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)
     downloads = inputs.downloads()
     copy_history(lake, inputs, [feed])
-    before = lake.raw(feed).read().groupBy("_batch_id").agg(F.count("*").alias("rows_before"))
+    before = materialize(lake.raw(feed).read().groupBy("_batch_id").agg(F.count("*").alias("rows_before")), "batches")
     replayed = F.col("_batch_id").isin(replay(lake, feed, downloads))
     after = (
         lake.raw(feed)

@@ -31,7 +31,8 @@ def layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store patient experience clustered by state and hospital, and show how many files each state spans."""
     table = Lakehouse.scratch(spark).curated(EXPERIENCE)
-    table.overwrite(Views(spark, data_dir).measures_with_state(EXPERIENCE).withColumn("_silver_ts", timestamp(RUN.now)))
+    with staged(Views(spark, data_dir).measures_with_state(EXPERIENCE)) as rows:
+        table.overwrite(rows.withColumn("_silver_ts", timestamp(RUN.now)))
     runs = table.read().groupBy("state", "hospital_id", "_metadata.file_name").count()
     return runs.groupBy("state").agg(
         F.sum("count").alias("n_rows"),
@@ -49,5 +50,5 @@ def compact_zorder(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFr
     table = Lakehouse.scratch(spark).table(f"gold/{SCORECARD}", "state", by_batch)
     with staged(rows) as stored:
         table.overwrite(stored)
-    maintain.compact(table, SERVING_ORDER, z_order=True)
+    maintain.compact(table, SERVING_ORDER, z_order=True, everything=True)
     return table.read().select(*benchmarks.IDENTITY, "_gold_ts", "_source_batch_id")

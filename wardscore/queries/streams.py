@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.feeds import CARE, DIRECTORY, READMISSIONS, Feed, FeedTables
+from wardscore.jobs.curate import fold_winners
+from wardscore.plans import silver
 from wardscore.queries.defaults import RUN, WAVES
 from wardscore.queries.views import Views
 from wardscore.scratch import materialize
@@ -61,7 +63,7 @@ def stream_silver_hospital(spark: SparkSession, data_dir: str, waves: int = WAVE
     raw, lake = Views(spark, data_dir).raw_tables([DIRECTORY]), Lakehouse.scratch(spark)
     for streams in _arrivals(lake, raw, waves):
         curate.curate_stream(lake, DIRECTORY, streams[DIRECTORY]).awaitTermination()
-    return curate.current_rows(lake, DIRECTORY)
+    return fold_winners(lake, DIRECTORY).where(silver.has_state())
 
 
 def stream_readmission_validation(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:

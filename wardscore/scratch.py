@@ -51,11 +51,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _written_to(df, scratch_folder(df.sparkSession, label))
 
 
+def _all_written_to(frames: Mapping[Key, DataFrame], folder: str) -> dict[Key, DataFrame]:
+    writes = [partial(_written_to, df, f"{folder}/{number}") for number, df in enumerate(frames.values())]
+    return dict(zip(frames, run_concurrently(_session_of(frames), writes), strict=True))
+
+
+def _session_of(frames: Mapping[Key, DataFrame]) -> SparkSession:
+    return next(iter(frames.values())).sparkSession
+
+
 def materialize_all(frames: Mapping[Key, DataFrame], label: str) -> dict[Key, DataFrame]:
     """`materialize` several frames of one session side by side."""
-    spark = next(iter(frames.values())).sparkSession
-    stored = run_concurrently(spark, [partial(materialize, df, label) for df in frames.values()])
-    return dict(zip(frames, stored, strict=True))
+    return _all_written_to(frames, scratch_folder(_session_of(frames), label))
 
 
 @contextmanager
@@ -65,6 +72,14 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(df, f"{folder}/rows")
 
 
+@contextmanager
+def staged_all(frames: Mapping[Key, DataFrame]) -> Iterator[dict[Key, DataFrame]]:
+    """`staged` for several frames of one session side by side."""
+    spark = _session_of(frames)
+    with files.temporary_folder(spark, _scratch_root(spark)) as folder:
+        yield _all_written_to(frames, folder)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """For a job of many steps: a function that materializes a step until the block ends.

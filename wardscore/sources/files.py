@@ -69,11 +69,36 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def usage(spark: SparkSession, folder: str) -> Usage:
-    """The data files in a folder that Spark wrote, leaving out its success marker."""
+    """The data files in a folder that Spark wrote, leaving out markers and checksums."""
     file_system, location = _resolve(spark, folder)
+    listed = file_system.listStatus(location)
+    sizes = [status.getLen() for status in listed if not status.getPath().getName().startswith((".", "_"))]
+    return Usage(len(sizes), sum(sizes))
+
+
+def total_below(spark: SparkSession, path: str) -> Usage:
+    """All files at or below a path."""
+    file_system, location = _resolve(spark, path)
     summary = file_system.getContentSummary(location)
-    n_markers = int(file_system.exists(location.suffix("/_SUCCESS")))
-    return Usage(summary.getFileCount() - n_markers, summary.getLength())
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def merge_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move all that a folder holds into another one, with as few renames as will do."""
+    file_system, location = _resolve(spark, target)
+    if not file_system.isDirectory(location):
+        move(spark, source, target)
+        return
+    for name in list_names(spark, source):
+        merge_folder(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -89,11 +114,5 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. Raises `FileExistsError` rather than replace one."""
-    file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    with closing(file_system.create(draft)) as stream:
-        stream.write(text.encode())
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())

@@ -6,10 +6,9 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardscore.feeds import FEEDS, Feed, FeedTables
-from wardscore.operators.layout import clustered, evenly_sized, grouped_by_partition
+from wardscore.operators.layout import clustered, clustered_by_partition, evenly_sized
 from wardscore.scratch import scratch_folder
 from wardscore.sources.raw_table import RawTable
 from wardscore.sources.table import Table
@@ -42,12 +41,13 @@ def serving_order(columns: Sequence[str]) -> list[str]:
 class Lakehouse:
     """The raw (bronze), curated (silver) and serving (gold) tables, with their logs and models.
 
-    `buckets` is the number of parts into which frequently merged tables are split by hospital.
+    A state's part of a curated or serving table is written in files of about `rows_per_file` rows.
+    A merge rewrites whole files, so fewer rows per file make small merges cheaper.
     """
 
     spark: SparkSession
     root: str
-    buckets: int = 8
+    rows_per_file: int = 4_000_000
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -68,34 +68,20 @@ class Lakehouse:
         return RawTable(self.spark, self.folder(f"bronze/{feed.raw_table}"), "_batch_id")
 
     def curated(self, feed: Feed) -> Table:
-        """One typed row per key, clustered by state and hospital."""
-
-        def arrange(rows: DataFrame) -> DataFrame:
-            return clustered(rows, cluster_columns(rows.columns, feed.keys))
-
-        return self.table(f"silver/{feed.curated_table}", arrange=arrange)
+        """One typed row per key, in a folder per state and a file per range of hospitals."""
+        return self._by_state(f"silver/{feed.curated_table}", lambda columns: cluster_columns(columns, feed.keys))
 
     def incremental(self, feed: Feed) -> Table:
-        """The winning row per key for jobs that merge often, which rewrite only the buckets they touch."""
-        arrange = partial(grouped_by_partition, partition=self.bucket_column, order=feed.keys)
-        return self.table(f"silver/{feed.curated_table}_incremental", self.bucket_column, arrange)
+        """For jobs that merge often: the winning rows of each merge, appended, of which the newest per key counts."""
 
-    @property
-    def bucket_column(self) -> str:
-        """The name holds the bucket count, so a table made with another count refuses new rows."""
-        return f"_bucket_of_{self.buckets}"
+        def arrange(rows: DataFrame) -> DataFrame:
+            return rows.sortWithinPartitions(*feed.keys)
 
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the bucket of each row's hospital."""
-        return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64("hospital_id"), F.lit(self.buckets)))
+        return self.table(f"silver/{feed.curated_table}_incremental", arrange=arrange)
 
     def serving(self, name: str) -> Table:
         """Partitioned by state, and written compact: each file holds its own range of year and hospital."""
-
-        def arrange(rows: DataFrame) -> DataFrame:
-            return clustered(rows, ["state", *serving_order(rows.columns)])
-
-        return self.table(f"gold/{name}", "state", arrange)
+        return self._by_state(f"gold/{name}", serving_order)
 
     def features(self) -> Table:
         """Point-in-time snapshots of the scorecard's metrics, one partition per date."""
@@ -122,6 +108,14 @@ class Lakehouse:
         """One row per run, table and check."""
         return self.table("audit/dq_run_log", "batch_id")
 
+    def earlier_check_log(self) -> Table:
+        """Check results that were logged elsewhere, before this lakehouse existed."""
+        return self.table("audit/dq_run_log_earlier")
+
+    def check_reports(self) -> Table:
+        """The log rows of each full quality run, with samples of the hospitals that failed."""
+        return self.table("audit/dq_run_reports", "batch_id", evenly_sized)
+
     def failed_rows(self) -> Table:
         """The rows behind each failed check of each run."""
         return self.table("audit/dq_failed_rows", "batch_id")
@@ -131,3 +125,9 @@ class Lakehouse:
 
     def curated_tables(self, feeds: Iterable[Feed] = FEEDS) -> FeedTables:
         return {feed: self.curated(feed).read() for feed in feeds}
+
+    def _by_state(self, name: str, order: Callable[[Sequence[str]], Sequence[str]]) -> Table:
+        def arrange(rows: DataFrame) -> DataFrame:
+            return clustered_by_partition(rows, "state", order(rows.columns), self.rows_per_file)
+
+        return self.table(name, "state", arrange)

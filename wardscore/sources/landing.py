@@ -1,74 +1,59 @@
 """The landing folder, where downloads are kept as the CSV files they arrived as.
 
-Files are named after their `file_id`, because publishers reuse file names. The other facts about a
-file stay in the downloads table and are joined back when it is read.
+A file lies in a folder `file_id=<id>`, because publishers reuse file names, and has one line feed
+added by Spark's writer. The other facts about it stay in the downloads table and are joined back.
 """
 
-import uuid
-from collections.abc import Iterator
 from datetime import datetime
-from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.errors import MissingTableError
 from wardscore.functions.times import timestamp
+from wardscore.operators.merge import unmatched
 from wardscore.sources import files
 
-# A file lies at `<id>.csv` or, if Spark's writer made it, at `file_id=<id>/part-...`.
-_FILE_ID_IN_PATH = r"[/=](-?[0-9]+)(?:\.csv|/part-[^/]*)$"
-
 _READ_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
 
-def land(downloads: DataFrame, folder: str) -> None:
-    """Write each successful download to `folder`, from the executors. No reader ever sees half a file.
-
-    Spark's writer reaches every file system, but needs a folder per file. On a mounted file system
-    that is ten times slower than writing the files directly, so they are written directly there.
-    """
-    arrived = downloads.select("file_id", "csv_text").dropna()
-    files.ensure_folder(downloads.sparkSession, folder)
-    scheme, _, local_path = files.absolute(downloads.sparkSession, folder).partition(":")
-    if scheme == "file":
-        _write_to_mount(arrived, local_path)
-    else:
-        arrived.write.partitionBy("file_id").mode("append").text(folder)
-
-
-def _write_to_mount(arrived: DataFrame, folder: str) -> None:
-    """A file gets its name only once it is complete, and a repeated task writes the same bytes again."""
+def _file_id() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"/file_id=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint").alias("file_id")
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft = Path(folder, f".draft-{uuid.uuid4().hex}")
-        for batch in batches:
-            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"], strict=True):
-                draft.write_bytes(text.as_buffer())
-                draft.replace(draft.with_name(f"{file_id}.csv"))
-            yield batch.select(["file_id"])
 
-    arrived.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
-
-
-def _with_file_facts(texts: DataFrame, downloads: DataFrame) -> DataFrame:
-    """A file that nothing is known about fails the job, since a stream would otherwise skip it for good."""
-    file_id = F.regexp_extract("_metadata.file_path", _FILE_ID_IN_PATH, 1).try_cast("bigint")
-    landed = texts.select(file_id.alias("file_id"), F.col("value").alias("csv_text"))
-    unknown = F.raise_error(F.format_string("landed file %s is not in the downloads table", "file_id"))
-    described = landed.join(downloads.drop("csv_text"), "file_id", "left")
-    return described.withColumn("batch_id", F.coalesce("batch_id", unknown))
+def land(downloads: DataFrame, folder: str) -> None:
+    """Write each successful download that `folder` does not hold yet. No reader ever sees half a file."""
+    spark = downloads.sparkSession
+    files.ensure_folder(spark, folder)
+    landed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(_file_id())
+    new = unmatched(downloads.select("file_id", "csv_text").dropna(), landed, ["file_id"])
+    new.repartition("file_id").write.partitionBy("file_id").mode("append").text(folder)
+
+
+def _with_file_facts(texts: DataFrame, downloads: DataFrame, how: str) -> DataFrame:
+    """A file without its download, or a download without its file, fails the job rather than be skipped."""
+
+    def required(name: str, complaint: str) -> Column:
+        return F.coalesce(name, F.raise_error(F.format_string(complaint, "file_id")))
+
+    landed = texts.select(_file_id(), F.left("value", F.length("value") - 1).alias("csv_text"))
+    return landed.join(downloads.drop("csv_text"), "file_id", how).withColumns(
+        {
+            "batch_id": required("batch_id", "landed file %s is not in the downloads table"),
+            "csv_text": required("csv_text", "download %s is missing from the landing folder"),
+        }
+    )
 
 
 def read_landed(downloads: DataFrame, folder: str) -> DataFrame:
-    """The downloads that lie in `folder`, with `csv_text` read from their files."""
-    return _with_file_facts(downloads.sparkSession.read.text(folder, **_READ_OPTIONS), downloads)
+    """The successful downloads, with `csv_text` read from their files. `folder` must hold exactly those."""
+    texts = downloads.sparkSession.read.text(folder, **_READ_OPTIONS)
+    return _with_file_facts(texts, downloads.dropna(subset="csv_text"), "full")
 
 
 def stream_landed(downloads: DataFrame, folder: str) -> DataFrame:
-    """`read_landed` as a stream that yields each file once, when it appears."""
-    return _with_file_facts(downloads.sparkSession.readStream.text(folder, **_READ_OPTIONS), downloads)
+    """The downloads as a stream that yields each one once, when its file appears in `folder`."""
+    return _with_file_facts(downloads.sparkSession.readStream.text(folder, **_READ_OPTIONS), downloads, "left")
 
 
 def downloads_from_csv(spark: SparkSession, folder: str, batch_id: str, landed_at: datetime) -> DataFrame:

@@ -1,13 +1,16 @@
 """A raw table whose earlier history may stay where it already lies."""
 
+import hashlib
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators.frames import normalize_names
 from wardscore.sources import files
-from wardscore.sources.table import Notes, PartitionValues, Table, Version
+from wardscore.sources.table import Notes, PartitionValues, Table
 
-_PATH, _BATCHES = "linked_path", "linked_batches"
+_PATH, _REPLACED = "linked_path", "replaced_batches"
 
 
 class RawTable(Table):
@@ -17,26 +20,33 @@ class RawTable(Table):
     """
 
     def link(self, path: str) -> None:
-        """Create the table over the load history at `path`. That is never written to, and must stay as it is."""
+        """Create the table over the load history at `path`. That is never written to, and is read as it grows."""
         history = normalize_names(self.spark.read.parquet(path))
-        notes = {_PATH: files.absolute(self.spark, path), _BATCHES: sorted(self.partitions_of(history))}
-        self._publish(Version(0, "link", 0, history.schema.jsonValue(), [], notes))
-
-    def partitions(self) -> set[str | None]:
-        return {batch or "" for batch in super().partitions()}.union(self.notes().get(_BATCHES, ()))
-
-    def read(self, *, version: int | None = None, partitions: PartitionValues | None = None) -> DataFrame:
-        state = self.version(version)
-        own = super().read(version=state.number, partitions=partitions).fillna({self.partition_by: ""})
-        batches = [batch for batch in state.notes.get(_BATCHES, ()) if partitions is None or batch in partitions]
-        if not batches:
-            return own
-        history = normalize_names(self.spark.read.parquet(state.notes[_PATH]))
-        return own.unionByName(history.where(F.col(self.partition_by).isin(batches)))
-
-    def replace_partitions(
-        self, rows: DataFrame, values: PartitionValues, *, operation: str = "replace", notes: Notes | None = None
-    ) -> Version:
-        still_linked = [batch for batch in self.notes().get(_BATCHES, ()) if batch not in values]
-        notes = {**(notes or {}), _BATCHES: still_linked}
-        return super().replace_partitions(rows, values, operation=operation, notes=notes)
+        self.create(history.schema, notes={_PATH: files.absolute(self.spark, path)})
+
+    def held(self, batch_ids: Collection[str]) -> set[str]:
+        """Those of the batches that have rows, of their own or in the linked history."""
+        own = {batch or "" for batch in self.partitions()}.intersection(batch_ids)
+        history = self._linked_rows(batch_ids)
+        return own if history is None else own | self.partitions_of(history)
+
+    def fingerprint(self) -> str:
+        """A digest of the table's file names and of the linked history's size, which changes with its rows."""
+        linked = self.notes().get(_PATH)
+        facts = sorted(self.read().inputFiles()), linked and files.total_below(self.spark, linked)
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+    def read(self, *, partitions: PartitionValues | None = None) -> DataFrame:
+        own, history = super().read(partitions=partitions).fillna({self.partition_by: ""}), self._linked_rows(partitions)
+        return own if history is None else own.unionByName(history)
+
+    def replace_partitions(self, rows: DataFrame, values: PartitionValues, *, notes: Notes | None = None) -> int:
+        replaced = sorted({*self.notes().get(_REPLACED, ()), *(batch or "" for batch in values)})
+        return super().replace_partitions(rows, values, notes={**(notes or {}), _REPLACED: replaced})
+
+    def _linked_rows(self, batch_ids: PartitionValues | None) -> DataFrame | None:
+        notes, batch = self.notes(), F.col(self.partition_by)
+        if _PATH not in notes:
+            return None
+        history = normalize_names(self.spark.read.parquet(notes[_PATH])).where(~batch.isin(notes.get(_REPLACED, [])))
+        return history if batch_ids is None else history.where(batch.isin([value or "" for value in batch_ids]))

@@ -1,61 +1,53 @@
-"""A Parquet table whose writes become visible all at once.
+"""A table is a plain Parquet folder that holds its current rows and no others.
 
-Overwriting a Parquet folder destroys it if the job fails, and always if the job also reads it. So
-every write goes to a new folder, and only when Spark has finished is a small version file added
-that lists the folders making up the table. Nothing is ever deleted, and old versions stay readable.
+Overwriting a Parquet folder destroys it if the job fails, and always if the job also reads it. So Spark
+writes to a staging folder beside the table, and only the finished files are swapped in, by renaming.
+A swap that was interrupted is completed by whoever opens the table next. Replaced files are not deleted.
 
-    <path>/write=v3-1f2e3d4c/state=VA/part-00000.parquet
-    <path>/_versions/00000003.json
+    gold/scorecard/state=VA/part-00000.parquet
+    gold/scorecard/_table.json                      the columns, and what jobs have noted
+    gold/_swaps/scorecard/retired-<time>/old/       replaced files, for a retention policy to expire
 
-A table has one writer at a time.
+A table has one writer at a time. A read that overlaps a swap may fail and must be repeated.
 """
 
 import json
 import uuid
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from threading import RLock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardscore.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from wardscore.errors import MissingTableError, SchemaMismatchError
+from wardscore.operators.merge import matched
 from wardscore.sources import files
 
-# Spark's folder name for a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 Notes = Mapping[str, str | int | list[str]]
 PartitionValues = Collection[str | None]
 
+# Spark's folder name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-@dataclass(frozen=True)
-class Version:
-    """The state of a table after one write. `notes` carry a job's progress from version to version."""
+# Parquet files alone cannot tell the type of a partition column, or the columns of an empty table.
+_DESCRIPTION = "_table.json"
+_WHOLE_TABLE = ""
 
-    number: int
-    operation: str
-    rows_written: int
-    schema: dict
-    folders: list[str]
-    notes: Notes
+# These keep a thread from listing a table while another thread swaps its files.
+_LOCKS = tuple(RLock() for _ in range(64))
 
 
 def _partition_value(folder: str) -> str | None:
     """The value in a folder's name; an unpartitioned table counts as the single partition null."""
-    value = folder.partition("/")[2].partition("=")[2]
+    value = folder.partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
-def _is_among(folder: str, values: PartitionValues) -> bool:
-    """Spark puts empty text into the same folder as null."""
-    value = _partition_value(folder)
-    return value in values or (value is None and "" in values)
-
-
 @dataclass(frozen=True)
 class Table:
     """A stored table. `arrange` lays rows out before each write; partition values are given as text."""
@@ -66,131 +58,136 @@ class Table:
     arrange: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
-        return self._has_version(0)
-
-    def version(self, number: int | None = None) -> Version:
-        """The given version, by default the newest. Raises `MissingTableError` if there is none."""
-        numbers = self._version_numbers()
-        if not numbers:
-            raise MissingTableError(f"no table at {self.path}; run the job that builds it first")
-        if number is not None and number not in numbers:
-            raise MissingTableError(f"the table at {self.path} has no version {number}")
-        return self._load(numbers[-1] if number is None else number)
-
-    def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self._load(number) for number in self._version_numbers()]
+        with self._lock:
+            self._finish_swap()
+            return files.exists(self.spark, f"{self.path}/{_DESCRIPTION}")
 
     def schema(self) -> StructType:
-        return StructType.fromJson(self.version().schema)
+        """The columns in their order. Raises `MissingTableError` if the table does not exist."""
+        return StructType.fromJson(self._description()["schema"])
 
     def notes(self) -> Notes:
-        """What writers have noted so far; nothing if the table does not exist."""
-        newest = self._newest()
-        return newest.notes if newest else {}
+        """What writers have stored together with their rows; nothing if the table does not exist."""
+        return self._description()["notes"] if self.exists() else {}
 
     def partitions(self) -> set[str | None]:
         """The partition values that have rows. No data is read."""
-        return {_partition_value(folder) for folder in self.version().folders}
+        return set(map(_partition_value, self._folders()))
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that `rows` fall into: one collected value per folder."""
         return {value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
     def usage(self) -> dict[str | None, files.Usage]:
-        """The data files of each partition, from a listing of its folders."""
-        folders = defaultdict(list)
-        for folder in self.version().folders:
-            folders[_partition_value(folder)].append(files.usage(self.spark, f"{self.path}/{folder}"))
-        return {value: files.total_usage(parts) for value, parts in folders.items()}
-
-    def read(self, *, version: int | None = None, partitions: PartitionValues | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not affect the DataFrame."""
-        state = self.version(version)
-        schema = StructType.fromJson(state.schema)
-        folders = [folder for folder in state.folders if partitions is None or _is_among(folder, partitions)]
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        """The data files of each partition, from a listing of its folder."""
+        return {_partition_value(name): files.usage(self.spark, f"{self.path}/{name}") for name in self._folders()}
+
+    def files_with(self, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The files that hold a key of `wanted`, relative to the table. Only the key columns are read."""
+        located = self.read().select(*keys, F.col("_metadata.file_path").alias("_file"))
+        name = F.substring_index("_file", "/", -2 if self.partition_by else -1)
+        return sorted(unquote(found) for (found,) in matched(located, wanted, keys).select(name).distinct().collect())
+
+    def read(self, *, partitions: PartitionValues | None = None) -> DataFrame:
+        """The current rows. The DataFrame is good until a write replaces some of its files."""
+        with self._lock:
+            return self.read_files([_WHOLE_TABLE] if partitions is None else self._folders(partitions))
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some files or folders, given relative to the table."""
+        schema, paths = self.schema(), [f"{self.path}/{name}" for name in names]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
-    def overwrite(self, rows: DataFrame, *, operation: str = "overwrite", notes: Notes | None = None) -> Version:
-        """Replace the table and its schema."""
-        return self._write(rows, self._newest(), [], operation, notes)
+    def create(self, schema: StructType, *, notes: Notes | None = None) -> None:
+        """Make the table an empty one with these columns."""
+        with files.temporary_folder(self.spark, self._swaps) as draft:
+            self._swap_in(draft, schema, [_WHOLE_TABLE], notes)
 
-    def append(self, rows: DataFrame, *, notes: Notes | None = None) -> Version:
+    def overwrite(self, rows: DataFrame, *, notes: Notes | None = None) -> int:
+        """Replace the table and its schema. Like every write, this returns the number of rows written."""
+        return self._write(rows, [_WHOLE_TABLE], notes)
+
+    def append(self, rows: DataFrame, *, notes: Notes | None = None) -> int:
         """Add rows, creating the table if need be."""
-        return self.replace_partitions(rows, (), operation="append", notes=notes)
-
-    def replace_partitions(
-        self, rows: DataFrame, values: PartitionValues, *, operation: str = "replace", notes: Notes | None = None
-    ) -> Version:
-        """Drop the given partitions and add `rows`, in one step. No other partition's files are touched."""
-        previous = self._newest()
-        if previous is None:
-            return self._write(rows, None, [], operation, notes)
-        kept = [folder for folder in previous.folders if not _is_among(folder, values)]
-        return self._write(self._in_stored_shape(rows, previous), previous, kept, operation, notes)
-
-    def unused_folders(self, versions_to_keep: int = 1) -> list[str]:
-        """The folders that only older versions refer to, for a retention policy to expire."""
-        if versions_to_keep < 1:
-            raise ValueError("the newest version must be kept")
-        versions = self.history()
-        needed = {folder for version in versions[-versions_to_keep:] for folder in version.folders}
-        published = {folder for version in versions for folder in version.folders}
-        return [f"{self.path}/{folder}" for folder in sorted(published - needed)]
-
-    def _in_stored_shape(self, rows: DataFrame, version: Version) -> DataFrame:
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(version.schema)}
+        return self.replace_files(rows, [], notes=notes)
+
+    def replace_partitions(self, rows: DataFrame, values: PartitionValues, *, notes: Notes | None = None) -> int:
+        """Drop the given partitions and add `rows`. No other partition's files are touched."""
+        return self.replace_files(rows, self._folders(values) if self.exists() else [], notes=notes)
+
+    def replace_files(self, rows: DataFrame, names: Sequence[str], *, notes: Notes | None = None) -> int:
+        """Drop the given files and add `rows`. A partition that loses all its files loses its folder too."""
+        dropped = set(names)
+        for folder in {name.partition("/")[0] for name in names if "/" in name}:
+            held = {f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")}
+            if held <= dropped:
+                dropped ^= {folder, *held}
+        return self._write(self._in_stored_shape(rows) if self.exists() else rows, sorted(dropped), notes)
+
+    @property
+    def _lock(self) -> RLock:
+        return _LOCKS[hash(self.path) % len(_LOCKS)]
+
+    @property
+    def _swaps(self) -> str:
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}_swaps/{name}"
+
+    def _description(self) -> dict:
+        with self._lock:
+            self._require()
+            return json.loads(files.read_text(self.spark, f"{self.path}/{_DESCRIPTION}"))
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise MissingTableError(f"no table at {self.path}; run the job that builds it first")
+
+    def _folders(self, values: PartitionValues | None = None) -> list[str]:
+        """The folders of the given partitions, by default of all. Spark puts empty text into the same one as null."""
+        with self._lock:
+            self._require()
+            names = files.list_names(self.spark, self.path)
+        folders = [name for name in names if "=" in name] if self.partition_by else [_WHOLE_TABLE]
+        wanted = None if values is None else {value or None for value in values}
+        return [name for name in folders if wanted is None or _partition_value(name) in wanted]
+
+    def _in_stored_shape(self, rows: DataFrame) -> DataFrame:
+        stored = {field.name: field.dataType.simpleString() for field in self.schema()}
         if dict(rows.dtypes) != stored:
             raise SchemaMismatchError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows.select(*stored)
 
-    def _write(
-        self, rows: DataFrame, previous: Version | None, kept: Sequence[str], operation: str, notes: Notes | None
-    ) -> Version:
-        number = previous.number + 1 if previous else 0
-        folder = f"write=v{number}-{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, replaced: Sequence[str], notes: Notes | None) -> int:
         written = Observation()
         writer = (self.arrange(rows) if self.arrange else rows).observe(written, F.count("*").alias("rows")).write
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        version = Version(
-            number=number,
-            operation=operation,
-            rows_written=written.get["rows"],
-            schema=rows.schema.jsonValue(),
-            folders=[*kept, *self._data_folders(folder)],
-            notes={**(previous.notes if previous else {}), **(notes or {})},
-        )
-        self._publish(version)
-        return version
-
-    def _data_folders(self, folder: str) -> list[str]:
-        if self.partition_by is None:
-            return [folder]
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}") if "=" in name]
-
-    def _publish(self, version: Version) -> None:
-        try:
-            files.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} was changed by another writer") from error
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
-
-    def _has_version(self, number: int) -> bool:
-        return files.exists(self.spark, self._version_path(number))
-
-    def _version_numbers(self) -> range:
-        """Numbers have no gaps, so a few lookups find their end even after years of micro-batches."""
-        present, absent = 0, 0
-        while self._has_version(absent):
-            present, absent = absent + 1, 2 * absent + 1
-        return range(bisect_left(range(absent), True, present, key=lambda number: not self._has_version(number)))
-
-    def _load(self, number: int) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
-
-    def _newest(self) -> Version | None:
-        numbers = self._version_numbers()
-        return self._load(numbers[-1]) if numbers else None
+        with files.temporary_folder(self.spark, self._swaps) as draft:
+            writer.options(**_NO_SUCCESS_MARKER).parquet(f"{draft}/new", partitionBy=self.partition_by)
+            self._swap_in(draft, rows.schema, replaced, notes)
+        return written.get["rows"]
+
+    def _swap_in(self, draft: str, schema: StructType, replaced: Sequence[str], notes: Notes | None) -> None:
+        """One rename decides the write: that of a new table's folder, or that of the draft to 'pending'."""
+        with self._lock:
+            description = {"schema": schema.jsonValue(), "notes": {**self.notes(), **(notes or {})}}
+            files.write_text(self.spark, f"{draft}/new/{_DESCRIPTION}", json.dumps(description))
+            if files.exists(self.spark, self.path):
+                files.write_text(self.spark, f"{draft}/to_retire.json", json.dumps([*replaced, _DESCRIPTION]))
+                files.move(self.spark, draft, f"{self._swaps}/pending")
+                self._finish_swap()
+            else:
+                files.move(self.spark, f"{draft}/new", self.path)
+
+    def _finish_swap(self) -> None:
+        """Move the replaced files out and then the new ones in. Every step can be repeated."""
+        pending = f"{self._swaps}/pending"
+        if not files.exists(self.spark, pending):
+            return
+        if files.exists(self.spark, f"{pending}/to_retire.json"):
+            for name in json.loads(files.read_text(self.spark, f"{pending}/to_retire.json")):
+                if files.exists(self.spark, f"{self.path}/{name}"):
+                    files.move(self.spark, f"{self.path}/{name}", f"{pending}/old/{name}")
+            files.move(self.spark, f"{pending}/to_retire.json", f"{pending}/retired.json")
+        if files.exists(self.spark, f"{pending}/new"):
+            files.merge_folder(self.spark, f"{pending}/new", self.path)
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        files.move(self.spark, pending, f"{self._swaps}/retired-{stamp}")

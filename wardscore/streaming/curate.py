@@ -3,9 +3,11 @@
 Picking the greatest row per key gives the same winner in any order, in any number of steps and with
 any repeats. So the stored winners are all the state there is, and no watermark is needed. A winner
 without a state is stored too: it must go on beating older rows that arrive after it.
+
+A micro-batch only appends its own winners. Call `fold_winners` now and then, between runs of the streams.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,10 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardscore.feeds import DIRECTORY, FEEDS, Feed, FeedTables
 from wardscore.functions.times import timestamp
+from wardscore.jobs.curate import winners
 from wardscore.jobs.upsert import replace_keys
 from wardscore.operators.frames import from_rows
-from wardscore.operators.latest import latest_per_key
-from wardscore.operators.merge import matched
 from wardscore.plans import scorecard, silver
 from wardscore.scratch import staged
 from wardscore.session import run_concurrently
@@ -28,27 +29,22 @@ from wardscore.streaming.runner import start
 TOUCHED_HOSPITALS = "silver/touched_hospitals"
 
 
-def current_rows(lake: Lakehouse, feed: Feed, buckets: Collection[str] | None = None) -> DataFrame:
-    """The curated rows that the feed's stream has produced so far; none before its first micro-batch."""
-    table = lake.incremental(feed)
-    if not table.exists():
+def current_rows(lake: Lakehouse, feed: Feed, hospitals: DataFrame | None = None) -> DataFrame:
+    """The curated rows that the feed's stream has produced so far, by default for all hospitals."""
+    if not lake.incremental(feed).exists():
         return silver.typed(feed, from_rows(lake.spark, [], feed.raw_schema))
-    winners = table.read(partitions=buckets).drop(lake.bucket_column)
-    return winners.where(silver.has_state()) if feed is DIRECTORY else winners
+    rows = winners(lake, feed, hospitals)
+    return rows.where(silver.has_state()) if feed is DIRECTORY else rows
 
 
 def absorb(lake: Lakehouse, feed: Feed, raw: DataFrame) -> None:
-    """Let raw rows compete with the stored winners of their keys, rewriting only the buckets they fall into.
+    """Let the winners among some raw rows compete with the stored ones. No stored file is read or rewritten.
 
     Their hospitals are noted as touched only afterwards, so whoever follows the notes finds the new rows.
     """
-    table = lake.incremental(feed)
-    rows = lake.with_bucket(silver.typed(feed, raw).dropna(subset=list(feed.keys)))
-    with staged(rows.select("hospital_id").distinct()) as touched:
-        buckets = table.partitions_of(lake.with_bucket(touched))
-        contenders = rows.unionByName(table.read(partitions=buckets)) if table.exists() else rows
-        table.replace_partitions(latest_per_key(contenders, feed.keys, silver.RECENCY), buckets, operation="merge")
-        touched.write.parquet(f"{lake.folder(TOUCHED_HOSPITALS)}/{feed.name}", mode="append")
+    rows = silver.newest(feed, raw)
+    lake.incremental(feed).append(rows)
+    rows.select("hospital_id").distinct().write.parquet(f"{lake.folder(TOUCHED_HOSPITALS)}/{feed.name}", mode="append")
 
 
 def curate_stream(lake: Lakehouse, feed: Feed, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -59,8 +55,7 @@ def curate_stream(lake: Lakehouse, feed: Feed, raw: DataFrame, interval: str | N
 def rescore(lake: Lakehouse, hospitals: DataFrame, now: datetime) -> None:
     """Rebuild the stored scorecard rows of the given hospitals; one that has lost its state is removed."""
     with staged(hospitals.distinct()) as touched:
-        buckets = lake.incremental(DIRECTORY).partitions_of(lake.with_bucket(touched))
-        curated = {feed: matched(current_rows(lake, feed, buckets), touched, DIRECTORY.keys) for feed in FEEDS}
+        curated = {feed: current_rows(lake, feed, touched) for feed in FEEDS}
         with staged(scorecard.build(curated, timestamp(now))) as rows:
             replace_keys(lake.serving(SCORECARD), touched, rows, DIRECTORY.keys)
 

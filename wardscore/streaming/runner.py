@@ -36,7 +36,7 @@ def start(
 def append_once(table: Table, rows: DataFrame, name: str, batch_no: int) -> None:
     """Append a micro-batch of the stream `name`, unless the table already has it.
 
-    Spark repeats the micro-batch that was under way when a query stopped. Its number is published
+    Spark repeats the micro-batch that was under way when a query stopped. Its number is swapped in
     together with its rows, so the table has either both or neither.
     """
     note = f"last_micro_batch_of_{name}"
