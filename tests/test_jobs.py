@@ -145,8 +145,8 @@ def test_a_hard_failure_is_logged_and_then_stops_the_refresh(spark, lake, inputs
 
 
 def test_a_second_refresh_sees_grown_history_and_so_does_sql(spark, lake, tmp_path):
-    statement = """SELECT hospital_id, peer_group_size FROM silver_hospital JOIN gold_peer_benchmarks USING (hospital_id)
-        WHERE silver_hospital.state = :state"""
+    statement = """SELECT hospital_id, peer_group_size
+        FROM silver_hospital JOIN gold_peer_benchmarks USING (hospital_id) WHERE silver_hospital.state = :state"""
     with pytest.raises(MissingTableError, match="silver_hospital"):
         run_sql(lake, statement, {"state": "VA"})
     history, reader = [raw_row("1", "2024-01-01", state="VA")], Lakehouse(spark.newSession(), lake.root)
@@ -167,8 +167,8 @@ def test_a_fully_checked_refresh_publishes_only_without_orphans_and_can_be_repea
     blocked, published = refresh_fully_checked(spark, folder, lake.root, RUN.id, RUN.now)
     assert (blocked[1:], published[1:]) == ((["silver_care_measure.fk(hospital_id)"], 0, 0), ([], 1, 0))
     refresh_fully_checked(spark, folder, lake.root, RUN.id, RUN.now)
-    report = lake.check_reports().read(partitions=[blocked.run.id]).where("table_name LIKE '%care%' AND result <> 'pass'")
-    assert rows_of(report, "check_name", "sample_failures") == [
+    report = lake.check_reports().read(partitions=[blocked.run.id])
+    assert rows_of(report.where("table_name LIKE '%care%' AND result <> 'pass'"), "check_name", "sample_failures") == [
         ("fk(hospital_id)", "000008,000009"),
         ("volume(_batch_id)", None),
     ]

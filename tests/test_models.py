@@ -243,7 +243,8 @@ def test_search_finds_what_a_filter_and_a_sort_would(spark, sample_dir, wide):
         return [found for _, found in rows_of(answers.where(F.col("question") == question), "position", "hospital_id")]
 
     for question, (meant, order) in cases.items():
-        assert answers_to(question) == [row.hospital_id for row in wide.where(meant).orderBy(order, "hospital_id").take(10)]
+        expected = wide.where(meant).orderBy(order, "hospital_id").take(10)
+        assert answers_to(question) == [row.hospital_id for row in expected]
     both = wide.where(F.col("hospital_id").isin(answers_to(others[0]))).collect()
     low_rate = wide.approxQuantile(READMISSION, [0.1], 0)[0]
     assert [row[RATING] >= 4 and row[READMISSION] <= low_rate for row in both] == [True] * 10

@@ -35,12 +35,13 @@ def test_the_lists_leave_out_groups_of_nine_and_hospitals_without_a_percentile(r
 
 
 def test_the_histogram_gives_100_a_band_of_its_own_and_null_none(ranked):
-    assert listed(reports.percentile_histogram(ranked("exclude")), "*") == [(0, 10), (10, 2), (35, 3), (75, 2), (100, 1)]
+    bands = reports.percentile_histogram(ranked("exclude"))
+    assert listed(bands, "*") == [(0, 10), (10, 2), (35, 3), (75, 2), (100, 1)]
 
 
 def test_the_latest_run_is_listed_by_severity_as_text_and_then_by_result(spark):
-    results = [("b", "HARD", "pass"), ("b", "SOFT", "pass"), ("a", "WARN", "pass"), ("b", "WARN", "warn"), ("b", "SOFT", "fail")]
-    log = from_rows(spark, [(run, None, "t", "c", severity, result, 0, "") for run, severity, result in results], CHECK_LOG_SCHEMA)
+    results = map(str.split, ["b HARD pass", "b SOFT pass", "a WARN pass", "b WARN warn", "b SOFT fail"])
+    log = from_rows(spark, [(run, None, "t", "c", *outcome, 0, "") for run, *outcome in results], CHECK_LOG_SCHEMA)
     expected = [("WARN", "warn"), ("SOFT", "fail"), ("SOFT", "pass"), ("HARD", "pass")]
     assert listed(quality_log.latest_run(log), "severity", "result") == expected
 
@@ -63,7 +64,7 @@ def test_waits_are_ranked_within_a_size_band(spark, tmp_path):
 
 def test_a_hospital_that_moves_is_ranked_with_each_years_peers(spark, tmp_path):
     loads = [("1", 2023, "VA", "2"), ("2", 2023, "VA", "4"), ("1", 2024, "TX", "5"), ("3", 2024, "TX", "1")]
-    rows = [raw_row(key, f"{year}-06-01", state=state, hospital_overall_rating=stars) for key, year, state, stars in loads]
+    rows = [raw_row(key, f"{year}-06-01", state=state, hospital_overall_rating=n) for key, year, state, n in loads]
     yearly = serving.gold_peer_benchmarks_yearly(spark, write_inputs(tmp_path, bronze_hospital_general=rows))
     moved = rows_of(yearly.where("hospital_id = '000001'"), "year", "state", "overall_rating_pctile", "peer_group_size")
     assert moved == [(2023, "VA", 0, 2), (2024, "TX", 100, 2)]

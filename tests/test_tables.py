@@ -68,7 +68,8 @@ def test_a_write_that_stops_at_any_rename_happens_wholly_or_not_at_all(lake, row
 
         with monkeypatch.context() as patch, suppress(OSError):
             patch.setattr(file_operations, "move", stopping_move)
-            table.replace_partitions(rows((1, "TX", f"{stop}"), (2, "VA", f"{stop}")), ["TX", "VA"], notes={"write": stop})
+            revised = rows((1, "TX", f"{stop}"), (2, "VA", f"{stop}"))
+            table.replace_partitions(revised, ["TX", "VA"], notes={"write": stop})
         assert rows_of(table.read(), "value") == [(f"{stop}",), (f"{stop}",), ("kept",)]
         assert table.notes() == {"write": stop}
     assert next(renames) <= stop
@@ -190,7 +191,8 @@ def test_three_uneven_states_of_many_megabytes_each_end_as_one_file(spark, tmp_p
         "_ingest_ts": F.lit("2024-01-01"),
         "_batch_id": number % 8,
     }
-    raw = conform(spark.range(65_000).withColumns(values), dict.fromkeys(DIRECTORY.raw_columns, "string") | AUDIT_COLUMNS)
+    types = dict.fromkeys(DIRECTORY.raw_columns, "string") | AUDIT_COLUMNS
+    raw = conform(spark.range(65_000).withColumns(values), types)
     raw.write.parquet(str(tmp_path / f"{DIRECTORY.raw_table}.parquet"))
     compacted = storage.compact_zorder(spark, str(tmp_path))
     assert [path.parent.name for path in data_files(compacted)] == ["state=OH", "state=TX", "state=VA"]

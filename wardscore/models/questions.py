@@ -68,4 +68,5 @@ def read_question(question: str | None) -> Question:
         words.update(rest.split())
     if not wants_best and (cues or states or other_than or types):
         wants_best = {"overall_rating": _wants_best("overall_rating", cues)}
-    return Question(states, other_than, types, wants_best, sorted(words - wording.DIRECTION_WORDS - wording.FILLER_WORDS))
+    words -= wording.DIRECTION_WORDS | wording.FILLER_WORDS
+    return Question(states, other_than, types, wants_best, sorted(words))

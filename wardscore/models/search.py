@@ -104,10 +104,10 @@ def _total(values: Column) -> Column:
 
 def _score() -> Column:
     """How much of the question's text a hospital has comes first; then its standing, or else the texts' cosine."""
-    own, standing = F.col("terms"), F.col("standing")
-    covered = _total(F.transform_values("asked_terms", lambda term, weight: weight**2 * own[term].isNotNull().cast("int")))
-    cosine = _total(F.transform_values("asked_terms", lambda term, weight: weight * F.coalesce(own[term], F.lit(0.0))))
-    ends = F.transform_values("wants_best", lambda name, best: F.when(best, standing[name]).otherwise(1 - standing[name]))
+    asked, own, standing = F.col("asked_terms"), F.col("terms"), F.col("standing")
+    covered = _total(F.transform_values(asked, lambda term, weight: weight**2 * own[term].isNotNull().cast("int")))
+    cosine = _total(F.transform_values(asked, lambda term, weight: weight * F.coalesce(own[term], F.lit(0.0))))
+    ends = F.transform_values("wants_best", lambda key, best: F.when(best, standing[key]).otherwise(1 - standing[key]))
     shares_a_word = F.arrays_overlap("words", "asked_words")
     fit = F.when(F.size(ends) > 0, _total(ends) / F.size(ends)).when(shares_a_word, cosine)
     with_text = WORD_WEIGHT * F.when(shares_a_word, covered).otherwise(0) + (1 - WORD_WEIGHT) * fit
@@ -136,4 +136,5 @@ def answer(index: Index, questions: DataFrame, k: int = 10) -> DataFrame:
     candidates = index.profiles.withColumn("terms", _terms()).join(asked, "state").where(of_the_type)
     scored = candidates.withColumn("score", _score())
     best = top_per_group(scored, ["question_id"], [F.desc_nulls_last("score"), "hospital_id"], k).dropna(subset="score")
-    return best.select("question_id", "question", "position", "hospital_id", "hospital_name", "state", "score", "profile")
+    hospital = ("hospital_id", "hospital_name", "state")
+    return best.select("question_id", "question", "position", *hospital, "score", "profile")

@@ -93,7 +93,7 @@ PHRASE_BREAKS = r"and|but|yet|while|plus|as well as|with|that|which"
 # Words that ask for the good or bad end of a metric, or for its low or high values whichever end that is.
 GOOD_WORDS = frozenset("best better good top strong strongest clean cleanest fast fastest quick quickest".split())
 BAD_WORDS = frozenset(
-    "worst worse bad bottom poor poorest poorly weak weakest dirty dirtiest slow slowest dissatisfied unsatisfied".split()
+    "worst worse bad bottom poor poorest weak weakest dirty dirtiest slow slowest dissatisfied unsatisfied".split()
 )
 LESSENING_WORDS = frozenset({"least", "less"})
 LOW_WORDS = LESSENING_WORDS | frozenset("low lower lowest few fewer fewest short shorter shortest".split())
@@ -101,5 +101,8 @@ HIGH_WORDS = frozenset("high higher highest highly many more most long longer lo
 NEGATIONS = frozenset({"not", "no", "never", "without"})
 DIRECTION_WORDS = GOOD_WORDS | BAD_WORDS | LOW_WORDS | HIGH_WORDS | NEGATIONS
 
-# Words that occur in profiles, some as state codes, but single no hospital out in a question.
-FILLER_WORDS = frozenset("a as at care for hospital hospitals in me of or s state the".split())
+# Words that frame a question and single no hospital out, though some are state codes or occur in names.
+FILLER_WORDS = frozenset(
+    "a also am among anywhere are as at care do does for has have hospital hospitals i in is looking me of or "
+    "outcomes overall patient patients rate s scores show state the what where who".split()
+)

@@ -75,7 +75,8 @@ def _file_edges(places: DataFrame, n_files: Mapping[str, int]) -> str:
     sample = places.where(F.pmod(F.xxhash64("_place"), of_partition(strides)) == 0)
     share_so_far = F.cume_dist().over(Window.partitionBy(partition).orderBy("_place"))
     filed = sample.withColumn("file", F.ceil(share_so_far * of_partition(n_files)))
-    lasts = filed.where(F.col("file") < of_partition(n_files)).groupBy(partition, "file").agg(F.max("_place").alias("last"))
+    inner = filed.where(F.col("file") < of_partition(n_files))
+    lasts = inner.groupBy(partition, "file").agg(F.max("_place").alias("last"))
     return lasts.agg(F.to_json(F.sort_array(F.collect_list("last")))).first()[0]
 
 

@@ -121,7 +121,8 @@ def scorecard_lineage(raw: FeedTables) -> DataFrame:
     def contributors(feed: Feed) -> DataFrame:
         measures = [measure for measure in scorecard.MEASURES if measure.feed is feed]
         needed = [measure.source for measure in measures]
-        rows = silver.typed(feed, raw[feed], keep=["_source_file"], needed=needed).where(scorecard.rows_of(measures, feed))
+        rows = silver.typed(feed, raw[feed], keep=["_source_file"], needed=needed)
+        rows = rows.where(scorecard.rows_of(measures, feed)).dropna(subset=list(feed.keys))
         content = F.struct(*[name for name in feed.attributes if name in rows.columns])
         loads = rows.groupBy(*feed.keys, *silver.RECENCY).agg(
             F.max(content).alias("content"), F.min("_source_file").alias("_source_file")

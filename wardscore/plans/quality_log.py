@@ -15,7 +15,7 @@ def latest_run(log: DataFrame) -> DataFrame:
     """Every logged row of the run with the greatest ID."""
     newest = log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar())
     listed = newest.select("run_ts", "batch_id", *CHECK, "severity", "result", "rows_failed", "detail")
-    return listed.orderBy(F.desc("severity"), "result", *CHECK)
+    return listed.orderBy(F.desc("severity"), "result", *CHECK, "run_ts", "rows_failed", "detail")
 
 
 def recent_results(log: DataFrame, size: int = 50) -> DataFrame:

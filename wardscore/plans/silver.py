@@ -84,7 +84,10 @@ def sift(feed: Feed, raw: DataFrame) -> DataFrame:
     hospital's winning directory row, already cleaned, that has no state.
     """
     # A row without a key gets a number of its own, so that it competes with no other.
-    keyless = {"record": F.to_json(F.struct(*feed.raw_columns, "_source_file")), "_row": F.monotonically_increasing_id()}
+    keyless = {
+        "record": F.to_json(F.struct(*feed.raw_columns, "_source_file")),
+        "_row": F.monotonically_increasing_id(),
+    }
     marked = raw.withColumns({name: F.when(~has_key(feed), value) for name, value in keyless.items()})
     rows = latest_per_key(typed(feed, marked, keep=list(keyless)), [*feed.keys, "_row"], RECENCY)
     stateless = ~has_state() if feed is DIRECTORY else F.lit(False)

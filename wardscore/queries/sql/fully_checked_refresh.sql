@@ -12,13 +12,16 @@ WITH loaded AS $loaded_rows,
     ),
     without_orphans AS (
         WITH bronze_readmissions AS (
-            SELECT * REPLACE (known_id AS facility_id) FROM bronze_readmissions LEFT JOIN known ON known_id = facility_id
+            SELECT * REPLACE (known_id AS facility_id)
+            FROM bronze_readmissions LEFT JOIN known ON known_id = facility_id
         ),
         bronze_hcahps AS (
-            SELECT * REPLACE (known_id AS facility_id) FROM bronze_hcahps LEFT JOIN known ON known_id = facility_id
+            SELECT * REPLACE (known_id AS facility_id)
+            FROM bronze_hcahps LEFT JOIN known ON known_id = facility_id
         ),
         bronze_timely_care AS (
-            SELECT * REPLACE (known_id AS facility_id) FROM bronze_timely_care LEFT JOIN known ON known_id = facility_id
+            SELECT * REPLACE (known_id AS facility_id)
+            FROM bronze_timely_care LEFT JOIN known ON known_id = facility_id
         )
         FROM $quality_run
     )

@@ -5,7 +5,8 @@ sent AS (
     FROM $csv_rows JOIN known USING (feed)
 ),
 held AS (
-    SELECT 'hospital_general' AS feed, _batch_id AS batch_id, [*COLUMNS('^[^_]')] AS content FROM bronze_hospital_general
+    SELECT 'hospital_general' AS feed, _batch_id AS batch_id, [*COLUMNS('^[^_]')] AS content
+    FROM bronze_hospital_general
     UNION ALL SELECT 'readmissions', _batch_id, [*COLUMNS('^[^_]')] FROM bronze_readmissions
     UNION ALL SELECT 'hcahps', _batch_id, [*COLUMNS('^[^_]')] FROM bronze_hcahps
     UNION ALL SELECT 'timely_care', _batch_id, [*COLUMNS('^[^_]')] FROM bronze_timely_care

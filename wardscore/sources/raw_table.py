@@ -37,7 +37,8 @@ class RawTable(Table):
         return hashlib.sha256(repr(facts).encode()).hexdigest()
 
     def read(self, *, partitions: PartitionValues | None = None) -> DataFrame:
-        own, history = super().read(partitions=partitions).fillna({self.partition_by: ""}), self._linked_rows(partitions)
+        own = super().read(partitions=partitions).fillna({self.partition_by: ""})
+        history = self._linked_rows(partitions)
         return own if history is None else own.unionByName(history)
 
     def replace_partitions(self, rows: DataFrame, values: PartitionValues, *, notes: Notes | None = None) -> int:

@@ -46,4 +46,5 @@ def run_sql(lake: Lakehouse, statement: str, parameters: Mapping[str, object] |
         except AnalysisException as error:
             if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
                 raise
-            raise MissingTableError(f"{lake.root} has no table {error.getMessageParameters()['relationName']}") from error
+            missing = error.getMessageParameters()["relationName"]
+            raise MissingTableError(f"{lake.root} has no table {missing}") from error
