@@ -70,7 +70,8 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
 
 def components_of_all_pairs(sets: Mapping, threshold: Fraction) -> dict:
     pairs = combinations([key for key in sets if sets[key]], 2)
-    return smallest_reachable(sets, [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    return smallest_reachable(sets, links)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], *clashing: str) -> DataFrame:

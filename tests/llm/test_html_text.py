@@ -37,6 +37,7 @@ LAYOUTS = {
 }
 
 TAGS = "p div b span a li ul ol table tr td th tbody caption colgroup h1 h2 pre dd dl br body select option".split()
+SOUP = [" {} "] * 20 + [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
 
 
 @pytest.mark.parametrize(("html", "text"), LAYOUTS.items())
@@ -45,7 +46,7 @@ def test_a_page_is_laid_out_as_by_hand(html, text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([" {} "] * 20 + [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]), max_size=40))
+@given(st.lists(st.sampled_from(SOUP), max_size=40))
 def test_tag_soup_loses_and_repeats_no_word(parts):
     html = "".join(part.format(f"w{number}") for number, part in enumerate(parts))
     assert sorted(re.findall(r"w\d+", render(html)[1])) == sorted(re.findall(r"w\d+", html))
@@ -67,8 +68,8 @@ def test_deep_nesting_keeps_all_text_in_proportion(opening):
 def test_odd_rows_and_clashing_columns_get_a_defined_result(spark):
     rows = [(1, None), (2, ""), (3, "<title> a\nb </title>c"), (3, "<title> a\nb </title>c"), (None, "<p>x" * 50_000)]
     pages = from_rows(spark, [(*row, 0, 0) for row in rows], "page_id long, html string, text int, title int")
-    long_text = "\n\n".join("x" * 50_000)
-    assert rows_of(extract_text(pages)) == [(1, None, ""), (2, None, ""), *[(3, "a b", "c")] * 2, (None, None, long_text)]
+    expected = [(1, None, ""), (2, None, ""), *[(3, "a b", "c")] * 2, (None, None, "\n\n".join("x" * 50_000))]
+    assert rows_of(extract_text(pages)) == expected
     assert extract_text(pages.limit(0)).collect() == []
 
 

@@ -39,8 +39,8 @@ def test_odd_rows_get_a_defined_answer(spark):
     labelled = [(ENGLISH, "en"), (ENGLISH, "en-twin"), (GREEK, "el"), ("zzz", None), (None, "xx"), ("12", "yy")]
     prototypes = learn_prototypes(from_rows(spark, labelled, "text string, lang string"))
     assert prototypes.languages == ("el", "en", "en-twin")
-    mostly_greek_at_the_end = f"{ENGLISH} " * 5_000 + f"{GREEK} " * 20_000
-    rows = [(1, None), (2, ""), (3, "12 + 3 🙂"), (4, mostly_greek_at_the_end), (5, ENGLISH), (5, ENGLISH), (None, GREEK)]
+    greek_at_the_end = f"{ENGLISH} " * 5_000 + f"{GREEK} " * 20_000
+    rows = [(1, None), (2, ""), (3, "12 + 3 🙂"), (4, greek_at_the_end), (5, ENGLISH), (5, ENGLISH), (None, GREEK)]
     found = rows_of(identify_language(documents(spark, rows, "lang_pred", "score", "lang"), prototypes))
     assert [row[1] for row in found] == ["und", "und", "und", "el", "en", "en", "el"]
     assert [row[2] for row in found if row[0] != 4] == [0, 0, 0, 1, 1, 1]

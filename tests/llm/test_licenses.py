@@ -14,10 +14,9 @@ from wardscore.llm.licenses import scan_licenses
 from wardscore.llm.queries import license_findings
 
 # Pieces of markup, each beside the regular expression that it means for words of one letter.
+REPLACEABLE = [('<<var;name="x";match=".{0,4}">>', ".{0,2}"), ('<<var;match="a b|c|">>', "(?:ab|c|)")]
 PIECES = st.recursive(
-    st.sampled_from(
-        [("a ", "a"), ("B, ", "b"), ('<<var;name="x";match=".{0,4}">>', ".{0,2}"), ('<<var;match="a b|c|">>', "(?:ab|c|)")]
-    ),
+    st.sampled_from([("a ", "a"), ("B, ", "b"), *REPLACEABLE]),
     lambda inner: st.lists(inner, max_size=3).map(
         lambda parts: (
             f"<<beginOptional>>{''.join(markup for markup, _ in parts)}<<endOptional>>",
@@ -52,7 +51,7 @@ def test_an_automaton_accepts_what_the_equivalent_expression_does(pieces, texts)
     assert dict(zip(starts, ends, strict=True)) == expected
 
 
-@pytest.mark.parametrize("markup", ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "<<endOptional>> a"])
+@pytest.mark.parametrize("markup", ["", "<<beginOptional>>a<<endOptional>>", "a<<beginOptional>>", "<<endOptional>>a"])
 def test_a_broken_template_is_refused(markup):
     with pytest.raises(ValueError, match="template"):
         Automaton(markup)
@@ -73,12 +72,13 @@ def test_wording_is_accepted_only_with_all_its_mandatory_words(spark):
 
 
 def test_named_licenses_are_found_where_plain_python_finds_them(spark, tmp_path):
-    phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     texts = ["MIT\nLicense; apache_license, mit license", "commit license, mit", "license", "MİT license", *ODD_TEXTS]
     texts.append(prose(0, 200_000) + " General Public License")
     expected = []
     for words in map(plain_words, texts):
-        found = {at: name for name, phrase in phrases.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase}
+        runs = [(at, " ".join(words[at : at + length])) for at in range(len(words)) for length in (2, 3)]
+        found = {at: phrases[run] for at, run in runs if run in phrases}
         ends = min(found, default=None), max(found, default=None)
         expected.append((len(words), len(found), *ends, ",".join(sorted(set(found.values())))))
     findings = license_findings(spark, write_tables(tmp_path, documents=enumerate(texts)))

@@ -23,7 +23,8 @@ def remaining_texts(texts):
     for (doc_id, start, end), (first_doc, *_) in components_of_all_pairs(paragraphs, Fraction(4, 5)).items():
         if first_doc < doc_id:
             removed[doc_id].update(range(start, end))
-    return [text and "".join(c for at, c in enumerate(text) if at not in cut) for text, cut in zip(texts, removed, strict=True)]
+    cuts = zip(texts, removed, strict=True)
+    return [text and "".join(char for at, char in enumerate(text) if at not in cut) for text, cut in cuts]
 
 
 def test_reworded_paragraphs_and_embedded_passages_go_and_all_else_stays(spark):
@@ -42,7 +43,8 @@ def test_reworded_paragraphs_and_embedded_passages_go_and_all_else_stays(spark):
     ]
     cleaned = sorted(remove_repeated_passages(documents(spark, enumerate(texts), "spans", "first_doc")).collect())
     assert [row.text for row in cleaned] == remaining_texts(texts)
-    assert [row.text for row in cleaned[1:5]] == ["🙂 second\n  \r\nend", "third\n", f"{prose(2, 70)}!  {prose(3, 70)}", ""]
+    assert [row.text for row in cleaned[1:3]] == ["🙂 second\n  \r\nend", "third\n"]
+    assert [row.text for row in cleaned[3:5]] == [f"{prose(2, 70)}!  {prose(3, 70)}", ""]
     assert [row.first_doc for row in cleaned[:8]] == [None, 0, 0, 0, 0, None, None, 0]
     assert cleaned[2].spans == [(6, len(texts[2]))]
 

@@ -20,7 +20,7 @@ from wardscore.llm.queries import read_table, stored_tokens
 from wardscore.llm.token_files import DOCUMENT, Shard, read_token_files, shard_bytes, write_token_files
 from wardscore.llm.tokenizing import Encoder
 
-PIECES = [" ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "a", "We", "'", "'s", ".", ",", "7", "é", "я", "<"]
+PIECES = [*" \n\t\xa0\u2003\u3000\x85\x1c", *"a'.,7éя<", "We", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def skewed_ids():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.none() | st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=25).map("".join), max_size=4))
+@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=4))
 def test_encoding_by_pieces_equals_encoding_whole_texts(forgetful_encoder, whole_text_ids, texts):
     ids, offsets = forgetful_encoder.encode(pa.array(texts, pa.string()))
     assert [list(ids[low:high]) for low, high in pairwise(offsets)] == list(map(whole_text_ids, texts))

@@ -73,9 +73,10 @@ def test_one_read_can_be_filtered_in_several_ways(spark, tmp_path):
     assert rows_of(crawl) == [(200,), (404,), (None,)]
 
 
-@pytest.mark.parametrize("pack", [b"".join, lambda parts: gzip.compress(b"".join(parts)), lambda parts: b"".join(map(gzip.compress, parts))])
-def test_archives_of_other_writers_are_read(pack):
-    found = [(each.headers.get("note"), each.http_status, each.payload()) for each in records(io.BytesIO(pack(CRAWL)))]
+@pytest.mark.parametrize("parts", [CRAWL, [gzip.compress(b"".join(CRAWL))], list(map(gzip.compress, CRAWL))])
+def test_archives_of_other_writers_are_read(parts):
+    file = io.BytesIO(b"".join(parts))
+    found = [(each.headers.get("note"), each.http_status, each.payload()) for each in records(file)]
     assert found == [("folded line", None, b"software: none"), (None, 200, b"hello"), (None, 404, b"WARC/1.0\r\n")]
 
 

@@ -59,7 +59,7 @@ class Styles:
         found = _declarations(attributes["style"], _INLINE_SPECIFICITY, 0) if "style" in attributes else []
         if self._rules:
             marks = ["", f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())]
-            found += [rule for mark in marks for selector in (mark, tag + mark) for rule in self._rules.get(selector, ())]
+            found += [rule for mark in marks for name in (mark, tag + mark) for rule in self._rules.get(name, ())]
         return {"display": _default_display(element), **{name: value for *_, name, value in sorted(found)}}
 
     def _add_rule(self, selectors: str, body: str, place: int) -> None:

@@ -169,7 +169,7 @@ class _TreeBuilder(HTMLParser):
 def parse_html(html: str) -> Page:
     """The tree of a page or a fragment, however malformed."""
     builder = _TreeBuilder()
-    html = html.removeprefix("﻿").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html))
+    html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     builder.close()
     return builder.page

@@ -86,7 +86,8 @@ _CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 def _gnu_notices(label: str, variant: str) -> list[Template]:
     name = f"{variant} General Public License"
     header = f"is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
-    versioned = f"{_GRANTED_UNDER} {_optional('GNU')} {name} {_optional('as published by the Free Software Foundation')}"
+    publisher = _optional("as published by the Free Software Foundation")
+    versioned = f"{_GRANTED_UNDER} {_optional('GNU')} {name} {publisher}"
     return [
         Template(label, "notice", header),
         *(

@@ -167,7 +167,8 @@ class Linker:
         in_column = F.transform(rows, lambda other: F.array(other, column))
         in_row = F.transform(columns, lambda other: F.array(row, other))
         tiles = F.when(is_outsider, F.array_union(in_column, in_row)).otherwise(in_column)
-        member = F.struct("size", "node", "component", (is_outsider & (F.col("tile")[0] == row)).alias("probe"), "bitmap")
+        is_probe = is_outsider & (F.col("tile")[0] == row)
+        member = F.struct("size", "node", "component", is_probe.alias("probe"), "bitmap")
         dealt = members.join(self.sets.drop("shingles"), "node").withColumn("tile", F.explode(tiles))
         packed = dealt.groupBy("key", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
         kernel = partial(_propose, threshold=self.threshold, exhaustive=exhaustive)

@@ -67,7 +67,7 @@ def _as_records(pages: DataFrame, date: str) -> DataFrame:
         "WARC-Refers-To-Date": F.lit(date),
         REFERS_TO_PAGE_ID: F.col("original_id"),
     }
-    headers = {PAGE_ID: F.col("page_id"), **{name: F.when(is_revisit, value) for name, value in revisit_headers.items()}}
+    headers = {name: F.when(is_revisit, value) for name, value in revisit_headers.items()} | {PAGE_ID: F.col("page_id")}
     http_headers = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
 
     def as_map(values: dict[str, Column]) -> Column:

@@ -116,7 +116,7 @@ class WarcReader(ds.DataSourceReader):
         return [condition for condition in filters if not _can_push(condition)]
 
     def partitions(self) -> list[_Files]:
-        """Small files are packed together. None is split, since a record cannot be told from a payload that quotes one."""
+        """Small files are packed together. None is split, since a payload may look like the start of a record."""
         partitions, size = [_Files([])], 0
         for archive in self._archives():
             if size and size + archive.size > self._partition_bytes:
@@ -194,7 +194,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
             file_system.move(draft, draft.removesuffix(".open"))
 
     def _member(self, row: Mapping) -> bytes:
-        headers = {header: row.get(column) for column, header in HEADER_COLUMNS.items()} | dict(row.get("headers") or ())
+        headers = {header: row.get(column) for column, header in HEADER_COLUMNS.items()}
+        headers.update(row.get("headers") or ())
         block = row.get("payload") or b""
         if row.get("http_status") is not None:
             headers["Content-Type"] = "application/http; msgtype=response"
