@@ -114,13 +114,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_token_summary(
-    docs: DataFrame, order: Sequence[Column] | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame, order: Sequence[Column] | None = None, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write token files to scratch space, and give each document's place, length and checksum as read back."""
+    """Write token files, by default to scratch space, and read each document's place, length and checksum back."""
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise WardscoreError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    folder = scratch_folder(docs.sparkSession, "tokens")
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, f"{tokenizer_dir}/{TOKENIZER_FILE}", end_id=END_ID, order=order)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
