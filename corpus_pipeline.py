@@ -38,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, rotating_schedule(docs), word_count())
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write token files in the order in which the documents are stored, and describe each as read back."""
-    return stored_token_summary(docs, stored_order())
+    return stored_token_summary(docs, stored_order(), folder)
 
 
 STAGES = [
@@ -52,11 +52,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. The tables between them are removed at the end."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`. The tables between them are removed at the end.
+
+    The token files go to the new folder `token_folder`, by default to scratch space.
+    """
     *earlier, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with workspace(spark) as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(last_stage(spark, docs, sf_dir, token_folder), last_name)
