@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code over a DataFrame in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,4 +94,6 @@ def slices_of(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
 
 def python_strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Null is empty, and bytes that are not UTF-8 are replaced."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+    data, offsets = flat_bytes(texts)
+    content = data.tobytes()
+    return [content[start:end].decode(errors="replace") for start, end in pairwise(offsets.tolist())]

@@ -3,7 +3,7 @@
 Ids are cut into blocks that share one frequency table and nothing else. Within a block they are dealt
 in turn to `LANES` coders, whose output is interleaved into one stream of 32-bit words. A block's
 checkpoint holds its coders' states, its length and a checksum, so any block can be decoded alone.
-Here all lanes of all blocks advance together, as one array operation per step.
+Here all lanes of many blocks advance together, as one array operation per step.
 """
 
 import zlib
@@ -25,6 +25,9 @@ CHECKPOINT = np.dtype([("n_ids", "<u4"), ("n_words", "<u4"), ("crc32", "<u4"), (
 _PRECISION = 20
 _LEAST_STATE = 1 << 31
 
+# Counting and coding need several times the memory of the ids, so they take this many at a time.
+_IDS_AT_ONCE = 32 * BLOCK_IDS
+
 
 class CorruptTokensError(WardscoreError):
     """A token file does not hold what was written to it."""
@@ -39,7 +42,8 @@ class FrequencyTable:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Self:
-        counts = np.bincount(ids)
+        size = int(ids.max()) + 1
+        counts = sum(np.bincount(part, minlength=size) for part in _cut(ids, _IDS_AT_ONCE))
         present = np.flatnonzero(counts)
         spare = (1 << _PRECISION) - len(present)
         if spare < 0:
@@ -49,13 +53,21 @@ class FrequencyTable:
         return cls(present.astype("<u4"), frequencies.astype("<u4"))
 
 
+def _cut(ids: np.ndarray, length: int) -> list[np.ndarray]:
+    return [ids[start : start + length] for start in range(0, len(ids), length)]
+
+
 def _checksums(ids: np.ndarray) -> list[int]:
-    ids = ids.astype("<u4", copy=False)
-    return [zlib.crc32(ids[start : start + BLOCK_IDS]) for start in range(0, len(ids), BLOCK_IDS)]
+    return list(map(zlib.crc32, _cut(ids.astype("<u4", copy=False), BLOCK_IDS)))
 
 
 def encode(ids: np.ndarray, table: FrequencyTable) -> tuple[np.ndarray, np.ndarray]:
     """The blocks' checkpoints, and their words one block after the other."""
+    checkpoints, words = zip(*(_encode_blocks(part, table) for part in _cut(ids, _IDS_AT_ONCE)), strict=True)
+    return np.concatenate(checkpoints), np.concatenate(words)
+
+
+def _encode_blocks(ids: np.ndarray, table: FrequencyTable) -> tuple[np.ndarray, np.ndarray]:
     # The last block is filled up with an id that has all the probability, and so changes no state.
     filler = int(table.ids[-1]) + 1
     frequency, below = np.full(filler + 1, 1 << _PRECISION, np.uint64), np.zeros(filler + 1, np.uint64)

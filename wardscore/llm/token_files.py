@@ -82,6 +82,8 @@ class Shard:
 
 def _encoded(chunk: pa.RecordBatch, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     ids, offsets = encoder.encode(chunk["text"])
+    # Arrow would otherwise hold on to the encoder's working memory while NumPy asks for its own.
+    pa.default_memory_pool().release_unused()
     documents = np.empty(len(chunk), DOCUMENT)
     documents["doc_id"] = chunk["doc_id"].fill_null(0).to_numpy()
     documents["has_id"] = chunk["doc_id"].is_valid().to_numpy(False)

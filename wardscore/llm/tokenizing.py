@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wardscore.llm.batches import flat_bytes, offsets_of, python_strings, slices_of
 
 # Each worker remembers this many bytes of recently seen pieces and their ids.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 32 << 20
 
 _PIECES_PER_CALL = 256
 
@@ -56,15 +56,18 @@ class Encoder:
         added = {token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()}
         self._word_starts = set(range(ord("!"), 256)) - set(_WHITE_SPACE_LEADS) - added
         self._memory_bytes = memory_bytes
-        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._known = pa.array([], pa.binary())
+        self._known_ids = self._tokenized(self._known)
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens, and each text's offset in them. Null is empty."""
         data, offsets = flat_bytes(texts)
         bounds = self._piece_bounds(data.tobytes(), offsets)
         pieces = slices_of(data, bounds).dictionary_encode()
-        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
+        ids = self._ids_of(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+        return ids.flatten().to_numpy().astype(np.uint32), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
 
     def _piece_bounds(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         is_bound = np.zeros(len(data) + 1, bool)
@@ -77,20 +80,27 @@ class Encoder:
         return np.flatnonzero(is_bound)
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of distinct pieces, which then move to the front of the memory."""
+        """The ids of distinct pieces, from memory or else from the tokenizer."""
         wanted_as = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(wanted_as >= 0)
         sources = np.full(len(pieces), -1)
-        sources[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        sources[wanted_as[remembered]] = remembered
         new = np.flatnonzero(sources < 0)
         sources[new] = len(self._known) + np.arange(len(new))
-        known = pa.concat_arrays([self._known, pieces.take(new)])
-        known_ids = pa.concat_arrays([self._known_ids, self._tokenized(pieces.take(new))])
-
-        recent = np.concatenate([sources, np.flatnonzero(wanted_as < 0)])
-        sizes = pc.binary_length(known).to_numpy() + 4 * pc.list_value_length(known_ids).to_numpy() + 12
-        recent = recent[np.cumsum(sizes[recent]) <= self._memory_bytes]
-        self._known, self._known_ids = known.take(recent), known_ids.take(recent)
-        return known_ids.take(sources)
+        self._known = pa.concat_arrays([self._known, pieces.take(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenized(pieces.take(new))])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[sources] += 1
+        ids = self._known_ids.take(sources)
+        while len(self._known) and self._known.nbytes + self._known_ids.nbytes > self._memory_bytes:
+            self._forget_the_rarest()
+        return ids
+
+    def _forget_the_rarest(self) -> None:
+        """A quarter of the pieces go. The uses of the others fade, so that the memory follows the text."""
+        kept = np.sort(np.argsort(-self._uses)[: 3 * len(self._uses) // 4])
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        self._uses = 0.75 * self._uses[kept]
 
     def _tokenized(self, pieces: pa.Array) -> pa.ListArray:
         ids, lengths = array("I"), array("I")
@@ -99,7 +109,7 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
                 ids.extend(encoding.ids)
                 lengths.append(len(encoding))
-        return pa.ListArray.from_arrays(offsets_of(np.array(lengths)).astype(np.int32), np.array(ids, np.uint32))
+        return pa.ListArray.from_arrays(offsets_of(np.array(lengths)).astype(np.int32), np.array(ids, self._id_type))
 
 
 @lru_cache(maxsize=1)
