@@ -83,13 +83,11 @@ def sift(feed: Feed, raw: DataFrame) -> DataFrame:
     'bad_key' is a raw row with a key part that is missing or cannot be typed. 'no_state' is a
     hospital's winning directory row, already cleaned, that has no state.
     """
+    rows = typed(feed, raw.withColumn("record", F.struct(*feed.raw_columns, "_source_file")), keep=["record"])
+    keyless = ~reduce(and_, [F.col(key).isNotNull() for key in feed.keys])
     # A row without a key gets a number of its own, so that it competes with no other.
-    keyless = {
-        "record": F.to_json(F.struct(*feed.raw_columns, "_source_file")),
-        "_row": F.monotonically_increasing_id(),
-    }
-    marked = raw.withColumns({name: F.when(~has_key(feed), value) for name, value in keyless.items()})
-    rows = latest_per_key(typed(feed, marked, keep=list(keyless)), [*feed.keys, "_row"], RECENCY)
+    marks = {"record": F.when(keyless, F.to_json("record")), "_row": F.when(keyless, F.monotonically_increasing_id())}
+    rows = latest_per_key(rows.withColumns(marks), [*feed.keys, "_row"], RECENCY)
     stateless = ~has_state() if feed is DIRECTORY else F.lit(False)
     reason = F.when(F.col("_row").isNotNull(), "bad_key").when(stateless, "no_state")
     record = F.coalesce("record", F.when(stateless, F.to_json(F.struct(*feed.keys, *feed.attributes))))

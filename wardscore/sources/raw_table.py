@@ -1,16 +1,18 @@
 """A raw table whose earlier history may stay where it already lies."""
 
 import hashlib
+import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardscore.operators.frames import normalize_names
 from wardscore.sources import files
 from wardscore.sources.table import Notes, PartitionValues, Table
 
-_PATH, _REPLACED = "linked_path", "replaced_batches"
+_PATH, _SCHEMA, _REPLACED = "linked_path", "linked_schema", "replaced_batches"
 
 
 class RawTable(Table):
@@ -21,8 +23,9 @@ class RawTable(Table):
 
     def link(self, path: str) -> None:
         """Create the table over the load history at `path`. That is never written to, and is read as it grows."""
-        history = normalize_names(self.spark.read.parquet(path))
-        self.create(history.schema, notes={_PATH: files.absolute(self.spark, path)})
+        history = self.spark.read.parquet(path)
+        notes = {_PATH: files.absolute(self.spark, path), _SCHEMA: history.schema.json()}
+        self.create(normalize_names(history).schema, notes=notes)
 
     def held(self, batch_ids: Collection[str]) -> set[str]:
         """Those of the batches that have rows, of their own or in the linked history."""
@@ -49,5 +52,6 @@ class RawTable(Table):
         notes, batch = self.notes(), F.col(self.partition_by)
         if _PATH not in notes:
             return None
-        history = normalize_names(self.spark.read.parquet(notes[_PATH])).where(~batch.isin(notes.get(_REPLACED, [])))
+        stored = self.spark.read.schema(StructType.fromJson(json.loads(notes[_SCHEMA]))).parquet(notes[_PATH])
+        history = normalize_names(stored).where(~batch.isin(notes.get(_REPLACED, [])))
         return history if batch_ids is None else history.where(batch.isin([value or "" for value in batch_ids]))

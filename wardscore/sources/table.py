@@ -80,7 +80,8 @@ class Table:
 
     def usage(self) -> dict[str | None, files.Usage]:
         """The data files of each partition, from a listing of its folder."""
-        return {_partition_value(name): files.usage(self.spark, f"{self.path}/{name}") for name in self._folders()}
+        measure = files.total_below if self.partition_by else files.usage
+        return {_partition_value(name): measure(self.spark, f"{self.path}/{name}") for name in self._folders()}
 
     def files_with(self, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
         """The files that hold a key of `wanted`, relative to the table. Only the key columns are read."""
