@@ -62,29 +62,40 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key occurs more than once. Sorting them must make equal keys neighbors."""
+
+    def with_equal_neighbor(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
+
+    return _let(F.sort_array(items), with_equal_neighbor)
+
+
 def _repeat_words(words: Column) -> Column:
-    """The words in three-word windows that occur twice or more. Sorting makes equal windows neighbors."""
+    """The words in three-word windows that occur twice or more.
 
-    def window(word: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", word, F.get(words, at + 1), F.get(words, at + 2))
-        return F.struct(F.hash(phrase).alias("hash"), phrase.alias("phrase"), at.alias("at"))
+    All windows are sorted as plain numbers, with a hash above their place. Only those that share a hash
+    are then compared as text. The last two windows are short of words, so they equal no other.
+    """
 
-    def covered(windows: Column) -> Column:
-        def has_twin(this: Column, rank: Column) -> Column:
-            return this["phrase"].isin(F.get(windows, rank - 1)["phrase"], F.get(windows, rank + 1)["phrase"])
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
 
-        places = F.transform(F.filter(windows, has_twin), lambda twin: F.sequence(twin["at"], twin["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
-    # The last two windows are short of words, so they equal no other. The hash only makes comparing cheap.
-    return _let(F.sort_array(F.transform(words, window)), covered)
+    numbers = F.transform(words, lambda _, at: F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at)
+    suspects = _repeated(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _repeated(F.transform(suspects, spelled), lambda suspect: suspect["phrase"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats["at"], lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _counts(text: Column, stop_words: Iterable[str]) -> Column:
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
 
     def trails_off(line: Column) -> Column:
-        return F.exists(F.array(*map(F.lit, ELLIPSES)), lambda ellipsis: F.rtrim(line, F.lit(" \t\r")).endswith(ellipsis))
+        return F.exists(F.lit(list(ELLIPSES)), lambda ellipsis: F.rtrim(line, F.lit(" \t\r")).endswith(ellipsis))
 
     def count(words: Column, lines: Column) -> Column:
         counts = {
