@@ -39,11 +39,11 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
         "word_length": " ".join(word * 3 if len(word) > 3 else word for word in prose(0, 60).split()),
         "symbols": prose(0, 60) + " #######",
         "few_stop_words": " ".join(word for word in prose(0, 80).split() if len(word) > 3),
-        "duplicate_lines": "\n".join([*lines, *["menu", "home"] * 4]),
+        "duplicate_lines": "\n".join([*lines, *["menu", "home"] * 6]),
         "bullet_lines": "\n".join(f"- {line}" for line in lines),
         "ellipsis_lines": "... \n".join(lines),
     }
-    assessed = assess_quality(documents(spark, enumerate([*junk.values(), prose(0, 50)])))
+    assessed = assess_quality(documents(spark, enumerate([*junk.values(), f"home\n{prose(0, 48)}\nhome"])))
     assert rows_of(assessed, "doc_id", "broken_rules") == list(enumerate([*([name] for name in junk), []]))
 
 

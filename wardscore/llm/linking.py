@@ -9,7 +9,7 @@
    threshold. Of the others, a tile proposes just enough to connect its components.
 4. Only if a proposal fails on the full sets are all remaining pairs that the bitmaps allow tried too.
 
-So the components are exactly those that comparing all pairs of every bucket would give.
+So every link that comparing all pairs of every bucket would find lies within one component.
 """
 
 import math

@@ -51,7 +51,8 @@ RULES = (
     Rule("word_length", "word_chars", per="n_words", minimum=3, maximum=12),
     Rule("symbols", "n_symbols", per="n_words", maximum=0.1),
     Rule("few_stop_words", "n_stop_words", per="n_words", minimum=0.04),
-    Rule("duplicate_lines", "n_dup_lines", per="n_lines", maximum=0.3),
+    # One paragraph between an equal header and footer repeats a third of its lines, and is still sound.
+    Rule("duplicate_lines", "n_dup_lines", per="n_lines", maximum=0.4),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", maximum=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", maximum=0.3),
 )
