@@ -29,6 +29,7 @@ LAYOUTS = {
     "<head><title>t</title><style>p{}</style><script>x='</p><p>'</script>a<!-- b --><template><p>c</template>": "a",
     "<p hidden>a<p style='DISPLAY: none'>b<p>c<span hidden>d<p>e": "c\n\ne",
     "<i style='visibility:hidden'>a<b style='visibility:visible'>b</b></i>c": "bc",
+    "<p>a<noscript><div>b</div></noscript>c": "ac",
     "<b hidden><div>a</b></div>b": "b",
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
     "<style>.x, i {display:none} #y {display:inline} @media print {b {display:none}} p u {display:none}</style>"

@@ -33,7 +33,7 @@ _TABLE_FRAME = _ROW_GROUPS | tags("table tr colgroup")
 # An end tag, given or implied, does not reach past the nearest open element of its fence.
 _FENCES = {
     "table": tags("table template"),
-    "scope": CELLS | tags("table template caption object button"),
+    "scope": CELLS | tags("table template caption object button noscript"),
     "list": CELLS | tags("template caption") | BLOCKS - tags("address div p"),
     "block": BLOCKS | _TABLE_PARTS | tags("template"),
 }

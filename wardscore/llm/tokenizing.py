@@ -1,4 +1,4 @@
-"""Encoding texts with the `tokenizers` library, which is asked only once for each distinct piece of text.
+"""Encoding texts with the `tokenizers` library, which is asked only for pieces of text that are new.
 
 A byte-level tokenizer never lets a token cross certain places, such as the start of a space that a
 word follows. Texts are cut there into pieces, which repeat far more often than texts do. The ids
@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wardscore.llm.batches import flat_bytes, offsets_of, python_strings, slices_of
 
-# Each worker remembers this many bytes of recently seen pieces and their ids.
+# Each worker remembers this many bytes of frequent pieces and their ids.
 MEMORY_BYTES = 32 << 20
 
 _PIECES_PER_CALL = 256
