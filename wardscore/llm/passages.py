@@ -3,7 +3,8 @@
 Paragraphs, the lines of a text, are matched by MinHash bands, verified by exact Jaccard similarity and
 clustered into components. That finds reworded copies, but not a passage pasted into the middle of a
 longer paragraph or spread over short ones. Those are found by the same means on a sliding window: its
-MinHash leads to the documents that may share it, and only their windows are compared in full.
+MinHash leads to the documents that may share it. Neighboring windows with one MinHash form a stretch
+that is compared as a whole, and only where such stretches differ are their windows compared one by one.
 """
 
 import math
@@ -14,7 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.llm.batches import id_and_text, map_chunks
@@ -26,6 +27,8 @@ from wardscore.scratch import Store, materialize, workspace
 MIN_WORDS = 50
 SIMILAR_PARAGRAPH = Similarity(miss_rate=1e-4)
 
+_RUNS = "doc_id long, start int, end int, content long, minhash long"
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -72,43 +75,42 @@ def _window_minhashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray
     return starts, least[starts].view(np.int64)
 
 
-def _minhashes(chunk: pa.RecordBatch, length: int) -> dict[str, Sequence]:
+def _runs(chunk: pa.RecordBatch, words: Words, first: np.ndarray, stop: np.ndarray) -> dict[str, Sequence]:
+    start, end = words.characters(first, stop)
+    content = words.run_hashes(first, stop).view(np.int64)
+    return {"doc_id": chunk["doc_id"].take(words.text_of(first)), "start": start, "end": end, "content": content}
+
+
+def _stretches(chunk: pa.RecordBatch, length: int) -> dict[str, Sequence]:
     words = Words(chunk["text"], BETWEEN_WHITE_SPACE)
     starts, minhashes = _window_minhashes(words, length)
-    rows = words.text_of(starts)
-    changes = (np.diff(minhashes, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0)
-    return {"doc_id": chunk["doc_id"].take(rows[changes]), "minhash": minhashes[changes]}
+    opens = (np.diff(minhashes, prepend=0) != 0) | (np.diff(words.text_of(starts), prepend=-1) != 0)
+    return _runs(chunk, words, starts[opens], starts[np.roll(opens, -1)] + length) | {"minhash": minhashes[opens]}
 
 
-def _colliding_windows(chunk: pa.RecordBatch, length: int) -> dict[str, Sequence]:
+def _disputed_windows(chunk: pa.RecordBatch, length: int) -> dict[str, Sequence]:
     words = Words(chunk["text"], BETWEEN_WHITE_SPACE)
     starts, minhashes = _window_minhashes(words, length)
-    collides = np.isin(minhashes, chunk["minhashes"].flatten().to_numpy())
-    first = starts[collides]
-    start, end = words.characters(first, first + length)
-    return {
-        "doc_id": chunk["doc_id"].take(words.text_of(first)),
-        "minhash": minhashes[collides],
-        "content": words.run_hashes(first, first + length).view(np.int64),
-        "start": start,
-        "end": end,
-    }
+    disputed = np.isin(minhashes, chunk["disputed"].flatten().to_numpy())
+    return _runs(chunk, words, starts[disputed], starts[disputed] + length) | {"minhash": minhashes[disputed]}
 
 
-def _in_several_documents(rows: DataFrame, keys: list[str], store: Store) -> DataFrame:
-    """The rows whose keys occur in more than one document, with the `first_doc` of those."""
-    holders = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    return rows.join(store(holders.where(F.col("first_doc") < F.col("last_doc")).drop("last_doc")), keys)
+def _in_several_documents(runs: DataFrame, keys: list[str], store: Store, *facts: Column) -> DataFrame:
+    """The runs whose keys occur in more than one document, with the `first_doc` of those and further aggregates."""
+    holders = runs.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), *facts)
+    return runs.join(store(holders.where(F.col("first_doc") < F.col("last_doc")).drop("last_doc")), keys)
 
 
 def _repeated_windows(docs: DataFrame, length: int, store: Store) -> DataFrame:
-    """`doc_id`, `start`, `end` and `first_doc` of each run of `length` words that an earlier document holds."""
-    minhashes = store(map_chunks(docs, partial(_minhashes, length=length), "doc_id long, minhash long"))
-    shared = _in_several_documents(minhashes, ["minhash"], store).groupBy("doc_id")
-    suspects = docs.join(store(shared.agg(F.collect_set("minhash").alias("minhashes"))), "doc_id")
-    schema = "doc_id long, minhash long, content long, start int, end int"
-    windows = store(map_chunks(suspects, partial(_colliding_windows, length=length), schema))
+    """`doc_id`, `start`, `end` and `first_doc` of spans that cover the `length`-word runs of earlier documents."""
+    stretches = store(map_chunks(docs, partial(_stretches, length=length), _RUNS))
+    all_alike = (F.min("content") == F.max("content")).alias("all_alike")
+    shared = store(_in_several_documents(stretches, ["minhash"], store, all_alike))
+
+    disputed = shared.where(~F.col("all_alike")).groupBy("doc_id").agg(F.collect_set("minhash").alias("disputed"))
+    windows = store(map_chunks(docs.join(disputed, "doc_id"), partial(_disputed_windows, length=length), _RUNS))
     repeated = _in_several_documents(windows, ["content", "minhash"], store)
+    repeated = repeated.unionByName(shared.where("all_alike").drop("all_alike"))
     return repeated.where(F.col("first_doc") < F.col("doc_id")).drop("content", "minhash")
 
 
@@ -130,7 +132,7 @@ def remove_repeated_passages(
         content = F.xxhash64("text")
         ambiguous = docs.groupBy("doc_id").agg((F.min(content) < F.max(content)).alias("differ")).where("differ")
         repeats = paragraphs.unionByName(_repeated_windows(docs, min_words, store)).groupBy("doc_id")
-        spans = F.collect_list(F.struct("start", "end")).alias("spans")
+        spans = F.collect_set(F.struct("start", "end")).alias("spans")
         removals = repeats.agg(F.min("first_doc").alias("first_doc"), spans).join(ambiguous, "doc_id", "left_anti")
         removals = materialize(removals, "removals")
     return cut_spans(docs.join(removals, "doc_id", "left")).select("doc_id", "text", "spans", "first_doc")
