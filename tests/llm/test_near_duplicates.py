@@ -64,10 +64,23 @@ def test_components_are_found_across_tasks(spark):
     smallest = smallest_reachable({node for link in links for node in link}, links)
     with workspace(spark) as store:
         stored = store(from_rows(spark, links, "node long, parent long").repartition(6))
-        found = rows_of(connected_components(stored, store, links_per_task=20))
+        found = rows_of(connected_components(stored, store, links_at_once=20))
     assert found == sorted(link for link in smallest.items() if link[0] != link[1])
 
 
+def test_few_links_are_not_gathered_in_one_task(spark):
+    pairs, tasks = spark.range(0, 60, 2, 6).selectExpr("id + 1 AS node", "id AS parent"), []
+    with workspace(spark) as store:
+
+        def counting(step):
+            stored = store(step)
+            tasks.append(len(stored.inputFiles()))
+            return stored
+
+        assert connected_components(pairs, counting).count() == 30
+    assert tasks == [6]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, clashing = prose(0, 200), ("kept", "row", "repeat")
     kept = [(1, text), (3, None), (4, None), (5, "one"), (5, "other"), (None, text)]

@@ -1,10 +1,10 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 A link leads from a `node` to a smaller `parent`. Before each pair of steps, every task collapses the
-links that it holds into stars, which settles the shallow groups that copies form without a shuffle.
+links that it holds into stars, which shortens the paths that the steps must follow. Links are collapsed
+where they lie and never brought together, however few they are.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wardscore.scratch import Store
 from wardscore.shipping import ship_package
 
-LINKS_PER_TASK = 250_000
+# A task collapses its links in portions of about this many, which bounds its memory.
+LINKS_AT_ONCE = 250_000
 
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -32,19 +33,18 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[below], "parent": nodes[root][below]})
 
 
-def _collapsed(links: DataFrame, links_per_task: int) -> DataFrame:
+def _collapsed(links: DataFrame, links_at_once: int) -> DataFrame:
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= links_per_task:
+            if sum(map(len, held)) >= links_at_once:
                 yield _stars(held)
                 held = []
         if held:
             yield _stars(held)
 
-    n_tasks = max(1, math.ceil(links.count() / links_per_task))
-    return links.coalesce(n_tasks).mapInArrow(collapse, "node long, parent long")
+    return links.mapInArrow(collapse, "node long, parent long")
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -71,14 +71,14 @@ def _small_star(links: DataFrame, store: Store) -> DataFrame:
     return store(joined.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct())
 
 
-def connected_components(links: DataFrame, store: Store, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, store: Store, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """One link from each node to the smallest node of its component, which itself has none.
 
-    `links` is read twice, so it should be stored. Its links may point either way, repeat, or be loops.
+    The given links may point either way, repeat, or be loops. No links give no links.
     """
     ship_package(links.sparkSession)
     while True:
-        links = store(_collapsed(links, links_per_task))
+        links = store(_collapsed(links, links_at_once))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links, store), store)
