@@ -26,11 +26,13 @@ def lake(lake):
     return lake
 
 
-def test_a_landed_file_reads_back_exactly_as_it_arrived(downloads, tmp_path):
+def test_a_landed_file_is_kept_as_it_arrived_and_read_without_its_byte_order_mark(downloads, tmp_path):
     texts = ["", "a\n", '\ufeffFacility ID\r\n"é\n"\r']
     waiting, folder = downloads(*[(CARE.name, "b1", text) for text in (*texts, None)]), str(tmp_path / "a b%")
     landing.land(waiting, folder)
-    assert rows_of(landing.read_landed(waiting, folder), "file_id", "csv_text") == list(enumerate(texts))
+    assert [file.read_bytes().decode() for file in sorted(tmp_path.rglob("*.txt"))] == [f"{text}\n" for text in texts]
+    unmarked = [text.removeprefix("\ufeff") for text in texts]
+    assert rows_of(landing.read_landed(waiting, folder), "file_id", "csv_text") == list(enumerate(unmarked))
 
 
 def test_a_landed_file_without_a_download_row_is_an_error(downloads, tmp_path):

@@ -41,7 +41,7 @@ def test_each_landed_file_is_loaded_once_and_an_idle_restart_adds_nothing(spark,
     counts = []
     for arriving in (None, 1, 2, 2, None):
         landing.land(downloads.where(downloads.file_id == arriving), folder)
-        ingest.load_files(lake, CARE, landing.stream_landed(downloads, folder)).awaitTermination()
+        ingest.load_files(lake, CARE, downloads, folder).awaitTermination()
         counts.append(lake.raw(CARE).read().count())
     assert counts == [0, 2, 3, 3, 3]
 

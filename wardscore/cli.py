@@ -16,6 +16,7 @@ from wardscore.jobs.publish import refresh_dashboard
 from wardscore.jobs.refresh import refresh_from, refresh_fully_checked_from
 from wardscore.jobs.run import Run
 from wardscore.queries.catalog import all_queries
+from wardscore.scratch import staged
 from wardscore.session import build_session, local_settings
 from wardscore.sources.inputs import Inputs
 from wardscore.sources.lakehouse import BENCHMARKS, Lakehouse
@@ -59,10 +60,15 @@ def _refresh(args: argparse.Namespace) -> None:
         inputs = Inputs(spark, args.inputs)
         downloads = inputs.downloads()
         link_history(lake, inputs)
+        _load_and_publish(lake, downloads, run, args.all_checks)
     else:
-        downloads = downloads_from_csv(spark, args.csv, run.id, run.now)
-        create_raw_tables(lake, like=downloads)
-    if not args.all_checks:
+        with staged(downloads_from_csv(spark, args.csv, run.id, run.now)) as downloads:
+            create_raw_tables(lake, like=downloads)
+            _load_and_publish(lake, downloads, run, args.all_checks)
+
+
+def _load_and_publish(lake: Lakehouse, downloads: DataFrame, run: Run, all_checks: bool) -> None:
+    if not all_checks:
         refresh_from(lake, downloads, run)
     elif blocking := refresh_fully_checked_from(lake, downloads, run)[-1].blocked_by:
         raise QualityGateError(f"publishing is blocked by {', '.join(blocking)}")

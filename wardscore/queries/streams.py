@@ -49,7 +49,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, feed: Feed = CARE,
     folder = lake.folder(f"landing/{feed.name}")
 
     def restart() -> None:
-        ingest.load_files(lake, feed, landing.stream_landed(downloads, folder)).awaitTermination()
+        ingest.load_files(lake, feed, downloads, folder).awaitTermination()
 
     for arriving in _split(downloads, ["file_id"], waves):
         landing.land(arriving, folder)

@@ -13,12 +13,12 @@ from wardscore.errors import MissingTableError
 from wardscore.functions.times import timestamp
 from wardscore.operators.merge import unmatched
 from wardscore.sources import files
-
-_READ_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
+from wardscore.sources.csv_files import in_pieces, read_lines
 
 
 def _file_id() -> Column:
-    return F.regexp_extract("_metadata.file_path", r"/file_id=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint").alias("file_id")
+    below_folder = F.substring_index("_metadata.file_path", "/file_id=", -1)
+    return F.substring_index(below_folder, "/", 1).try_cast("bigint").alias("file_id")
 
 
 def land(downloads: DataFrame, folder: str) -> None:
@@ -30,13 +30,14 @@ def land(downloads: DataFrame, folder: str) -> None:
     new.repartition("file_id").write.partitionBy("file_id").mode("append").text(folder)
 
 
-def _with_file_facts(texts: DataFrame, downloads: DataFrame, how: str) -> DataFrame:
+def _with_file_facts(lines: DataFrame, downloads: DataFrame, how: str) -> DataFrame:
     """A file without its download, or a download without its file, fails the job rather than be skipped."""
 
     def required(name: str, complaint: str) -> Column:
         return F.coalesce(name, F.raise_error(F.format_string(complaint, "file_id")))
 
-    landed = texts.select(_file_id(), F.left("value", F.length("value") - 1).alias("csv_text"))
+    as_arrived = F.left("csv_text", F.length("csv_text") - F.col("is_last").cast("int"))
+    landed = in_pieces(lines).select("file", as_arrived).toDF("file_id", "csv_text")
     return landed.join(downloads.drop("csv_text"), "file_id", how).withColumns(
         {
             "batch_id": required("batch_id", "landed file %s is not in the downloads table"),
@@ -46,26 +47,33 @@ def _with_file_facts(texts: DataFrame, downloads: DataFrame, how: str) -> DataFr
 
 
 def read_landed(downloads: DataFrame, folder: str) -> DataFrame:
-    """The successful downloads, with `csv_text` read from their files. `folder` must hold exactly those."""
-    texts = downloads.sparkSession.read.text(folder, **_READ_OPTIONS)
-    return _with_file_facts(texts, downloads.dropna(subset="csv_text"), "full")
+    """The successful downloads, each once per piece of its file. `folder` must hold exactly those files."""
+    lines = read_lines(downloads.sparkSession.read, folder, _file_id())
+    return _with_file_facts(lines, downloads.dropna(subset="csv_text"), "full")
+
 
+def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that yields all lines of a file once, when it appears in `folder`."""
+    return read_lines(spark.readStream, folder, _file_id())
 
-def stream_landed(downloads: DataFrame, folder: str) -> DataFrame:
-    """The downloads as a stream that yields each one once, when its file appears in `folder`."""
-    return _with_file_facts(downloads.sparkSession.readStream.text(folder, **_READ_OPTIONS), downloads, "left")
+
+def arrived(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The downloads in one micro-batch of `stream_landed`, each once per piece of its file."""
+    return _with_file_facts(lines, downloads, "left")
 
 
 def downloads_from_csv(spark: SparkSession, folder: str, batch_id: str, landed_at: datetime) -> DataFrame:
-    """The files `<folder>/<feed>/*.csv` as a downloads table that holds one batch."""
+    """The files `<folder>/<feed>/*.csv` as a downloads table that holds one batch.
+
+    Each piece of a file is a download of its own under the file's name, so a large file loads in parallel.
+    """
     if not files.exists(spark, folder):
         raise MissingTableError(f"there is no download folder {folder}")
-    path = F.col("_metadata.file_path")
-    return spark.read.text(folder, pathGlobFilter="*.csv", **_READ_OPTIONS).select(
-        F.xxhash64(path).alias("file_id"),
-        F.element_at(F.split(path, "/"), -2).alias("feed"),
+    return in_pieces(read_lines(spark.read, folder, F.col("_metadata.file_path"), "*.csv")).select(
+        F.xxhash64("file", "piece").alias("file_id"),
+        F.element_at(F.split("file", "/"), -2).alias("feed"),
         F.lit(batch_id).alias("batch_id"),
-        path.alias("file_name"),
+        F.col("file").alias("file_name"),
         timestamp(landed_at).alias("landed_ts"),
-        F.col("value").alias("csv_text"),
+        "csv_text",
     )

@@ -7,6 +7,7 @@ from wardscore.feeds import Feed, FeedTables
 from wardscore.jobs.ingest import create_raw_tables
 from wardscore.plans import deliveries, raw_audits
 from wardscore.session import session_setting
+from wardscore.sources import landing
 from wardscore.sources.lakehouse import Lakehouse
 from wardscore.sources.table import Table
 from wardscore.streaming.runner import append_once, start
@@ -15,12 +16,18 @@ from wardscore.streaming.runner import append_once, start
 METRIC_STATE_PARTITIONS = 4
 
 
-def load_files(lake: Lakehouse, feed: Feed, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append the records of a stream of landed files to the feed's raw table, each file exactly once."""
+def load_files(
+    lake: Lakehouse, feed: Feed, downloads: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append the records of `downloads` to the feed's raw table as they land in `folder`, each file exactly once."""
     create_raw_tables(lake, [feed])
     name = f"load_{feed.name}"
-    rows = deliveries.raw_rows(files, feed.raw_columns)
-    return start(lake, name, rows, lambda batch, number: append_once(lake.raw(feed), batch, name, number), interval)
+
+    def load(lines: DataFrame, batch_no: int) -> None:
+        rows = deliveries.raw_rows(landing.arrived(downloads, lines), feed.raw_columns)
+        append_once(lake.raw(feed), rows, name, batch_no)
+
+    return start(lake, name, landing.stream_landed(lake.spark, folder), load, interval)
 
 
 def load_metrics(lake: Lakehouse) -> Table:
