@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from wardscore.errors import DuplicateKeyError, SchemaMismatchError
-from wardscore.operators.frames import conform, from_rows, normalize_names
-from wardscore.operators.history import diff, validity_intervals, with_next_match
+from wardscore.errors import DuplicateKeyError, SchemaMismatchError, TooManyRowsError
+from wardscore.operators.frames import collect_all, conform, from_rows, normalize_names
+from wardscore.operators.history import change_counts, diff, validity_intervals, with_next_match
 from wardscore.operators.latest import latest_per_key
 from wardscore.operators.layout import interleave_bits, z_order_key
 from wardscore.operators.merge import require_unique
@@ -84,10 +84,34 @@ def test_diff_treats_null_as_a_value(spark):
 def test_returning_to_an_earlier_value_opens_a_new_interval(spark):
     rows = [("k", time, value) for time, value in enumerate([None, None, "a", "a", None])]
     df = from_rows(spark, rows, "key string, t int, v string")
-    intervals = rows_of(validity_intervals(df, ["key"], "t", ["v"]), "version", "v", "valid_from", "valid_to")
+    intervals = rows_of(validity_intervals(df, ["key"], "t", ["v"], F.lit(0)), "version", "v", "valid_from", "valid_to")
     assert intervals == [(1, None, 0, 2), (2, "a", 2, 4), (3, None, 4, None)]
 
 
+@pytest.mark.parametrize("chunk_length", [1, 4, 1000])
+def test_changes_are_followed_across_chunks(spark, chunk_length):
+    pick = random.Random(2)
+    timelines = {key: pick.choices(["a", "b", None], [8, 1, 1], k=90) for key in ("k", None)} | {"same": ["a"] * 9}
+    rows = [(key, time, value) for key, values in timelines.items() for time, value in enumerate(values)]
+    intervals, counts = set(), set()
+    for key, values in timelines.items():
+        changes = [time for time in range(1, len(values)) if values[time] != values[time - 1]]
+        spans = zip([0, *changes], [*changes, None], strict=True)
+        intervals |= {(key, values[start], version, start, end) for version, (start, end) in enumerate(spans, 1)}
+        counts.add((key, len(values), (values[0],), (values[-1],), len(changes), max(changes, default=None)))
+
+    df, chunk = from_rows(spark, rows, "key string, t int, v string"), F.floor(F.col("t") / chunk_length)
+    for operator, expected in [(validity_intervals, intervals), (change_counts, counts)]:
+        found = operator(df, ["key"], "t", ["v"], chunk).drop("t").collect()
+        assert (set(found), len(found)) == (expected, len(expected))
+
+
+def test_a_list_that_is_too_long_is_refused_and_not_cut(spark):
+    assert len(collect_all(spark.range(5), "batches", max_rows=5)) == 5
+    with pytest.raises(TooManyRowsError, match="more than 4 batches"):
+        collect_all(spark.range(5), "batches", max_rows=4)
+
+
 def test_next_match_is_found_across_chunks(spark):
     pick = random.Random(1)
     rows = [(key, step, pick.random() < 0.05) for key in ("a", None) for step in range(200)]

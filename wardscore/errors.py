@@ -17,5 +17,9 @@ class DuplicateKeyError(WardscoreError):
     """A merge source holds a key more than once, so the outcome would be arbitrary."""
 
 
+class TooManyRowsError(WardscoreError):
+    """A list that steers a job, such as that of its batches, is too long to be collected."""
+
+
 class QualityGateError(WardscoreError):
     """A HARD quality check failed, so nothing may be published."""

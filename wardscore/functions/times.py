@@ -28,6 +28,11 @@ def parse_date(value: Column) -> Column:
     return F.when(text.rlike(US_DATE), iso.try_cast("date"))
 
 
+def minute_number(moment: Column) -> Column:
+    """The whole minutes from 1970 to a time."""
+    return (F.unix_date(moment.cast("date")).cast("long") * 24 + F.hour(moment)) * 60 + F.minute(moment)
+
+
 def elapsed_days(since: Column, until: datetime) -> Column:
     """Whole 24-hour periods between two times, rounded down. `F.datediff` counts midnights instead."""
     micros = F.timestamp_diff("MICROSECOND", since, timestamp(until))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardscore.feeds import DIRECTORY, MEASURE_FEEDS, Feed, FeedTables
 from wardscore.functions.times import timestamp
 from wardscore.jobs.upsert import upsert
-from wardscore.operators.frames import union_all
+from wardscore.operators.frames import collect_all, union_all
 from wardscore.operators.history import differs_from_previous
 from wardscore.operators.latest import latest_per_key
 from wardscore.operators.merge import matched
@@ -92,7 +92,7 @@ def merge_new_rows(lake: Lakehouse, feed: Feed, raw: DataFrame, run_no: int) ->
     mark = table.notes().get("high_water_mark")
     if mark is not None:
         raw = raw.where(F.col("_ingest_ts") > timestamp(datetime.fromisoformat(mark)))
-    newest_by_batch = dict(raw.groupBy("_batch_id").agg(F.max("_ingest_ts")).collect())
+    newest_by_batch = dict(collect_all(raw.groupBy("_batch_id").agg(F.max("_ingest_ts")), "new batches"))
     if not newest_by_batch and table.exists():
         return
     # Spark skips no Parquet data by a zoneless timestamp, but it does by batch.

@@ -5,14 +5,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardscore.errors import SchemaMismatchError
+from wardscore.errors import SchemaMismatchError, TooManyRowsError
 from wardscore.functions.text import column_name
 
+MAX_COLLECTED_ROWS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -53,6 +55,14 @@ def sample_of(df: DataFrame, size: int, n_rows: int) -> DataFrame:
     return df.sample(min(1.0, size / max(n_rows, 1)), seed=0)
 
 
+def collect_all(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
+    """All rows of a list that steers a job. One too long for memory raises `TooManyRowsError`; it is never cut."""
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise TooManyRowsError(f"there are more than {max_rows:,} {what}; split the work into smaller runs")
+    return rows
+
+
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of a job's own, such as its report, as a DataFrame that needs no Python workers."""
     if isinstance(schema, str):

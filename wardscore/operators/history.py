@@ -32,23 +32,84 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence
     return changes.where(~F.col("changed_columns").eqNullSafe(""))
 
 
-def validity_intervals(df: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
-    """The rows at which a tracked column changes, with `version`, `valid_from` and exclusive `valid_to`.
+def _in_chunks(df: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str], chunk: Column) -> DataFrame:
+    """Add `_chunk`, a struct of the key and its chunk, and `_differs`, which is null for a chunk's first row."""
+    rows = df.withColumn("_chunk", F.struct(F.struct(*keys).alias("key"), chunk.alias("number")))
+    return rows.withColumn("_differs", differs_from_previous(tracked, Window.partitionBy("_chunk").orderBy(time)))
+
+
+def _chunks_in_order() -> WindowSpec:
+    return Window.partitionBy("_key").orderBy("start")
+
+
+def _chunk_summaries(rows: DataFrame, time: str, tracked: Sequence[str]) -> DataFrame:
+    """One row per chunk of `_in_chunks`, with its `first` and `last` values and the changes that fall into it.
 
-    `df` must hold one row per key and time, which bounds a key's rows by the number of loads.
+    `starts_anew` says whether it starts otherwise than the chunk before ended; it is null for a key's first.
     """
-    timeline = Window.partitionBy(*keys).orderBy(time)
-    opens = F.coalesce(differs_from_previous(tracked, timeline), F.lit(True))
-    openings = df.withColumn("_opens", opens).where("_opens").drop("_opens")
-    return openings.withColumns(
+    values, changed_at, starts_anew = F.struct(*tracked), F.when(F.col("_differs"), F.col(time)), F.col("starts_anew")
+    summaries = rows.groupBy("_chunk").agg(
+        F.count("*").alias("n_rows"),
+        F.min(time).alias("start"),
+        F.min_by(values, time).alias("first"),
+        F.max_by(values, time).alias("last"),
+        F.count(changed_at).alias("n_changes"),
+        F.min(changed_at).alias("first_change"),
+        F.max(changed_at).alias("last_change"),
+    )
+    summaries, at_border = summaries.withColumn("_key", F.col("_chunk.key")), F.when(starts_anew, F.col("start"))
+    return summaries.withColumn("starts_anew", F.col("first") != F.lag("last").over(_chunks_in_order())).withColumns(
         {
-            "version": F.row_number().over(timeline),
-            "valid_from": F.col(time),
-            "valid_to": F.lead(time).over(timeline),
+            "n_changes": F.col("n_changes") + at_border.isNotNull().cast("long"),
+            "first_change": F.coalesce(at_border, "first_change"),
+            "last_change": F.coalesce("last_change", at_border),
         }
     )
 
 
+def change_counts(df: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str], chunk: Column) -> DataFrame:
+    """Per key: `n_rows`, the `first` and `last` tracked values as structs, `n_changes` and `last_change`.
+
+    `df` and `chunk` must be as for `validity_intervals`.
+    """
+    summaries = _chunk_summaries(_in_chunks(df, keys, time, tracked, chunk), time, tracked)
+    totals = summaries.groupBy("_key").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min_by("first", "start").alias("first"),
+        F.max_by("last", "start").alias("last"),
+        F.sum("n_changes").alias("n_changes"),
+        F.max("last_change").alias("last_change"),
+    )
+    return totals.select("_key.*", "*").drop("_key")
+
+
+def validity_intervals(
+    df: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str], chunk: Column
+) -> DataFrame:
+    """The rows at which a tracked column changes, with `version`, `valid_from` and exclusive `valid_to`.
+
+    `df` must hold one row per key and non-null time. A key's rows are never sorted as a whole. They are cut
+    up by `chunk`, which must not decrease as `time` grows, and one row per chunk reaches over the borders.
+    """
+    rows, chunks = _in_chunks(df, keys, time, tracked, chunk), _chunks_in_order()
+    backwards = chunks.orderBy(F.desc("start"))
+    earlier, later = (window.rowsBetween(Window.unboundedPreceding, -1) for window in (chunks, backwards))
+    borders = _chunk_summaries(rows, time, tracked).select(
+        "_chunk",
+        F.coalesce("starts_anew", F.lit(True)).alias("_opens"),
+        F.coalesce(F.sum("n_changes").over(earlier) + 1, F.lit(0)).alias("_versions_before"),
+        F.min("first_change").over(later).alias("_next_change"),
+    )
+    openings = rows.join(borders, "_chunk").where(F.coalesce("_differs", "_opens"))
+    within_chunk = Window.partitionBy("_chunk").orderBy(time)
+    return openings.select(
+        *df.columns,
+        (F.col("_versions_before") + F.row_number().over(within_chunk)).cast("int").alias("version"),
+        F.col(time).alias("valid_from"),
+        F.coalesce(F.lead(time).over(within_chunk), "_next_change").alias("valid_to"),
+    )
+
+
 def with_next_match(
     df: DataFrame, keys: Sequence[str], order: str, condition: Column, chunk: Column, name: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wardscore.operators.frames import sample_of
+from wardscore.operators.frames import collect_all, sample_of
 
 # A Z-order key ranks each column into 2**10 buckets, whose edges come from about this many sampled rows.
 Z_ORDER_BITS = 10
@@ -33,7 +33,7 @@ def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def clustered_by_partition(df: DataFrame, partition: str, order: Sequence[str], rows_per_file: int) -> DataFrame:
     """`cut_into_files` of about `rows_per_file` rows. This counts the rows of each partition at once."""
-    sizes = df.groupBy(_partition_name(partition)).count().collect()
+    sizes = collect_all(df.groupBy(_partition_name(partition)).count(), "partitions")
     return cut_into_files(df, partition, order, {value: math.ceil(n_rows / rows_per_file) for value, n_rows in sizes})
 
 
@@ -85,7 +85,7 @@ def separated_by(df: DataFrame, column: str) -> DataFrame:
 
     The values are collected, so they must be as few as a table's batches. Each gets tasks of its own.
     """
-    sizes = dict(df.groupBy(column).count().collect())
+    sizes = dict(collect_all(df.groupBy(column).count(), f"values of {column}"))
     if not sizes:
         return df
     tasks_each = math.ceil(max(sizes.values()) / ROWS_PER_TASK)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardscore.feeds import DIRECTORY, FEEDS, READMISSIONS, Feed, source_columns
 from wardscore.jobs.ingest import copy_history, ingest, replay
+from wardscore.operators.frames import collect_all
 from wardscore.plans import deliveries, raw_audits
 from wardscore.scratch import materialize, scratch_folder
 from wardscore.sources import landing
@@ -36,7 +37,7 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     downloads = inputs.downloads()
-    for clash in deliveries.header_clashes(downloads).collect():
+    for clash in collect_all(deliveries.header_clashes(downloads), "clashing headers"):
         logger.warning("%s, batch %s: several headers become %r in %d files", *clash)
     columns = {feed.name: source_columns(inputs.raw_as_stored(feed).schema) for feed in FEEDS}
     return deliveries.schema_drift(downloads, columns)

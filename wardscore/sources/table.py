@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardscore.errors import MissingTableError, SchemaMismatchError
+from wardscore.operators.frames import collect_all
 from wardscore.operators.merge import matched
 from wardscore.sources import files
 
@@ -76,7 +77,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that `rows` fall into: one collected value per folder."""
-        return {value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct()
+        return {value for (value,) in collect_all(values, "partitions")}
 
     def usage(self) -> dict[str | None, files.Usage]:
         """The data files of each partition, from a listing of its folder."""
@@ -87,7 +89,8 @@ class Table:
         """The files that hold a key of `wanted`, relative to the table. Only the key columns are read."""
         located = self.read().select(*keys, F.col("_metadata.file_path").alias("_file"))
         name = F.substring_index("_file", "/", -2 if self.partition_by else -1)
-        return sorted(unquote(found) for (found,) in matched(located, wanted, keys).select(name).distinct().collect())
+        names = matched(located, wanted, keys).select(name).distinct()
+        return sorted(unquote(found) for (found,) in collect_all(names, "files to rewrite"))
 
     def read(self, *, partitions: PartitionValues | None = None) -> DataFrame:
         """The current rows. The DataFrame is good until a write replaces some of its files."""
