@@ -1,6 +1,7 @@
 """Visible text: layouts worked out by hand, and tag soup in which no word may get lost."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +35,9 @@ LAYOUTS = {
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
     "<style>.x, i {display:none} #y {display:inline} @media print {b {display:none}} p u {display:none}</style>"
     "<a class='z x'>a</a><i>b</i><i id=y>c</i><b>d</b><u>e</u>": "cde",
+    "<style>b {display:none !important} i {display:none} b, i {display:inline}</style><b>a</b><i>b</i>": "b",
+    "<table><td>" * 16 + "a<td>b": "a  b",
+    "<table><td>" * 17 + "a<td>b": "a\nb",
     "<svg><title>a</title><defs/><text>b</text></svg><![if x]>c<![endif]>": "bc",
 }
 
@@ -66,6 +70,23 @@ def test_deep_nesting_keeps_all_text_in_proportion(opening):
     assert len(text) < 50 * 3000
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        ["<style>.w {display:block}</style><span class=w>x</span>"],
+        ["<table><tr><td>x"],
+        ["<td rowspan=99999>x", "<tr><td>x"],
+    ],
+)
+def test_ten_times_the_markup_takes_nowhere_near_a_hundred_times_as_long(parts):
+    def seconds(repeats):
+        started = time.thread_time()
+        assert render("<table>" + "".join(part * repeats for part in parts))[1].count("x") == repeats * len(parts)
+        return time.thread_time() - started
+
+    assert min(seconds(10_000), seconds(10_000)) < 40 * seconds(1000)
+
+
 def test_odd_rows_and_clashing_columns_get_a_defined_result(spark):
     rows = [(1, None), (2, ""), (3, "<title> a\nb </title>c"), (3, "<title> a\nb </title>c"), (None, "<p>x" * 50_000)]
     pages = from_rows(spark, [(*row, 0, 0) for row in rows], "page_id long, html string, text int, title int")

@@ -12,6 +12,9 @@ MAX_TABLE_WIDTH = 400
 
 COLUMN_GAP = 2
 
+# Each table copies the lines of those inside it. Deeper ones give every cell lines of its own instead.
+MAX_ALIGNED_DEPTH = 16
+
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -112,7 +115,8 @@ class Grid:
         column = row[-1].column + row[-1].span if row else 0
         while column in self._reaching_down and self._reaching_down[column][0] >= len(self._rows):
             column += self._reaching_down[column][1]
-        if rows > 1:
+        # Further to the right, filled columns lie beyond the padded width and need no room kept for them.
+        if rows > 1 and column * COLUMN_GAP < MAX_TABLE_WIDTH:
             self._reaching_down[column] = (len(self._rows) + rows - 1, columns)
         row.append(_Cell(column, columns, Flow()))
         return row[-1].flow

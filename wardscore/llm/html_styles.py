@@ -2,6 +2,8 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from wardscore.llm.html_tree import BLOCKS, Element, Page, tags
 
@@ -16,13 +18,24 @@ _SIMPLE_SELECTOR = re.compile(r"([A-Za-z][A-Za-z0-9]*)?([.#][\w-]+)?")
 
 _INLINE_SPECIFICITY = 1000
 
-# Declarations sort by importance, specificity and place; the last one of each property wins.
-Declaration = tuple[bool, int, int, str, str]
+
+class Declaration(NamedTuple):
+    """Of the declarations of one property, the one that sorts last wins."""
+
+    important: bool
+    specificity: int
+    place: int
+    name: str
+    value: str
+
+
+def _winning(declarations: Iterable[Declaration]) -> list[Declaration]:
+    return list({declaration.name: declaration for declaration in sorted(declarations)}.values())
 
 
 def _declarations(text: str, specificity: int, place: int) -> list[Declaration]:
     found = _DECLARATION.finditer(text.lower())
-    return [(bool(match[3]), specificity, place + match.start(), match[1], match[2]) for match in found]
+    return [Declaration(bool(match[3]), specificity, place + match.start(), match[1], match[2]) for match in found]
 
 
 def _default_display(element: Element) -> str:
@@ -63,9 +76,11 @@ class Styles:
         return {"display": _default_display(element), **{name: value for *_, name, value in sorted(found)}}
 
     def _add_rule(self, selectors: str, body: str, place: int) -> None:
+        """A selector keeps one declaration per property, however often a page repeats its style sheets."""
+        declarations = _winning(_declarations(body, 0, place))
         for selector in filter(None, map(str.strip, selectors.split(","))):
-            if simple := _SIMPLE_SELECTOR.fullmatch(selector):
+            if declarations and (simple := _SIMPLE_SELECTOR.fullmatch(selector)):
                 tag, mark = (simple[1] or "").lower(), simple[2] or ""
                 specificity = bool(tag) + {"#": 100, ".": 10, "": 0}[mark[:1]]
-                if declarations := _declarations(body, specificity, place):
-                    self._rules[tag + mark] += declarations
+                added = [declaration._replace(specificity=specificity) for declaration in declarations]
+                self._rules[tag + mark] = _winning(self._rules[tag + mark] + added)

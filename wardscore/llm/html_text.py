@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.llm.batches import map_chunks, python_strings
-from wardscore.llm.html_layout import Flow, Grid, collapse
+from wardscore.llm.html_layout import MAX_ALIGNED_DEPTH, Flow, Grid, collapse
 from wardscore.llm.html_styles import Styles
 from wardscore.llm.html_tree import CELLS, HEADINGS, LISTS, Element, parse_html, tags
 
@@ -22,6 +22,7 @@ class _Context(NamedTuple):
 
     flow: Flow
     grid: Grid | None = None
+    table_depth: int = 0
     numbers: list[int | None] | None = None
     visible: bool = True
     verbatim: bool = False
@@ -68,14 +69,17 @@ def _inside(element: Element, context: _Context) -> _Step:
         flow.break_line()
     elif tag in LISTS:
         yield from _content(children, context._replace(numbers=[_number(element, "start", 1) if tag == "ol" else None]))
+    elif tag == "table" and context.table_depth == MAX_ALIGNED_DEPTH:
+        yield from _content(children, context._replace(grid=None))
     elif tag == "table":
         grid = Grid()
-        yield from _content(children, context._replace(grid=grid))
+        yield from _content(children, context._replace(grid=grid, table_depth=context.table_depth + 1))
         flow.separate(0)
         for line in grid.lines():
             flow.add_line(line)
-    elif tag in CELLS and context.grid:
-        cell = context.grid.add_cell(max(_number(element, "colspan", 1), 1), _number(element, "rowspan", 1))
+    elif tag in CELLS:
+        columns, rows = max(_number(element, "colspan", 1), 1), _number(element, "rowspan", 1)
+        cell = context.grid.add_cell(columns, rows) if context.grid else flow
         yield from _content(children, context._replace(flow=cell, numbers=None))
         cell.separate(0)
     else:
