@@ -12,6 +12,7 @@ from tests.support import rows_of
 from wardscore.llm.mixing import Budget, mix_documents, plan_mix, rotating_schedule, word_count
 from wardscore.llm.queries import curriculum_mix
 from wardscore.operators.frames import from_rows
+from wardscore.session import session_setting
 
 
 def schedule_of(spark, **curves):
@@ -77,3 +78,16 @@ def test_a_negative_weight_is_refused(spark):
     docs = from_rows(spark, [(1, "web")], "doc_id long, source string")
     with pytest.raises(PySparkException, match="at least 0"):
         plan_mix(docs, schedule_of(spark, web=[1.0, -1.0]), F.lit(1)).collect()
+
+
+def test_the_report_is_read_from_the_mix_in_training_order(spark, tmp_path):
+    rows = [(n % 290, prose(n % 290, n % 29), None, "abc"[n % 290 % 3]) for n in range(300)]
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        report = curriculum_mix(spark, write_tables(tmp_path, documents=rows)).collect()
+    assert len(report) == len(rows)
+    assert all((row.first_step is None) == (row.taken == 0) for row in report)
+    taken = [row for row in report if row.taken]
+    copies = {(row[f"{end}_step"], row[f"{end}_position"]) for row in taken for end in ("first", "last")}
+    steps, positions = zip(*sorted(copies), strict=True)
+    assert list(steps) == list(range(sum(row.taken // row.size for row in taken)))
+    assert list(positions) == sorted(positions)

@@ -80,6 +80,12 @@ def _with_targets(sources: DataFrame, budget: Budget) -> DataFrame:
     return sources.withColumn("level", level).withColumn("target", target).drop("level")
 
 
+def source_targets(docs: DataFrame, schedule: DataFrame, size: Column, budget: Budget = Budget()) -> DataFrame:
+    """Per `source`: its `source_size`, its curve as `weights` and `demand`, and the `target` that it supplies."""
+    sources = docs.groupBy("source").agg(F.sum(F.coalesce(size, F.lit(0))).alias("source_size"))
+    return _with_targets(left_join_null_safe(sources, _integrated(schedule), ["source"]), budget)
+
+
 def _position(fraction: Column) -> Column:
     """Where a source has met this fraction of its demand: find the step, then solve its quadratic."""
     weights, demand = F.col("weights"), F.col("demand")
@@ -103,8 +109,7 @@ def _placed(docs: DataFrame, schedule: DataFrame, size: Column, budget: Budget,
 
     cells = materialize(lined_up.groupBy("cell").agg(F.sum("size").alias("cell_size")), "mix-cells")
     cells = cells.withColumn("source", F.col("cell.source"))
-    sources = cells.groupBy("source").agg(F.sum("cell_size").alias("source_size"))
-    targets = _with_targets(left_join_null_safe(sources, _integrated(schedule), ["source"]), budget)
+    targets = source_targets(cells, schedule, F.col("cell_size"), budget)
     before_cell = F.sum("cell_size").over(Window.partitionBy("source").orderBy("cell.number")) - F.col("cell_size")
     starts = left_join_null_safe(cells.withColumn("cell_start", before_cell), targets, ["source"]).drop("source")
 
@@ -132,8 +137,30 @@ def plan_mix(
 
 
 def mix_documents(
-    docs: DataFrame, schedule: DataFrame, size: Column, budget: Budget = Budget(), seed: int = 0
+    docs: DataFrame,
+    schedule: DataFrame,
+    size: Column,
+    budget: Budget = Budget(),
+    seed: int = 0,
+    position_as: str | None = None,
 ) -> DataFrame:
-    """One row per copy that `plan_mix` takes, range-sorted by position, with exactly the columns of `docs`."""
+    """One row per copy that `plan_mix` takes, range-sorted by position.
+
+    It has exactly the columns of `docs`, unless `position_as` names a further one for the position.
+    """
     copies = _placed(docs, schedule, size, budget, seed).select("row", "draw", F.explode("positions").alias("position"))
-    return copies.orderBy("position", "draw").select("row.*")
+    position = [F.col("position").alias(position_as)] if position_as else []
+    return copies.orderBy("position", "draw").select("row.*", *position)
+
+
+def with_steps(mixed: DataFrame) -> DataFrame:
+    """Store the rows of `mix_documents` and add `step`, which counts them from 0 in training order.
+
+    Each sorted range numbers its own rows. The running total sees one row per range.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    stored = materialize(mixed.withColumns(places), "mix")
+    ranges = stored.groupBy("_range").agg(F.count("*").alias("n_rows"), F.min("_place").alias("first"))
+    shift = F.sum("n_rows").over(Window.orderBy("_range")) - F.col("n_rows") - F.col("first")
+    shifted = stored.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.select(*mixed.columns, (F.col("_place") + F.col("_shift")).alias("step"))

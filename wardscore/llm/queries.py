@@ -12,12 +12,13 @@ from wardscore.llm.decontamination import find_contamination
 from wardscore.llm.html_text import extract_text
 from wardscore.llm.language import identify_language, learn_prototypes
 from wardscore.llm.licenses import labels_of, scan_licenses
-from wardscore.llm.mixing import plan_mix, rotating_schedule, word_count
+from wardscore.llm.mixing import mix_documents, rotating_schedule, source_targets, with_steps, word_count
 from wardscore.llm.near_duplicates import find_near_duplicates
 from wardscore.llm.passages import remove_repeated_passages
 from wardscore.llm.quality import BASE_RULES, assess_quality
 from wardscore.llm.token_files import read_token_files, write_token_files
 from wardscore.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID, archive_pages, read_warc
+from wardscore.operators.frames import left_join_null_safe
 from wardscore.scratch import materialize, scratch_folder
 from wardscore.sources.inputs import Inputs
 
@@ -31,12 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of 150% takes, and at which points of training."""
+    """Build a mix of 150% in training order, and read from it how many words of each document it takes, and where."""
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
-    plan = plan_mix(sized, rotating_schedule(sized), F.col("size"))
-    ends = {"first_position": F.array_min("positions"), "last_position": F.array_max("positions")}
-    return plan.withColumns(ends).drop("positions")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    sized = materialize(docs.select(row_no, "doc_id", "source", word_count().alias("size")), "sizes")
+    schedule, size = rotating_schedule(sized), F.col("size")
+    sequence = with_steps(mix_documents(sized, schedule, size, position_as="position"))
+    ends = {
+        "first_position": F.min("position"),
+        "last_position": F.max("position"),
+        "first_step": F.min("step"),
+        "last_step": F.max("step"),
+    }
+    copies = sequence.groupBy("row_no").agg(F.sum(size).alias("taken"), *(ends[name].alias(name) for name in ends))
+    counted = sized.join(copies, "row_no", "left").fillna({"taken": 0})
+    report = left_join_null_safe(counted, materialize(source_targets(sized, schedule, size), "targets"), ["source"])
+    return report.select("doc_id", "size", "source_size", "target", "taken", "source", *ends)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
