@@ -1,5 +1,6 @@
 """Loading and replaying deliveries."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -152,3 +153,13 @@ def test_linked_history_is_read_in_place_and_can_be_added_to_and_replayed(spark,
 def test_headers_that_share_a_name_are_reported(downloads):
     files = downloads((CARE.name, "b1", "A-B,a b,A/B,c\n"), (CARE.name, "b1", "A-B\n"), (CARE.name, "b1", "a b\n"))
     assert rows_of(deliveries.header_clashes(files)) == [(CARE.name, "b1", "a_b", 1)]
+
+
+def test_verification_reads_only_the_delivered_batches_and_never_gathers_one(lake, downloads, plan_of):
+    ingest(lake, downloads((CARE.name, "b1", "Score\n1"), (CARE.name, "b2", "Score\n2\n2\n3")))
+    resent = downloads((CARE.name, "b2", "Score\n2\n4"))
+    report = deliveries.verification(resent, lake.raw_tables([DIRECTORY, CARE]), ingest(lake, resent))
+    plan = plan_of(report)
+    assert "LeftSemi" not in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*= b2", plan)
+    assert rows_of(report) == [(CARE.name, "b2", "skipped", 0, 2, 3, 1, 2, False)]
