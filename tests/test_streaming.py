@@ -9,6 +9,7 @@ import pytest
 from tests.support import data_files, download, frame, raw_frame, raw_row, rows_of
 from wardscore.feeds import CARE, DIRECTORY, READMISSIONS
 from wardscore.jobs.curate import fold_winners
+from wardscore.session import session_setting
 from wardscore.sources import landing
 from wardscore.sources.inputs import DOWNLOADS_SCHEMA
 from wardscore.sources.lakehouse import SCORECARD
@@ -115,3 +116,21 @@ def test_running_streams_carry_a_row_through_to_the_scorecard(lake, arrive):
         curating.stop()
         scoring.stop()
     assert rows_of(table.read(), "hospital_id", "_gold_ts") == [("000001", datetime(2024, 9, 1))]
+
+
+@pytest.mark.parametrize("place", ["lake", "remote_lake"])
+def test_listing_the_landing_folder_takes_no_task_per_file(spark, request, monkeypatch, place):
+    monkeypatch.setattr(landing, "SHARDS", 8)
+    folder, context = request.getfixturevalue(place).folder("landing"), spark.sparkContext
+    landing.land(frame(spark, DOWNLOADS_SCHEMA, [download(n, CARE.name, "b1", "a") for n in range(-20, 20)]), folder)
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    with session_setting(spark, f"{listing}.threshold", 4), session_setting(spark, f"{listing}.parallelism", 10_000):
+        context.setJobGroup(folder, "counting tasks")
+        writer = landing.stream_landed(spark, folder).coalesce(1).writeStream.trigger(availableNow=True)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        query = writer.start(format="noop", checkpointLocation=f"{folder}-progress")
+        query.awaitTermination()
+    tracker = context.statusTracker()
+    jobs = [job for group in (folder, str(query.runId)) for job in tracker.getJobIdsForGroup(group)]
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds) == 8
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 40
