@@ -5,6 +5,7 @@ its national standing in each, so that "best" and "worst" are directions and not
 """
 
 from collections.abc import Collection, Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from wardscore.jobs.publish import publish
 from wardscore.models import tracking
 from wardscore.models.peers import national_shares
 from wardscore.models.questions import read_question
+from wardscore.operators.frames import left_join_null_safe
 from wardscore.operators.latest import top_per_group
 from wardscore.plans import scorecard
 from wardscore.plans.scorecard import LOWER_IS_BETTER, MEASURES, METRICS, profile_documents
@@ -27,6 +29,9 @@ from wardscore.sources.lakehouse import Lakehouse
 
 INDEX = "hospital_search_index"
 
+# A task sorts all rows of a file, and a profile with its vector is ten times as large as a curated row.
+PROFILES_PER_FILE = 100_000
+
 # The dimension's columns that the index needs on top of the scorecard's.
 EXTRA_COLUMNS = ("city", "hospital_ownership")
 
@@ -77,7 +82,8 @@ def build_index(lake: Lakehouse, rows: DataFrame) -> Index:
     vectorizer = Pipeline(stages=stages).fit(documents.select("words").union(blank))
     tracking.save_model(lake, INDEX, vectorizer)
     embedded = vectorizer.transform(documents).drop("counts", "weights").join(_standings(rows), "hospital_id", "left")
-    return Index(publish(lake, INDEX, embedded), lake.serving(INDEX).partitions(), vectorizer)
+    stored = publish(replace(lake, rows_per_file=min(lake.rows_per_file, PROFILES_PER_FILE)), INDEX, embedded)
+    return Index(stored, lake.serving(INDEX).partitions(), vectorizer)
 
 
 def _read_questions(questions: DataFrame) -> DataFrame:
@@ -118,14 +124,16 @@ def answer(index: Index, questions: DataFrame, k: int = 10) -> DataFrame:
     """For each `question_id` and `question`, the `k` hospitals that answer it best, with a `score` from 0 to 1.
 
     States and types are filters, and so is reporting every metric asked about. A question that asks
-    for nothing in the profiles gets no rows. All questions share one scan of the index.
+    for nothing in the profiles gets no rows. All questions are scored in one scan of the index.
+    Only keys and scores are ranked; the texts are fetched for the winners afterwards.
     """
+    wording = F.xxhash64("question").alias("wording")
     asked = index.vectorizer.transform(_read_questions(questions))
     everywhere = F.lit(sorted(index.states)).cast("array<string>")
     states = F.array_except(F.when(F.size("states") > 0, F.col("states")).otherwise(everywhere), "other_than")
     asked = asked.select(
         "question_id",
-        "question",
+        wording,
         "types",
         "wants_best",
         F.col("words").alias("asked_words"),
@@ -134,7 +142,10 @@ def answer(index: Index, questions: DataFrame, k: int = 10) -> DataFrame:
     )
     of_the_type = (F.size("types") == 0) | F.exists("types", lambda word: F.lower("hospital_type").contains(word))
     candidates = index.profiles.withColumn("terms", _terms()).join(asked, "state").where(of_the_type)
-    scored = candidates.withColumn("score", _score())
+    scored = candidates.select("question_id", "wording", "hospital_id", _score().alias("score"))
     best = top_per_group(scored, ["question_id"], [F.desc_nulls_last("score"), "hospital_id"], k).dropna(subset="score")
     hospital = ("hospital_id", "hospital_name", "state")
+    texts = questions.select("question_id", wording, "question").distinct()
+    best = left_join_null_safe(best, texts, ["question_id", "wording"])
+    best = best.join(index.profiles.select(*hospital, "profile"), "hospital_id")
     return best.select("question_id", "question", "position", *hospital, "score", "profile")
