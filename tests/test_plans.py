@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tests.support import data_files, raw_frame, raw_row
 from wardscore.errors import WardscoreError
 from wardscore.feeds import FEEDS, MEASURE_FEEDS, READMISSIONS
+from wardscore.operators.layout import cut_into_files
 from wardscore.operators.ranking import with_percentile
 from wardscore.plans import reports, scorecard, silver
 from wardscore.queries import audits, comparisons, dashboard, serving
@@ -145,3 +146,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(WardscoreError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "a")
+
+
+def test_a_clustered_write_shuffles_its_keys_only_once(spark, capsys):
+    rows = spark.range(10).selectExpr("string(id) AS hospital_id", "string(id % 2) AS state")
+    cut_into_files(rows, "state", ["hospital_id"], {"0": 1, "1": 1}).explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", shuffled) == ["hospital_id", "state", "_task"]
