@@ -237,3 +237,15 @@ def test_clustered_write_reports_every_state(spark, awkward_dir):
     assert_matches(report.drop("n_files"), counted)
     folders = [unquote(path.parent.name) for path in data_files(report)]
     assert all(row.n_files == folders.count(f"state={row.state}") for row in report.dropna(subset="state").collect())
+
+
+def test_a_full_refresh_picks_out_the_rows_that_stay_and_spares_other_files(lake, rows, plan_of):
+    table, plans = lake.table("t", "state"), []
+    staying = [(3, "VA", "twice"), (3, "VA", "twice"), (4, "OH", "apart"), (None, "VA", "no key")]
+    table.overwrite(rows((1, "VA", "old"), (2, "TX", "old"), *staying).coalesce(1))
+    untouched = data_files(table.read(partitions=["OH"]))
+    fresh = [(key, "VA", "new") for key in (1, 2, 5, 6, None)]
+    upsert(replace(table, arrange=lambda df: plans.append(plan_of(df)) or df), rows(*fresh), ["key"])
+    assert rows_of(table.read()) == rows_of(rows(*staying, *fresh))
+    assert data_files(table.read(partitions=["OH"])) == untouched
+    assert "LeftAnti" not in plans[0]
