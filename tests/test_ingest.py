@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -163,3 +164,17 @@ def test_verification_reads_only_the_delivered_batches_and_never_gathers_one(lak
     assert "LeftSemi" not in plan
     assert re.search(r"PartitionFilters: \[[^\]]*= b2", plan)
     assert rows_of(report) == [(CARE.name, "b2", "skipped", 0, 2, 3, 1, 2, False)]
+
+
+def test_a_load_makes_no_folder_per_file(lake, downloads):
+    report = ingest(lake, downloads(*[(CARE.name, "b1", f"Score\n{number}") for number in range(12)]))
+    assert rows_of(report, "status", "rows_written") == [("loaded", 12)]
+    (folder,) = Path(lake.folder(f"landing/{CARE.name}")).iterdir()
+    assert [path.is_file() for path in folder.iterdir()] == [True] * 12
+
+
+def test_a_landing_folder_with_a_folder_per_file_can_be_added_to(downloads, tmp_path):
+    waiting, folder = downloads((CARE.name, "b1", "a"), (CARE.name, "b1", "b")), str(tmp_path / "landing")
+    waiting.where("file_id = 0").select("file_id", "csv_text").write.partitionBy("file_id").text(folder)
+    landing.land(waiting, folder)
+    assert rows_of(landing.read_landed(waiting, folder), "file_id", "csv_text") == [(0, "a"), (1, "b")]
