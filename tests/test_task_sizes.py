@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files
 from wardscore.feeds import AUDIT_COLUMNS, EXPERIENCE
 from wardscore.operators.frames import conform
+from wardscore.operators.layout import clustered_by_partition
 from wardscore.scratch import materialize
 from wardscore.session import bound_scan_tasks, session_setting
 from wardscore.sources.inputs import Inputs
@@ -62,3 +63,8 @@ def test_a_smaller_split_of_the_session_stays(spark):
     with session_setting(spark, SPLIT, "1m"):
         bound_scan_tasks(spark)
         assert spark.conf.get(SPLIT) == "1m"
+
+
+def test_every_file_of_the_large_states_is_sorted_by_a_task_of_its_own(spark):
+    rows = spark.range(24_000).selectExpr("id AS hospital_id", "string(id % 6) AS state")
+    assert most_rows_in_a_task(clustered_by_partition(rows, "state", ["hospital_id"], 1000)) < 1500
