@@ -134,3 +134,19 @@ def test_listing_the_landing_folder_takes_no_task_per_file(spark, request, monke
     jobs = [job for group in (folder, str(query.runId)) for job in tracker.getJobIdsForGroup(group)]
     assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds) == 8
     assert sum(progress.numInputRows for progress in query.recentProgress) == 40
+
+
+def test_a_micro_batch_is_read_once_and_touches_only_its_own_hospitals(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    for keys in (["1", "2", None], ["2", "3"]):
+        batch = raw_frame(spark, DIRECTORY, *[raw_row(key, state="VA") for key in keys])
+        curate.absorb(lake, DIRECTORY, batch.mapInArrow(counted, batch.schema))
+    assert reads.value == 5
+    touched = spark.read.parquet(lake.folder(curate.TOUCHED_HOSPITALS), recursiveFileLookup=True)
+    assert rows_of(touched) == [("000001",), ("000002",), ("000002",), ("000003",)]

@@ -7,7 +7,7 @@ without a state is stored too: it must go on beating older rows that arrive afte
 A micro-batch only appends its own winners. Call `fold_winners` now and then, between runs of the streams.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,21 +29,27 @@ from wardscore.streaming.runner import start
 TOUCHED_HOSPITALS = "silver/touched_hospitals"
 
 
-def current_rows(lake: Lakehouse, feed: Feed, hospitals: DataFrame | None = None) -> DataFrame:
-    """The curated rows that the feed's stream has produced so far, by default for all hospitals."""
+def current_rows(
+    lake: Lakehouse, feed: Feed, hospitals: DataFrame | None = None, needed: Collection[str] | None = None
+) -> DataFrame:
+    """The curated rows that the feed's stream has produced so far, by default for all hospitals and attributes."""
     if not lake.incremental(feed).exists():
         return silver.typed(feed, from_rows(lake.spark, [], feed.raw_schema))
-    rows = winners(lake, feed, hospitals)
+    rows = winners(lake, feed, hospitals, needed)
     return rows.where(silver.has_state()) if feed is DIRECTORY else rows
 
 
 def absorb(lake: Lakehouse, feed: Feed, raw: DataFrame) -> None:
-    """Let the winners among some raw rows compete with the stored ones. No stored file is read or rewritten.
+    """Let the winners among some raw rows compete with the stored ones. No earlier file is read or rewritten.
 
     Their hospitals are noted as touched only afterwards, so whoever follows the notes finds the new rows.
+    They are taken from the new files, since every use of a micro-batch reads and parses all of it again.
     """
-    rows = silver.newest(feed, raw)
-    lake.incremental(feed).append(rows)
+    table = lake.incremental(feed)
+    earlier = set(files.list_names(lake.spark, table.path))
+    table.append(silver.newest(feed, raw))
+    added = set(files.list_names(lake.spark, table.path)) - earlier
+    rows = table.read_files(sorted(name for name in added if name.endswith(".parquet")))
     rows.select("hospital_id").distinct().write.parquet(f"{lake.folder(TOUCHED_HOSPITALS)}/{feed.name}", mode="append")
 
 
@@ -55,7 +61,7 @@ def curate_stream(lake: Lakehouse, feed: Feed, raw: DataFrame, interval: str | N
 def rescore(lake: Lakehouse, hospitals: DataFrame, now: datetime) -> None:
     """Rebuild the stored scorecard rows of the given hospitals; one that has lost its state is removed."""
     with staged(hospitals.distinct()) as touched:
-        curated = {feed: current_rows(lake, feed, touched) for feed in FEEDS}
+        curated = {feed: current_rows(lake, feed, touched, scorecard.sources_of(scorecard.MEASURES)) for feed in FEEDS}
         with staged(scorecard.build(curated, timestamp(now))) as rows:
             replace_keys(lake.serving(SCORECARD), touched, rows, DIRECTORY.keys)
 
