@@ -249,3 +249,14 @@ def test_a_full_refresh_picks_out_the_rows_that_stay_and_spares_other_files(lake
     assert rows_of(table.read()) == rows_of(rows(*staying, *fresh))
     assert data_files(table.read(partitions=["OH"])) == untouched
     assert "LeftAnti" not in plans[0]
+
+
+def test_compaction_keeps_the_rows_of_a_file_bounded(lake, hospitals):
+    table = lake.table("t", "state")
+    table.overwrite(hospitals)
+    compact(table, ["hospital_id"], rows_per_file=8000)
+    assert {state: usage.n_files for state, usage in table.usage().items()} == {"VA": 3, "007": 1, None: 1}
+    compacted = data_files(table.read())
+    compact(table, ["hospital_id"], rows_per_file=8000)
+    assert data_files(table.read()) == compacted
+    assert rows_of(table.read()) == rows_of(hospitals)
