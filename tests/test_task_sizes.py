@@ -8,6 +8,7 @@ from tests.support import data_files
 from wardscore.feeds import AUDIT_COLUMNS, EXPERIENCE
 from wardscore.operators.frames import conform
 from wardscore.operators.layout import clustered_by_partition
+from wardscore.queries import storage
 from wardscore.scratch import materialize
 from wardscore.session import bound_scan_tasks, session_setting
 from wardscore.sources.inputs import Inputs
@@ -68,3 +69,9 @@ def test_a_smaller_split_of_the_session_stays(spark):
 def test_every_file_of_the_large_states_is_sorted_by_a_task_of_its_own(spark):
     rows = spark.range(24_000).selectExpr("id AS hospital_id", "string(id % 6) AS state")
     assert most_rows_in_a_task(clustered_by_partition(rows, "state", ["hospital_id"], 1000)) < 1500
+
+
+def test_a_large_day_is_sorted_and_written_by_several_tasks(spark, large_dir, large_splits):
+    (day,) = storage.layout_profile(spark, large_dir).collect()
+    assert day.n_rows == N_ROWS
+    assert day.largest_file_bytes < day.n_bytes / 3
