@@ -10,6 +10,7 @@ from tests.awkward import awkward_tables
 from tests.support import write_inputs
 from wardscore.session import build_session, local_settings, session_setting
 from wardscore.sources.lakehouse import Lakehouse
+from wardscore.sources.table import Table
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def write_sorts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[bool]]:
+    """For each write to a partitioned table: whether Spark would, at that moment, sort rows by their partition."""
+    sorts, write = [], Table._write
+
+    def noting_write(table: Table, *details: object) -> int:
+        if table.partition_by:
+            (plan,) = spark.sql("EXPLAIN INSERT INTO partitioned SELECT id, id % 2 FROM range(9)").first()
+            assert "WriteFiles" in plan
+            sorts.append("Sort [" in plan)
+        return write(table, *details)
+
+    spark.sql("CREATE TABLE partitioned (id bigint, part bigint) USING parquet PARTITIONED BY (part)")
+    monkeypatch.setattr(Table, "_write", noting_write)
+    yield sorts
+    spark.sql("DROP TABLE partitioned")
+
+
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

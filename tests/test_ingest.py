@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_plain_parquet, data_files, download, frame, raw_frame, raw_row, rows_of
 from wardscore.feeds import CARE, DIRECTORY, EXPERIENCE
-from wardscore.jobs.ingest import create_raw_tables, ingest, replay
+from wardscore.jobs.ingest import copy_history, create_raw_tables, ingest, replay
 from wardscore.plans import deliveries
 from wardscore.sources import landing
-from wardscore.sources.inputs import DOWNLOADS_SCHEMA
+from wardscore.sources.inputs import DOWNLOADS_SCHEMA, Inputs
 from wardscore.sources.lakehouse import Lakehouse
 
 
@@ -178,3 +178,22 @@ def test_a_landing_folder_with_a_folder_per_file_can_be_added_to(downloads, tmp_
     waiting.where("file_id = 0").select("file_id", "csv_text").write.partitionBy("file_id").text(folder)
     landing.land(waiting, folder)
     assert rows_of(landing.read_landed(waiting, folder), "file_id", "csv_text") == [(0, "a"), (1, "b")]
+
+
+def test_only_large_landed_files_are_taken_apart_and_no_record_is_lost(downloads, tmp_path):
+    notes = ["é\n", "é\n" + "x" * 250]
+    texts = ["\ufeffScore,Footnote" + "".join(f'\r\n{number},"{note}"' for number in range(5000)) for note in notes]
+    waiting = downloads(*[(CARE.name, "b1", text) for text in texts])
+    landing.land(waiting, str(tmp_path))
+    landed = landing.read_landed(waiting, str(tmp_path))
+    assert rows_of(landed, "file_id") == [(0,), (1,), (1,)]
+    records = rows_of(deliveries.raw_rows(landed, CARE.raw_columns), "score", "footnote")
+    assert records == sorted((str(number), note) for note in notes for number in range(5000))
+
+
+def test_raw_rows_are_copied_and_appended_without_a_sort(spark, lake, awkward_dir, downloads, write_sorts):
+    inputs = Inputs(spark, awkward_dir)
+    copy_history(lake, inputs, [EXPERIENCE])
+    ingest(lake, downloads((EXPERIENCE.name, "new", "Facility ID\n1")))
+    assert write_sorts == [False, False]
+    assert lake.raw(EXPERIENCE).read().count() == inputs.raw(EXPERIENCE).count() + 1
