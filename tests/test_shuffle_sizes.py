@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from wardscore.feeds import AUDIT_COLUMNS, CARE
+from wardscore.feeds import AUDIT_COLUMNS, CARE, EXPERIENCE
 from wardscore.operators.frames import conform
 from wardscore.plans import silver
 from wardscore.queries.views import Views
@@ -61,3 +61,7 @@ def test_shuffle_partitions_follow_the_largest_table(spark):
 
 def test_a_large_care_history_is_sifted_by_several_tasks(large):
     assert_spread(silver.sift(CARE, large(CARE).raw(CARE)))
+
+
+def test_a_large_patient_experience_history_is_sifted_by_several_tasks(large):
+    assert_spread(silver.sift(EXPERIENCE, large(EXPERIENCE).raw(EXPERIENCE)))
