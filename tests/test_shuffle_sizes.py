@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from wardscore.feeds import AUDIT_COLUMNS, CARE, EXPERIENCE
+from wardscore.feeds import AUDIT_COLUMNS, CARE, EXPERIENCE, READMISSIONS
 from wardscore.operators.frames import conform
 from wardscore.plans import silver
 from wardscore.queries.views import Views
@@ -65,3 +65,7 @@ def test_a_large_care_history_is_sifted_by_several_tasks(large):
 
 def test_a_large_patient_experience_history_is_sifted_by_several_tasks(large):
     assert_spread(silver.sift(EXPERIENCE, large(EXPERIENCE).raw(EXPERIENCE)))
+
+
+def test_a_large_readmission_history_is_sifted_by_several_tasks(large):
+    assert_spread(silver.sift(READMISSIONS, large(READMISSIONS).raw(READMISSIONS)))
