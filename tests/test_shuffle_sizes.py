@@ -69,3 +69,9 @@ def test_a_large_patient_experience_history_is_sifted_by_several_tasks(large):
 
 def test_a_large_readmission_history_is_sifted_by_several_tasks(large):
     assert_spread(silver.sift(READMISSIONS, large(READMISSIONS).raw(READMISSIONS)))
+
+
+def test_the_keys_of_a_large_stored_table_are_counted_by_several_tasks(spark, lake, large):
+    table = lake.table("t")
+    table.overwrite(spark.read.parquet(large(CARE).path(CARE.raw_table)))
+    assert_spread(table.read().groupBy("facility_id").count())
