@@ -75,3 +75,8 @@ def test_the_keys_of_a_large_stored_table_are_counted_by_several_tasks(spark, la
     table = lake.table("t")
     table.overwrite(spark.read.parquet(large(CARE).path(CARE.raw_table)))
     assert_spread(table.read().groupBy("facility_id").count())
+
+
+def test_a_large_linked_history_is_sifted_by_several_tasks(lake, large):
+    lake.raw(CARE).link(large(CARE).path(CARE.raw_table))
+    assert_spread(silver.sift(CARE, lake.raw(CARE).read()))
