@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardscore.feeds import AUDIT_COLUMNS, CARE, EXPERIENCE, READMISSIONS
 from wardscore.operators.frames import conform
-from wardscore.plans import silver
+from wardscore.plans import quality, silver
 from wardscore.queries.views import Views
 from wardscore.session import SCAN_TASK_BYTES, bound_shuffle_tasks, session_setting
 
@@ -80,3 +80,8 @@ def test_the_keys_of_a_large_stored_table_are_counted_by_several_tasks(spark, la
 def test_a_large_linked_history_is_sifted_by_several_tasks(lake, large):
     lake.raw(CARE).link(large(CARE).path(CARE.raw_table))
     assert_spread(silver.sift(CARE, lake.raw(CARE).read()))
+
+
+def test_the_rows_to_check_are_chosen_by_several_tasks(large):
+    checked = silver.current(large(READMISSIONS).raw_tables([READMISSIONS]), needed=quality.CHECKED_COLUMNS)
+    assert_spread(checked[READMISSIONS])
