@@ -10,7 +10,7 @@ from wardscore.jobs.validate import blocking_checks, check_and_log, enforce_gate
 from wardscore.plans import curated_audits, quality, quality_log, raw_audits, silver
 from wardscore.queries.defaults import RUN
 from wardscore.queries.views import Views
-from wardscore.scratch import materialize_all
+from wardscore.scratch import materialize, materialize_all
 from wardscore.sources.lakehouse import Lakehouse
 
 logger = logging.getLogger(__name__)
@@ -45,8 +45,8 @@ def dq_failed_rows(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFr
 def dq_failure_samples(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Summarize all eighteen checks, with a few example hospitals for each that failed."""
     curated = materialize_all(_checked_columns(spark, data_dir), "checked")
-    results = quality.check_results(curated, run.now).drop("detail")
-    return quality.with_failure_samples(results, save_failed_rows(Lakehouse.scratch(spark), curated, run))
+    results = materialize(quality.check_results(curated, run.now).drop("detail"), "results")
+    return quality.with_failure_samples(results, save_failed_rows(Lakehouse.scratch(spark), curated, run, results))
 
 
 def dq_stale_hospitals(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
