@@ -85,3 +85,7 @@ def test_a_large_linked_history_is_sifted_by_several_tasks(lake, large):
 def test_the_rows_to_check_are_chosen_by_several_tasks(large):
     checked = silver.current(large(READMISSIONS).raw_tables([READMISSIONS]), needed=quality.CHECKED_COLUMNS)
     assert_spread(checked[READMISSIONS])
+
+
+def test_the_values_behind_national_quantiles_are_chosen_by_several_tasks(large):
+    assert_spread(large(EXPERIENCE).measures(EXPERIENCE, needed=["top_box_percent"]))
