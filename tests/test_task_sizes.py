@@ -75,3 +75,9 @@ def test_a_large_day_is_sorted_and_written_by_several_tasks(spark, large_dir, la
     (day,) = storage.layout_profile(spark, large_dir).collect()
     assert day.n_rows == N_ROWS
     assert day.largest_file_bytes < day.n_bytes / 3
+
+
+def test_rows_are_stored_by_day_without_a_sort(spark, large_dir, write_sorts):
+    (day,) = storage.layout_profile(spark, large_dir).collect()
+    assert day.n_rows == N_ROWS
+    assert write_sorts == [False]

@@ -14,6 +14,7 @@ from wardscore.plans import benchmarks, scorecard
 from wardscore.queries.defaults import RUN
 from wardscore.queries.views import Views
 from wardscore.scratch import staged
+from wardscore.session import unsorted_writes
 from wardscore.sources.lakehouse import SCORECARD, SERVING_ORDER, Lakehouse
 
 
@@ -21,7 +22,8 @@ def layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store raw patient experience by load date, and describe each partition's rows, files and bytes."""
     raw = Views(spark, data_dir).raw(EXPERIENCE)
     table = Lakehouse.scratch(spark).table(f"bronze/{EXPERIENCE.raw_table}", "_batch_date")
-    table.overwrite(raw.withColumn("_batch_date", F.col("_ingest_ts").cast("date")))
+    with unsorted_writes(spark):
+        table.overwrite(raw.withColumn("_batch_date", F.col("_ingest_ts").cast("date")))
     stored = table.read()
     batches = stored.groupBy("_batch_date").agg(F.count_distinct("_batch_id").alias("n_batches"))
     profile = maintain.layout_profile(stored, ["_batch_date"]).join(batches, "_batch_date")
