@@ -1,5 +1,7 @@
 """What one task holds stays bounded, also in a session with Spark's own defaults."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +83,17 @@ def test_rows_are_stored_by_day_without_a_sort(spark, large_dir, write_sorts):
     (day,) = storage.layout_profile(spark, large_dir).collect()
     assert day.n_rows == N_ROWS
     assert write_sorts == [False]
+
+
+def test_states_that_nearly_fill_a_file_do_not_share_a_task(spark):
+    rows = spark.range(10_800).selectExpr("id AS hospital_id", "string(id % 12) AS state")
+    with session_setting(spark, "spark.sql.shuffle.partitions", 2):
+        assert most_rows_in_a_task(clustered_by_partition(rows, "state", ["hospital_id"], 1000)) == 900
+        assert most_rows_in_a_task(clustered_by_partition(rows, "state", ["hospital_id"], 3000)) == 2700
+
+
+def test_a_clustered_write_sorts_its_rows_without_a_copy_of_their_keys(spark, capsys):
+    rows = spark.range(10).selectExpr("string(id) AS hospital_id", "string(id % 2) AS state")
+    clustered_by_partition(rows, "state", ["state", "hospital_id"], 1000).explain("formatted")
+    (held,) = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", held) == ["hospital_id", "state"]
