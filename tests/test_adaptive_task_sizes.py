@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files
 from wardscore.feeds import AUDIT_COLUMNS, EXPERIENCE
+from wardscore.operators.checks import ForeignKey, offending_rows
 from wardscore.operators.frames import conform
 from wardscore.plans import silver
 from wardscore.queries.views import Views
@@ -65,3 +66,14 @@ def test_a_smaller_joined_size_of_the_session_stays(spark):
     spark.conf.set(JOINED_SIZE, "1m")
     bound_shuffle_tasks(spark, 0)
     assert spark.conf.get(JOINED_SIZE) == "1m"
+
+
+def test_the_rows_of_a_hot_hospital_are_checked_by_several_tasks(spark):
+    rows = spark.range(0, N_ROWS + 5, 1, 8).selectExpr("if(id < 5, string(id), 'unknown') AS id", f"{BULK} AS note")
+    check = ForeignKey("id", spark.range(10).selectExpr("string(id % 5) AS hospital_id"), "hospital_id")
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB"),
+    ):
+        bound_shuffle_tasks(spark, 0)
+        assert_spread(offending_rows(rows, [check]))
