@@ -77,3 +77,14 @@ def test_the_rows_of_a_hot_hospital_are_checked_by_several_tasks(spark):
     ):
         bound_shuffle_tasks(spark, 0)
         assert_spread(offending_rows(rows, [check]))
+
+
+@pytest.mark.parametrize("initial_partitions", [1, 32])
+def test_the_values_behind_national_quantiles_are_spread_from_any_initial_number(spark, surveys, initial_partitions):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.conf.set(initial, initial_partitions)
+    try:
+        assert_spread(surveys.measures(EXPERIENCE, needed=["top_box_percent"]))
+        assert int(spark.conf.get(initial)) >= initial_partitions
+    finally:
+        spark.conf.unset(initial)
